@@ -1,5 +1,5 @@
 """Prove with Spark that a migrated or replicated copy of a database matches its source."""
 
-from copyproof.model import ChangeFeed, ForeignKey, Table, TablePair
+from copyproof.model import Catalog, ChangeFeed, ForeignKey, Table, TablePair
 
-__all__ = ["ChangeFeed", "ForeignKey", "Table", "TablePair"]
+__all__ = ["Catalog", "ChangeFeed", "ForeignKey", "Table", "TablePair"]

@@ -26,7 +26,8 @@ def reload_mismatched_chunks(
 ) -> DataFrame:
     """Repair a copy of the charges by loading its mismatched key ranges again."""
     charges = tables.pair(spark, data_dir, "charges", ranges)
-    return repair.RangeCopy(charges, output_dir or new_folder(spark, "reload")).reload()
+    output_dir = output_dir or new_folder(spark, "reload")
+    return repair.reload_mismatched_ranges(charges, output_dir).ranges
 
 
 def apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

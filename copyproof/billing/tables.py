@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from copyproof.frames import in_parallel
-from copyproof.model import DEFAULT_CHUNKS, SIDES, ChangeFeed, ForeignKey, Table, TablePair
-from copyproof.operators.catalog import Catalog
+from copyproof.model import DEFAULT_CHUNKS, SIDES, Catalog, ChangeFeed, ForeignKey, Table, TablePair
 from copyproof.sources.stores import FolderStore
 
 SOURCE_SCHEMA = "BILLING"
@@ -90,4 +89,5 @@ def catalog(spark: SparkSession, data_dir: str) -> Catalog:
 def store(spark: SparkSession, data_dir: str, side: str) -> FolderStore:
     """One side by table name. As in the databases, case matters only for the target's tables."""
     layout = PREFIXES[side] + "{table}.parquet"
-    return FolderStore(spark, data_dir, layout, fold_case=side == "source", only_schema=TARGET_SCHEMA)
+    fold_case = str.lower if side == "source" else str
+    return FolderStore(spark, data_dir, layout, fold_case=fold_case, only_schema=TARGET_SCHEMA)

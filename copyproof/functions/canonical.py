@@ -144,12 +144,13 @@ def _shortest(value: str, data_type: T.DataType) -> str:
 
     Java 17 prints some large values with needless digits, such as 2E23 as 1.9999999999999998E23.
     """
-    places = range(5, 9) if isinstance(data_type, T.FloatType) else range(14, 17)
-    *shorter, full = (f"format_string('%.{count}e', CAST({value} AS DOUBLE))" for count in places)
+    *fewer, enough = range(5, 9) if isinstance(data_type, T.FloatType) else range(14, 17)
+    number, own_type = f"CAST({value} AS DOUBLE)", data_type.simpleString()
     attempts = " ".join(
-        f"WHEN CAST({text} AS {data_type.simpleString()}) = {value} THEN {text}" for text in shorter
+        f"WHEN CAST(format_string('%.{places}e', {number}) AS {own_type}) = {value} THEN '%.{places}e'"
+        for places in fewer
     )
-    return f"CASE {attempts} ELSE {full} END"
+    return f"format_string(CASE {attempts} ELSE '%.{enough}e' END, {number})"
 
 
 def _time_text(value: str, data_type: T.DataType) -> str:

@@ -4,44 +4,15 @@ Everything here is a join over catalog rows, so it works for any number of schem
 table's copy is expected under its schema and name in lower case.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copyproof.functions.sql import exprs
-from copyproof.model import DEFAULT_CHUNKS
+from copyproof.model import DEFAULT_CHUNKS, Catalog
 
-# Constraint types as each side's catalog spells them.
-CONSTRAINT_TYPES = {
-    "source": {"primary": "P", "unique": "U", "foreign": "R"},
-    "target": {"primary": "p", "unique": "u", "foreign": "f"},
-}
 TABLE = ("schema_name", "table_name")
 
 
-class Catalog(NamedTuple):
-    """The catalogs of both databases, told apart by the column ``side``.
-
-    ``columns``: schema_name, table_name, ordinal, column_name, data_type, max_length, is_nullable.
-    ``constraints``: schema_name, table_name, constraint_name, constraint_type, key_ordinals and,
-    for foreign keys, ref_schema, ref_table and ref_ordinals.
-    """
-
-    columns: DataFrame
-    constraints: DataFrame
-
-    def columns_on(self, side: str) -> DataFrame:
-        return self.columns.where(f"side = '{side}'")
-
-    def constraints_on(self, side: str, *kinds: str) -> DataFrame:
-        """One side's primary, unique or foreign keys, with that word as ``kind``."""
-        kind = " ".join(f"WHEN '{CONSTRAINT_TYPES[side][kind]}' THEN '{kind}'" for kind in kinds)
-        codes = ", ".join(f"'{CONSTRAINT_TYPES[side][kind]}'" for kind in kinds)
-        chosen = self.constraints.where(f"side = '{side}' AND constraint_type IN ({codes})")
-        return chosen.selectExpr("*", f"CASE constraint_type {kind} END AS kind")
-
-
 def with_column_names(catalog: Catalog, constraints: DataFrame) -> DataFrame:
     """Turn the ordinals of ``constraints_on`` into ``key_columns`` and ``parent_columns``.
 

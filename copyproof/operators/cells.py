@@ -40,13 +40,11 @@ def changed_cells(pairs: Sequence[TablePair]) -> DataFrame:
 
     def of_pair(pair: TablePair) -> DataFrame:
         cells = cells_of(pair)
-        return matched_rows(pair, cells).selectExpr(
-            f"{literal(pair.name)} AS pair",
-            "row_key",
-            f"inline(array({', '.join(map(candidate, cells))}))",
-        )
+        candidates = f"array({', '.join(map(candidate, cells))}) AS cells"
+        return matched_rows(pair, cells, f"{literal(pair.name)} AS pair", candidates)
 
-    return union_all(map(of_pair, pairs)).where("source_text != target_text")
+    cells = union_all(map(of_pair, pairs)).selectExpr("pair", "row_key", "inline(cells)")
+    return cells.where("source_text != target_text")
 
 
 def cell_diff(pairs: Sequence[TablePair]) -> DataFrame:
@@ -130,11 +128,9 @@ def tolerant_diff(pair: TablePair, tolerances: Tolerances) -> DataFrame:
     keys = cells_of(pair, pair.keys)
     cells = [cell for cell in cells_of(pair) if cell.name not in ignored]
     names = ", ".join(f"if({blocks(cell)}, {literal(cell.name)}, NULL)" for cell in cells)
-    return (
-        matched_rows(pair, keys + cells)
-        .selectExpr(*_key_values(keys), f"array_compact(array({names})) AS differing_columns")
-        .where("size(differing_columns) > 0")
-    )
+    differing = f"array_compact(array({names})) AS differing_columns"
+    rows = matched_rows(pair, keys + cells, *_key_values(keys), differing)
+    return rows.where("size(differing_columns) > 0").drop("row_key")
 
 
 def json_diff(pair: TablePair, column: str) -> DataFrame:
@@ -144,12 +140,14 @@ def json_diff(pair: TablePair, column: str) -> DataFrame:
     """
     keys = cells_of(pair, pair.keys)
     (document,) = cells_of(pair, [column])
-    before, after = (document.value(side) for side in SIDES)
-    rewritten = matched_rows(pair, [*keys, document]).where(f"NOT ({before} <=> {after})")
-    return rewritten.withColumn("members", changed_members(*exprs(before, after))).selectExpr(
-        *_key_values(keys),
-        f"""CASE
-            WHEN {before} IS NULL OR {after} IS NULL THEN 'null_mismatch'
+    texts = (f"{document.value(side)} AS {side}_json" for side in SIDES)
+    rows = matched_rows(pair, [*keys, document], *_key_values(keys), *texts)
+    rewritten = rows.where("NOT (source_json <=> target_json)")
+    members = changed_members(F.col("source_json"), F.col("target_json"))
+    return rewritten.withColumn("members", members).selectExpr(
+        *(quoted(key.name) for key in keys),
+        """CASE
+            WHEN source_json IS NULL OR target_json IS NULL THEN 'null_mismatch'
             WHEN members IS NULL THEN 'invalid'
             WHEN size(members) = 0 THEN 'equivalent'
             ELSE 'different' END AS verdict""",
@@ -181,9 +179,9 @@ def _key_values(keys: Sequence[Cell]) -> list[str]:
 def _count_per_column(
     pair: TablePair, cells: Sequence[Cell], conditions: Sequence[str], name: str
 ) -> DataFrame:
-    totals = matched_rows(pair, cells).selectExpr(
-        "count(1) AS compared",
-        *(f"count_if({condition}) AS hits_{at}" for at, condition in enumerate(conditions)),
+    hits = matched_rows(pair, cells, *(f"{test} AS hit_{at}" for at, test in enumerate(conditions)))
+    totals = hits.selectExpr(
+        "count(1) AS compared", *(f"count_if(hit_{at}) AS hits_{at}" for at in range(len(cells)))
     )
     columns = one_row_each(
         {"column_name": literal(cell.name), "compared": "compared", name: f"hits_{at}"}

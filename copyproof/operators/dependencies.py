@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from copyproof.functions.sql import exprs
-from copyproof.operators.catalog import Catalog
+from copyproof.model import Catalog
 from copyproof.operators.graphs import connected_components, longest_paths
 from copyproof.operators.joins import lookup
 from copyproof.scratch import Saved

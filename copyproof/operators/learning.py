@@ -67,7 +67,9 @@ def learn_amount_scaling(pair: TablePair, amount: str, currency: str, dated: str
     A factor far from 1 with ``explained`` near 1 is a systematic unit error.
     """
     money, unit, moment = cells = cells_of(pair, [amount, currency, dated])
-    points = matched_rows(pair, cells).selectExpr(
+    points = matched_rows(
+        pair,
+        cells,
         f"rtrim({unit.value('source')}) AS currency",
         f"trunc({as_day(moment.value('source'), moment.source.dataType)}, 'MONTH') AS month",
         f"CAST({money.value('source')} AS DOUBLE) AS x",

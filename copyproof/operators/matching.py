@@ -13,7 +13,7 @@ from copyproof.model import SIDES, TablePair
 
 @dataclass(frozen=True)
 class Cell:
-    """A source column and its partner. Its methods give expressions over ``matched_rows``."""
+    """A source column and its partner. Its methods give expressions for ``matched_rows``."""
 
     source: StructField
     target: StructField
@@ -32,7 +32,7 @@ class Cell:
         return self.source if side == "source" else self.target
 
     def value(self, side: str) -> str:
-        return f"{side}.{quoted(self.field(side).name)}"
+        return f"any_value({side}, true).{quoted(self.field(side).name)}"
 
     def text(self, side: str) -> str:
         return canonical.cell_text(self.value(side), self.field(side).dataType)
@@ -70,23 +70,19 @@ def cells_of(pair: TablePair, names: Iterable[str] | None = None) -> list[Cell]:
     return list(map(Cell, source.fields, target.fields))
 
 
-def matched_rows(pair: TablePair, cells: Sequence[Cell]) -> DataFrame:
-    """``row_key`` and the structs ``source`` and ``target`` for keys with one row on each side.
+def matched_rows(pair: TablePair, cells: Sequence[Cell], *columns: str) -> DataFrame:
+    """``row_key`` and expressions over the cells, for the keys with one row on each side.
 
     Unlike a join, grouping folds a repeated key within each task and never multiplies its rows.
     """
     sides = []
     for table in pair.tables:
-        columns = ", ".join(dict.fromkeys(quoted(cell.field(table.side).name) for cell in cells))
+        names = ", ".join(dict.fromkeys(quoted(cell.field(table.side).name) for cell in cells))
         sides.append(
-            table.rows.selectExpr(
-                f"{table.row_key} AS row_key", f"struct({columns}) AS {table.side}"
-            )
+            table.rows.selectExpr(f"{table.row_key} AS row_key", f"struct({names}) AS {table.side}")
         )
-    partners = exprs(
-        "any_value(source, true) AS source",
-        "any_value(target, true) AS target",
-        "count(source) = 1 AND count(target) = 1 AS matched",
-    )
     rows = sides[0].unionByName(sides[1], allowMissingColumns=True)
-    return rows.groupBy("row_key").agg(*partners).where("matched")
+    # As results of the aggregation, the expressions compile into many small methods. A projection
+    # after it would become one method, too large for the JVM's just-in-time compiler.
+    results = exprs(*columns, "count(source) = 1 AND count(target) = 1 AS _matched")
+    return rows.groupBy("row_key").agg(*results).where("_matched").drop("_matched")

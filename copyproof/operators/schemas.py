@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from copyproof.frames import local_frame, union_all
 from copyproof.functions.canonical import kind_of
 from copyproof.functions.sql import exprs, literal, one_row_each, quoted
-from copyproof.model import SIDES, Table
-from copyproof.operators.catalog import CONSTRAINT_TYPES, TABLE, Catalog, with_column_names
+from copyproof.model import CONSTRAINT_TYPES, SIDES, Catalog, Table
+from copyproof.operators.catalog import TABLE, with_column_names
 
 # The type names that each database's catalog uses for numbers and for times.
 _RULE = """CASE side

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from copyproof.frames import in_parallel, local_frame
 from copyproof.functions.canonical import converted
@@ -60,58 +61,45 @@ def _repair(pair: TablePair, output_dir: str) -> tuple:
     return (pair.name, *(corrections.measures[name] for name in _ACTIONS), *verified)
 
 
-class RangeCopy:
-    """A new stored copy of a pair's target, with one folder per key range of the source.
+class Reloaded(NamedTuple):
+    """The stored ``copy``, and one row per replaced range with what it held and now holds."""
+
+    copy: DataFrame
+    ranges: DataFrame
 
-    Reloading it needs no row-by-row comparison: the folders of the mismatched ranges are
-    overwritten with the source's rows, and the files of all other ranges stay as they are.
-    """
 
-    def __init__(self, pair: TablePair, output_dir: str) -> None:
-        self._pair = pair
-        self._spark = pair.source.sparkSession
-        self._ranges = SourceRanges([pair.side("source")])
-        self.path = result_path(self._spark, output_dir, pair.name)
-        target = pair.side("target")
-        rows = target.rows.selectExpr("*", f"{self._ranges.chunk_id(target)} AS key_range")
-        self._writer(rows).parquet(self.path)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The copy as it is stored now."""
-        stored = self._spark.read.schema(self._pair.target.schema).parquet(self.path)
-        return stored.drop("key_range")
-
-    def reload(self) -> DataFrame:
-        """Replace the mismatched ranges, verify the copy, and return one row per replaced range."""
-        before = self._compare()
-        stale = sorted(chunk for chunk, totals in before.items() if totals.verdict == "DIFF")
-        if not stale:
-            return local_frame(self._spark, [], _RELOAD_SCHEMA)
-
-        source = self._pair.side("source")
-        rows = source.rows.selectExpr(
-            *_as_target_columns(self._pair), f"{self._ranges.chunk_id(source)} AS key_range"
-        )
-        # A dynamic overwrite touches only folders that get rows, and an empty source has none.
-        mode = "dynamic" if any(totals.rows_source for totals in before.values()) else "static"
-        writer = self._writer(rows.where(f"key_range IN ({', '.join(map(str, stale))})"))
-        writer.option("partitionOverwriteMode", mode).parquet(self.path, mode="overwrite")
-
-        after = self._compare()
-        if differing := sorted(chunk for chunk, totals in after.items() if totals.verdict == "DIFF"):
-            raise RuntimeError(f"ranges {differing} of {self._pair.name} differ after the reload")
-        stored = {chunk: (t.rows_target, t.chunk_sum_target) for chunk, t in after.items()}
-        replaced = [(chunk, before[chunk].rows_target, *stored.get(chunk, (0, 0))) for chunk in stale]
-        return local_frame(self._spark, replaced, _RELOAD_SCHEMA)
-
-    def _compare(self) -> dict:
-        copy = self._pair.side("target").with_rows(self.rows)
-        return {totals.chunk_id: totals for totals in self._ranges.compare([copy]).collect()}
-
-    def _writer(self, rows: DataFrame):
-        # Rebalancing gathers each range into few files, yet splits one that is overfull.
-        return rows.hint("rebalance", "key_range").write.partitionBy("key_range")
+def reload_mismatched_ranges(pair: TablePair, output_dir: str) -> Reloaded:
+    """Repair a stored copy of the target by loading its mismatched key ranges again.
+
+    No rows are matched and none are shuffled. The copy, named after the pair, keeps the mismatched
+    ranges in a partition of their own, and only that partition is overwritten from the source.
+    """
+    spark, (source, target) = pair.source.sparkSession, pair.tables
+    ranges = SourceRanges([source])
+
+    def compared(rows: DataFrame) -> dict[int, Row]:
+        return {row.chunk_id: row for row in ranges.compare([target.with_rows(rows)]).collect()}
+
+    before = compared(target.rows)
+    stale = sorted(chunk for chunk, totals in before.items() if totals.verdict == "DIFF")
+
+    def in_stale_range(table: Table) -> str:
+        return f"{ranges.chunk_id(table)} IN ({', '.join(map(str, stale))})" if stale else "false"
+
+    path = result_path(spark, output_dir, pair.name)
+    marked = target.rows.selectExpr("*", f"{in_stale_range(target)} AS reloaded")
+    marked.write.parquet(path, partitionBy="reloaded")
+    if stale:
+        fresh = source.rows.where(in_stale_range(source)).selectExpr(*_as_target_columns(pair))
+        fresh.write.parquet(f"{path}/reloaded=true", mode="overwrite")
+
+    copy = spark.read.schema(marked.schema).parquet(path).drop("reloaded")
+    after = compared(copy)
+    if differing := sorted(chunk for chunk, totals in after.items() if totals.verdict == "DIFF"):
+        raise RuntimeError(f"ranges {differing} of {pair.name} still differ after the reload")
+    stored = {chunk: (row.rows_target, row.chunk_sum_target) for chunk, row in after.items()}
+    replaced = [(chunk, before[chunk].rows_target, *stored.get(chunk, (0, 0))) for chunk in stale]
+    return Reloaded(copy, local_frame(spark, replaced, _RELOAD_SCHEMA))
 
 
 def _as_target_columns(pair: TablePair) -> list[str]:

@@ -9,6 +9,10 @@ _TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, which the row text of a wide table would become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Plans hold thousands of key bounds, which are not worth printing for every stage.
+    "spark.sql.maxPlanStringLength": "100000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

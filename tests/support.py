@@ -1,7 +1,11 @@
 """Helpers for building small frames and comparing results."""
 
+import csv
+import hashlib
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,6 +56,29 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, rows_of(expected))
 
 
+def row_hash(text: str) -> int:
+    return int.from_bytes(hashlib.md5(text.encode()).digest()[:4], signed=True)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def report_rows(folder: Path) -> list[dict[str, str]]:
+    """A report as a plain CSV reader sees it. It must have files, each with a header."""
+    files = sorted(folder.glob("*.csv"))
+    assert files
+    rows = []
+    for path in files:
+        with path.open(newline="", encoding="utf-8") as lines:
+            reader = csv.DictReader(lines)
+            assert reader.fieldnames
+            rows += reader
+    return rows
+
+
 def _comparable(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))
