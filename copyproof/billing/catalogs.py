@@ -1,9 +1,9 @@
-"""Checks that need only the two catalogs and the table lists, across all schemas."""
+"""Checks of structure, which can run before a single row has been loaded into the target."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from copyproof.billing import tables
-from copyproof.operators import catalog, dependencies, schemas
+from copyproof.operators import catalog, dependencies, fit, schemas
 from copyproof.scratch import Saved, new_folder
 from copyproof.sources import manifest
 from copyproof.sources.reports import write_report
@@ -58,7 +58,12 @@ def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many source texts would not fit into the target's columns."""
     sources = tables.one_side(spark, data_dir, "source")
-    return schemas.length_fit_check(tables.catalog(spark, data_dir), tables.TARGET_SCHEMA, sources)
+    return fit.length_fit_check(tables.catalog(spark, data_dir), tables.TARGET_SCHEMA, sources)
+
+
+def type_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many source values the target's column types cannot hold unchanged."""
+    return fit.type_fit_check(tables.pairs(spark, data_dir))
 
 
 def fk_load_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,12 @@ def cluster_diff_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.cluster_diff_patterns(tables.pairs(spark, data_dir))
 
 
+def value_recodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statuses, currencies, zones and tariffs were turned into which others."""
+    pairs = tables.pairs(spark, data_dir, *tables.CODE_COLUMNS)
+    return cells.value_recodings(pairs, tables.CODE_COLUMNS)
+
+
 def masked_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells differ only in ways that checksums ignore, such as padding."""
     return cells.masked_differences(tables.pairs(spark, data_dir))

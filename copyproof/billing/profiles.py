@@ -5,14 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from copyproof.billing import tables
+from copyproof.billing.tables import CODE_COLUMNS
 from copyproof.model import both_sides
-from copyproof.operators import keys, profiles, totals
+from copyproof.operators import key_search, keys, profiles, totals
 
-CODE_COLUMNS = {
-    "accounts": ("zone_code",),
-    "invoices": ("status", "currency"),
-    "charges": ("tariff_code", "tax_rate"),
-}
 CREATION_TIMES = {"accounts": "opened_on", "invoices": "issued_at", "charges": "service_on"}
 
 
@@ -53,4 +49,4 @@ def key_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, and pairs of columns, that could serve as each source table's key."""
-    return keys.candidate_keys(tables.one_side(spark, data_dir, "source"))
+    return key_search.candidate_keys(tables.one_side(spark, data_dir, "source"))

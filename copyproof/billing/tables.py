@@ -17,6 +17,11 @@ KEYS = {
     "invoices": ("invoice_id",),
     "charges": ("invoice_id", "line_no"),
 }
+CODE_COLUMNS = {
+    "accounts": ("zone_code",),
+    "invoices": ("status", "currency"),
+    "charges": ("tariff_code", "tax_rate"),
+}
 
 _INVOICE_OF_ACCOUNT = ("invoice_id", "account_id")
 FOREIGN_KEYS = (

@@ -96,7 +96,7 @@ def as_day(value: str, data_type: T.DataType) -> str:
     return f"CAST({as_clock_time(value, data_type)} AS DATE)"
 
 
-def converted(value: str, from_type: T.DataType, to_type: T.DataType) -> str:
+def converted(value: str, from_type: T.DataType, to_type: T.DataType, cast: str = "CAST") -> str:
     """A value in another type, with the same canonical text as far as that type can hold it."""
     if from_type == to_type:
         return value
@@ -106,7 +106,7 @@ def converted(value: str, from_type: T.DataType, to_type: T.DataType) -> str:
         value = as_clock_time(value, from_type)
         if isinstance(to_type, T.TimestampType):
             value = f"concat(CAST({value} AS STRING), 'Z')"
-    return f"CAST({value} AS {to_type.simpleString()})"
+    return f"{cast}({value} AS {to_type.simpleString()})"
 
 
 def is_finite(value: str) -> str:

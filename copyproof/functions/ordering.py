@@ -8,9 +8,6 @@ from pyspark.sql import types as T
 from copyproof.functions import canonical
 from copyproof.functions.sql import literal, quoted
 
-# Ends each part of a sort key. It sorts below anything that a part can go on with.
-_END = r"'\u0000\u0000'"
-
 
 def sort_key(fields: Iterable[T.StructField], as_text: bool = False) -> str:
     """One string that sorts like the columns: by value, text by code point, nulls last in each.
@@ -21,18 +18,22 @@ def sort_key(fields: Iterable[T.StructField], as_text: bool = False) -> str:
     parts = []
     for field in fields:
         value, data_type = quoted(field.name), field.dataType
-        if canonical.kind_of(data_type) == "string":
-            text = rf"replace({value}, '\u0000', '\u0000\u0001')"
-        elif as_text or canonical.kind_of(data_type) == "other":
-            text = canonical.value_text(value, data_type)
-        elif canonical.kind_of(data_type) == "time":
-            text = f"CAST({canonical.as_clock_time(value, data_type)} AS STRING)"
-        else:
-            text = _sortable_number(value, data_type)
-        parts.append(f"if({value} IS NULL, '~', concat('=', {text}, {_END}))")
+        parts.append(f"if({value} IS NULL, '~', concat('=', {_part(value, data_type, as_text)}))")
     return f"concat({', '.join(parts)})"
 
 
+def _part(value: str, data_type: T.DataType, as_text: bool) -> str:
+    """A value's text and an end mark that sorts below anything the text could go on with."""
+    kind = canonical.kind_of(data_type)
+    if kind == "time":
+        return f"CAST({canonical.as_clock_time(value, data_type)} AS STRING), ' '"
+    if kind == "number":
+        spell = canonical.value_text if as_text else _sortable_number
+        return f"{spell(value, data_type)}, ' '"
+    text = value if kind == "string" else canonical.value_text(value, data_type)
+    return rf"replace({text}, '\u0000', '\u0000\u0001'), '\u0000\u0000'"
+
+
 def _sortable_number(value: str, data_type: T.DataType) -> str:
     """Sign, count of whole digits, then the digits; mirrored for negative numbers."""
 

@@ -88,6 +88,14 @@ def discover_foreign_keys(catalog: Catalog, schema: str | None = None) -> DataFr
     )
 
 
+def discover_constraints(catalog: Catalog, schema: str | None = None) -> DataFrame:
+    """The target's rules within one table, as ``kind`` primary, unique or not_null."""
+    declared = _in_schema(catalog.constraints_on("target", "primary", "unique"), schema)
+    keys = with_column_names(catalog, declared).select(*TABLE, "kind", "key_columns")
+    required = _in_schema(catalog.columns_on("target"), schema).where("NOT is_nullable")
+    return keys.union(required.selectExpr(*TABLE, "'not_null'", "array(column_name)")).distinct()
+
+
 def missing_tables(catalog: Catalog) -> DataFrame:
     """The keyed source tables that have no copy under the expected name.
 
@@ -114,5 +122,5 @@ def missing_tables(catalog: Catalog) -> DataFrame:
     )
 
 
-def _in_schema(constraints: DataFrame, schema: str | None) -> DataFrame:
-    return constraints if schema is None else constraints.where(F.col("schema_name") == schema)
+def _in_schema(entries: DataFrame, schema: str | None) -> DataFrame:
+    return entries if schema is None else entries.where(F.col("schema_name") == schema)

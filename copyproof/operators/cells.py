@@ -13,8 +13,10 @@ from copyproof.functions.canonical import DECIMALS, NULL_TOKEN
 from copyproof.functions.json_values import changed_members
 from copyproof.functions.sql import exprs, literal, one_row_each, quoted, record
 from copyproof.model import SIDES, TablePair
+from copyproof.operators.joins import lookup
 from copyproof.operators.mapping import empty_as_null
 from copyproof.operators.matching import Cell, cells_of, matched_rows
+from copyproof.scratch import Saved
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,7 @@ def changed_cells(pairs: Sequence[TablePair]) -> DataFrame:
     """The result of ``cell_diff`` with each column's type family as ``kind``."""
 
     def candidate(cell: Cell) -> str:
-        described = {"column_name": literal(cell.name), "kind": literal(cell.kind)}
-        described |= {f"{side}_text": cell.text(side) for side in SIDES}
-        return f"if({cell.stored_equal}, NULL, {record(described)})"
+        return f"if({cell.stored_equal}, NULL, {record(_described(cell))})"
 
     def of_pair(pair: TablePair) -> DataFrame:
         cells = cells_of(pair)
@@ -103,6 +103,33 @@ def masked_differences(pairs: Sequence[TablePair]) -> DataFrame:
     return union_all(map(of_pair, pairs)).where("masked_cells > 0").drop("compared")
 
 
+def value_recodings(
+    pairs: Sequence[TablePair], code_columns: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Which codes the migration turned into which others, in each pair's code columns.
+
+    ``share`` is the part of the code's matched rows that went this way. Near 1 it shows a mapping
+    that was applied on purpose, and near 0 an accident.
+    """
+
+    def of_pair(pair: TablePair) -> DataFrame:
+        cells = cells_of(pair, code_columns[pair.name])
+        codes = ", ".join(record(_described(cell)) for cell in cells)
+        return matched_rows(pair, cells, f"{literal(pair.name)} AS pair", f"array({codes}) AS cells")
+
+    code = ["pair", "column_name", "source_text"]
+    moves = Saved(
+        union_all(map(of_pair, pairs))
+        .selectExpr("pair", "inline(cells)")
+        .groupBy(*code, "target_text")
+        .agg(*exprs("count(1) AS row_count"))
+    )
+    totals = moves.rows.groupBy(*code).agg(*exprs("sum(row_count) AS total"))
+    changes = moves.rows.where("source_text != target_text")
+    weighed = lookup(changes, totals, code, "inner", fits_broadcast=moves.fits_broadcast)
+    return weighed.selectExpr("* EXCEPT (total)", "row_count / total AS share")
+
+
 def tolerant_diff(pair: TablePair, tolerances: Tolerances) -> DataFrame:
     """The keys of rows that differ beyond the tolerances, with their ``differing_columns``."""
     source = pair.side("source")
@@ -168,6 +195,11 @@ def time_gap(before: str, after: str) -> str:
     return f"CAST(CAST({gap} AS INTERVAL SECOND) AS DECIMAL(18, 3))"
 
 
+def _described(cell: Cell) -> dict[str, str]:
+    texts = {f"{side}_text": cell.text(side) for side in SIDES}
+    return {"column_name": literal(cell.name), "kind": literal(cell.kind), **texts}
+
+
 def _decimal(value: str, precision: int) -> str:
     return f"try_cast({value} AS DECIMAL({precision}, {DECIMALS}))"
 

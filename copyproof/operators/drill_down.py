@@ -34,7 +34,7 @@ def drill_mismatched_chunks(pairs: Sequence[TablePair]) -> Drilled:
         both_sides(pairs), lambda t: [f"{t.row_hash} AS row_hash", f"{t.row_key} AS row_key"]
     )
     judged = lookup(
-        located, bad_keys.rows, ["pair", "row_key"], "left", fits_broadcast=bad_keys.fits_broadcast
+        located, bad_keys.rows, ["row_key", "pair"], "left", fits_broadcast=bad_keys.fits_broadcast
     )
     pieces = Saved(cut_into_pieces(judged, ["row_key", "status"], keep="status IS NOT NULL")).rows
     bad_keys.discard()

@@ -14,10 +14,10 @@ from copyproof.functions.ordering import range_index
 from copyproof.model import Table
 
 MAX_BUCKETS = 65_536
-MIN_BUCKET_ROWS = 1_000
+MIN_BUCKET_ROWS = 128
 MAX_BUCKET_ROWS = 1_000_000
-_SAMPLES_PER_BUCKET = 4
-_BUCKETS_PER_TASK = 8
+_SAMPLES_PER_BUCKET = 2
+_BUCKETS_PER_TASK = 32
 
 
 def key_bucket(

@@ -79,11 +79,11 @@ def missing_key_ranges(pairs: Sequence[TablePair]) -> DataFrame:
     sources = [pair.side("source") for pair in pairs]
     keys = stack(sources, lambda t: [f"{t.row_key} AS row_key", f"{t.sort_key} AS sort_key"])
     arrived = stack([pair.side("target") for pair in pairs], lambda t: [f"{t.row_key} AS row_key"])
-    rows = keys.drop("side").join(arrived.distinct(), ["pair", "row_key"], "left")
+    rows = keys.drop("side").join(arrived.distinct(), ["row_key", "pair"], "left")
     rows = rows.selectExpr("*", "side IS NULL AS lost", f"{key_bucket(sources)} AS bucket")
 
     # Within a bucket, every row that arrived starts a new stretch; stretch 0 precedes them all.
-    in_bucket = "PARTITION BY pair, bucket ORDER BY sort_key"
+    in_bucket = "PARTITION BY bucket, pair ORDER BY sort_key"
     numbered = rows.selectExpr(
         "*",
         f"count(side) OVER ({in_bucket} ROWS UNBOUNDED PRECEDING) AS stretch",

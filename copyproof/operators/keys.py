@@ -1,20 +1,15 @@
-"""Checks of the keys that comparisons rely on, and the search for keys that nobody declared."""
+"""Checks of the keys that comparisons rely on."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from copyproof.frames import in_parallel, local_frame
+from copyproof.frames import local_frame
 from copyproof.functions.canonical import as_clock_time
 from copyproof.functions.digests import FINGERPRINT, fingerprint
-from copyproof.functions.sql import any_null, exprs, literal, one_row_each
+from copyproof.functions.sql import any_null, exprs
 from copyproof.model import Table, stack
 from copyproof.operators.key_buckets import key_bucket
-from copyproof.operators.sketches import DISTINCT_SKETCH, tree_aggregate
-
-# An estimate this far below the row count is off by over twenty standard errors for a true key.
-_PLAUSIBLY_UNIQUE = 0.8
 
 
 def duplicate_keys(tables: Sequence[Table]) -> DataFrame:
@@ -66,8 +61,8 @@ def key_suitability(tables: Sequence[Table], time_columns: Mapping[str, str]) ->
         .selectExpr("*", f"{key_bucket(tables)} AS bucket")
     )
     buckets = (
-        keys.selectExpr("*", f"{_previous('moment', 'pair, side, bucket', 'sort_key')} AS before")
-        .groupBy("pair", "side", "bucket")
+        keys.selectExpr("*", f"{_previous('moment', 'bucket, pair, side', 'sort_key')} AS before")
+        .groupBy("bucket", "pair", "side")
         .agg(
             *exprs(
                 "sum(size) AS size",
@@ -103,109 +98,3 @@ def _previous(value: str, group: str, order: str) -> str:
     """The nearest non-null value in an earlier row of the group."""
     return f"""last({value}, true) OVER (
         PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-
-
-def candidate_keys(tables: Sequence[Table]) -> DataFrame:
-    """The minimal sets of one or two columns that have no nulls and are unique as canonical text.
-
-    Distinct-count sketches rule out the sets that are nowhere near unique, which is nearly all of
-    them. The rest are checked exactly, over all rows.
-    """
-    spark = tables[0].rows.sparkSession
-    found = in_parallel(spark, _minimal_keys, tables)
-    return local_frame(
-        spark,
-        [(t.pair, ",".join(key), len(key)) for t, keys in zip(tables, found) for key in keys],
-        "pair string, key_columns string, width int",
-    )
-
-
-def _minimal_keys(table: Table) -> list[tuple[str, ...]]:
-    names = table.rows.columns
-    filled = table.rows.selectExpr("count(1)", *(f"count({table.column(n)})" for n in names))
-    row_count, *counts = filled.first()
-    complete = [name for name, count in zip(names, counts) if count == row_count]
-    if not complete:
-        return []
-
-    texts = table.rows.selectExpr(*(f"{table.text(n)} AS c{at}" for at, n in enumerate(complete)))
-    sets = [columns for width in (1, 2) for columns in combinations(texts.columns, width)]
-    sketches = tree_aggregate(
-        texts, DISTINCT_SKETCH, {"_".join(s): f"xxhash64({', '.join(s)})" for s in sets}
-    )
-    estimates = sketches.selectExpr(*(f"hll_sketch_estimate({c})" for c in sketches.columns)).first()
-    plausible = [s for s, size in zip(sets, estimates) if size + 2 >= _PLAUSIBLY_UNIQUE * row_count]
-
-    keys: list[tuple[str, ...]] = []
-    for width in (1, 2):
-        taken = {column for key in keys for column in key}
-        keys += _unique(texts, [s for s in plausible if len(s) == width and taken.isdisjoint(s)])
-    name_of = dict(zip(texts.columns, complete))
-    return [tuple(name_of[column] for column in key) for key in keys]
-
-
-def _unique(texts: DataFrame, sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    if not sets:
-        return []
-    values = ", ".join(f"concat_ws('|', {', '.join(columns)})" for columns in sets)
-    counts = texts.selectExpr(f"posexplode(array({values}))").groupBy("pos", "col").count()
-    refuted = {row.pos for row in counts.where("count > 1").select("pos").distinct().collect()}
-    return [columns for place, columns in enumerate(sets) if place not in refuted]
-
-
-def infer_foreign_keys(tables: Sequence[Table], min_percent: int = 99) -> DataFrame:
-    """How far each column's distinct values lie within each single-column key of the same type.
-
-    All columns are shuffled once, by value, and each value notes in a bit mask where it occurs.
-    Counting the masks answers every combination of child and parent without a join for each.
-    """
-    parents = [(table, table.key_fields[0]) for table in tables if len(table.keys) == 1]
-    key_types = {field.dataType for _, field in parents}
-    columns = [(t, field) for t in tables for field in t.fields if field.dataType in key_types]
-    words = [f"word_{index}" for index in range(len(columns) // 64 + 1)]
-
-    def occurrences(table: Table) -> list[str]:
-        return [
-            one_row_each(
-                {"bit": str(bit), "value": f"CAST({table.column(field.name)} AS STRING)"}
-                for bit, (owner, field) in enumerate(columns)
-                if owner is table
-            )
-        ]
-
-    masks = (
-        stack(dict.fromkeys(table for table, _ in columns), occurrences)
-        .where("value IS NOT NULL")
-        .groupBy("value")
-        .agg(
-            *exprs(
-                *(
-                    f"bit_or(if(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0)) AS {word}"
-                    for index, word in enumerate(words)
-                )
-            )
-        )
-        .groupBy(*words)
-        .count()
-    )
-
-    def values_in(*members: tuple) -> str:
-        bits = (divmod(columns.index(member), 64) for member in members)
-        present = " * ".join(f"getbit({words[word]}, {bit})" for word, bit in bits)
-        return f"coalesce(sum(count * {present}), 0)"
-
-    overlaps = one_row_each(
-        {
-            "child_pair": literal(child[0].pair),
-            "child_column": literal(child[1].name),
-            "parent_pair": literal(parent[0].pair),
-            "child_values": values_in(child),
-            "found_values": values_in(child, parent),
-        }
-        for parent in parents
-        for child in columns
-        if child != parent and child[1].dataType == parent[1].dataType
-    )
-    return masks.selectExpr(overlaps).selectExpr(
-        "*", f"child_values > 0 AND found_values * 100 >= child_values * {min_percent} AS suggested"
-    )

@@ -1,14 +1,11 @@
 """Differences in structure, which can be found from the catalogs before any row is loaded."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copyproof.frames import local_frame, union_all
-from copyproof.functions.canonical import kind_of
-from copyproof.functions.sql import exprs, literal, one_row_each, quoted
-from copyproof.model import CONSTRAINT_TYPES, SIDES, Catalog, Table
+from copyproof.frames import union_all
+from copyproof.functions.sql import exprs
+from copyproof.model import CONSTRAINT_TYPES, SIDES, Catalog
 from copyproof.operators.catalog import TABLE, with_column_names
 
 # The type names that each database's catalog uses for numbers and for times.
@@ -147,35 +144,3 @@ def manifest_coverage(catalog: Catalog, entries: DataFrame) -> DataFrame:
         .groupBy(*_SOURCE_TABLE, "entries", "key_column")
         .agg(F.expr(finding))
     )
-
-
-def length_fit_check(catalog: Catalog, target_schema: str, sources: Sequence[Table]) -> DataFrame:
-    """Count source texts that exceed the lengths declared by the target table of the pair's name.
-
-    The limits are fetched first, one per text column, so that unlimited columns are never read.
-    """
-    texts = {t.pair: [f.name for f in t.fields if kind_of(f.dataType) == "string"] for t in sources}
-    declared = catalog.columns_on("target").where(
-        (F.col("schema_name") == target_schema)
-        & F.col("table_name").isin(list(texts))
-        & F.col("column_name").isin([name for names in texts.values() for name in names])
-    )
-    shortest = declared.groupBy("table_name", "column_name").min("max_length").collect()
-    limits = {(table, column): limit for table, column, limit in shortest if limit is not None}
-
-    schema = "pair string, column_name string, max_length int, longest int, rows_too_long bigint"
-    results = [local_frame(catalog.columns.sparkSession, [], schema)]
-    for table in sources:
-        checks = [
-            {
-                "column_name": literal(name),
-                "max_length": str(limit),
-                "longest": f"max(length(rtrim({quoted(name)})))",
-                "rows_too_long": f"count_if(length(rtrim({quoted(name)})) > {limit})",
-            }
-            for name in texts[table.pair]
-            if (limit := limits.get((table.pair, name))) is not None
-        ]
-        if checks:
-            results.append(table.rows.selectExpr(literal(table.pair), one_row_each(checks)))
-    return union_all(results)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from copyproof.frames import local_frame, union_all
 from copyproof.functions.canonical import value_text
@@ -15,52 +15,48 @@ from copyproof.model import Table, TablePair, both_sides, per_side, stack
 _MERGE_LANES = 256
 
 
-class Sketch(NamedTuple):
-    """The aggregates that build and merge a kind of sketch. ``{}`` stands for their input."""
+class Summary(NamedTuple):
+    """An expression with the aggregates that summarise it and merge those summaries."""
 
+    value: str
     build: str
     merge: str
 
 
-# Standard errors: 0.8% of the count, 0.4% of the count, and under 0.02% in rank.
-DISTINCT_SKETCH = Sketch("hll_sketch_agg({}, 14)", "hll_union_agg({})")
-SET_SKETCH = Sketch("theta_sketch_agg({}, 16)", "theta_union_agg({}, 16)")
-RANK_SKETCH = Sketch("kll_sketch_agg_bigint({}, 16384)", "kll_merge_agg_bigint({}, 16384)")
+def filled_count(value: str) -> Summary:
+    return Summary(value, "count({})", "coalesce(sum({}), 0)")
 
 
-def tree_aggregate(rows: DataFrame, sketch: Sketch, inputs: Mapping[str, str]) -> DataFrame:
-    """One row with a sketch of each named input.
+def distinct_estimate(value: str) -> Summary:
+    """A HyperLogLog estimate with a standard error of 0.8%."""
+    return Summary(value, "hll_sketch_agg({}, 14)", "hll_sketch_estimate(hll_union_agg({}))")
+
+
+def tree_aggregate(rows: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
+    """One row with the named summaries of all rows.
 
     The tasks' sketches are merged in two steps. With a million tasks, one step would send
     hundreds of gigabytes to a single reducer.
     """
+    named = summaries.items()
     lanes = (
-        rows.selectExpr(
-            f"pmod(spark_partition_id(), {_MERGE_LANES}) AS lane",
-            *(f"{value} AS {name}" for name, value in inputs.items()),
-        )
-        .groupBy("lane")
-        .agg(*exprs(*(f"{sketch.build.format(name)} AS {name}" for name in inputs)))
+        rows.selectExpr(*(f"{summary.value} AS {name}" for name, summary in named))
+        .groupBy(*exprs(f"pmod(spark_partition_id(), {_MERGE_LANES})"))
+        .agg(*exprs(*(f"{summary.build.format(name)} AS {name}" for name, summary in named)))
     )
-    return lanes.selectExpr(*(f"{sketch.merge.format(name)} AS {name}" for name in inputs))
+    return lanes.selectExpr(*(f"{summary.merge.format(name)} AS {name}" for name, summary in named))
 
 
 def approx_distinct_compare(pairs: Sequence[TablePair]) -> DataFrame:
     """Estimated distinct values per column and side; ``suspect`` if over a tenth apart."""
 
     def estimates(table: Table, names: list[str]) -> DataFrame:
-        # Texts are hashed first, because the sketch would skip the empty text.
-        hashes = {
-            f"c{at}": f"""if({quoted(field.name)} IS NULL, NULL,
-                xxhash64({value_text(quoted(field.name), field.dataType)}))"""
-            for at, field in enumerate(table.fields)
-        }
+        counts = {f"c{at}": _distinct_texts(field) for at, field in enumerate(table.fields)}
         columns = one_row_each(
-            {"column_name": literal(name), "estimate": f"hll_sketch_estimate({sketch})"}
-            for name, sketch in zip(names, hashes, strict=True)
+            {"column_name": literal(name), "estimate": count}
+            for name, count in zip(names, counts, strict=True)
         )
-        sketches = tree_aggregate(table.rows, DISTINCT_SKETCH, hashes)
-        return stack([table.with_rows(sketches)], lambda _: [columns])
+        return stack([table.with_rows(tree_aggregate(table.rows, counts))], lambda _: [columns])
 
     sides = union_all(estimates(t, pair.source.columns) for pair in pairs for t in pair.tables)
     paired = sides.groupBy("pair", "column_name").agg(*exprs(*per_side("sum(estimate)", "distinct")))
@@ -129,8 +125,9 @@ def row_set_summaries(tables: Sequence[Table]) -> DataFrame:
     """A ``summary`` of each table's distinct canonical rows, of about half a megabyte at most."""
 
     def summarised(table: Table) -> Table:
-        hashes = {"summary": f"xxhash64({table.row_text})"}
-        return table.with_rows(tree_aggregate(table.rows, SET_SKETCH, hashes))
+        hashes = f"xxhash64({table.row_text})"
+        sketch = Summary(hashes, "theta_sketch_agg({}, 16)", "theta_union_agg({}, 16)")
+        return table.with_rows(tree_aggregate(table.rows, {"summary": sketch}))
 
     return stack(map(summarised, tables), lambda _: ["summary"])
 
@@ -146,10 +143,19 @@ def approx_diff_size(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_texts(field: StructField) -> Summary:
+    value = quoted(field.name)
+    # Texts are hashed first, because the sketch would skip the empty text.
+    hashed = f"xxhash64({value_text(value, field.dataType)})"
+    return distinct_estimate(f"if({value} IS NULL, NULL, {hashed})")
+
+
 def _quantiles(rows: DataFrame, value: str, ranks: Sequence[float]) -> DataFrame:
     """One row with the array ``quantiles`` of a whole-number expression, null without values."""
     wanted = ", ".join(f"{rank}D" for rank in ranks)
-    return tree_aggregate(rows, RANK_SKETCH, {"sketch": value}).selectExpr(
+    # A sketch of this size is off by less than 0.02% in rank.
+    sketch = Summary(value, "kll_sketch_agg_bigint({}, 16384)", "kll_merge_agg_bigint({}, 16384)")
+    return tree_aggregate(rows, {"sketch": sketch}).selectExpr(
         f"""if(kll_sketch_get_n_bigint(sketch) > 0,
             kll_sketch_get_quantile_bigint(sketch, array({wanted})), NULL) AS quantiles"""
     )

@@ -3,9 +3,8 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from copyproof.functions.canonical import as_day
+from copyproof.functions.canonical import as_clock_time
 from copyproof.functions.digests import hash_chunk
 from copyproof.functions.sql import exprs, quoted
 from copyproof.model import ChangeFeed, Table, find_field
@@ -27,10 +26,13 @@ def apply_changes(
 
 def weekly_batches(changes: DataFrame, feed: ChangeFeed) -> Iterator[DataFrame]:
     """The changes by the calendar week of their arrival, oldest first."""
-    day = as_day(quoted(feed.arrived_at), find_field(changes, feed.arrived_at).dataType)
-    monday = F.expr(f"date_sub({day}, weekday({day}))")
-    for (start,) in sorted(changes.select(monday).distinct().collect()):
-        yield changes.where(monday == start)
+    arrived = as_clock_time(quoted(feed.arrived_at), find_field(changes, feed.arrived_at).dataType)
+    day = f"CAST({arrived} AS DATE)"
+    mondays = changes.selectExpr(f"date_sub({day}, weekday({day}))").distinct()
+    for (monday,) in sorted(mondays.collect()):
+        # A plain range lets the scan skip the files of other weeks.
+        start = f"TIMESTAMP_NTZ '{monday}'"
+        yield changes.where(f"{arrived} >= {start} AND {arrived} < {start} + INTERVAL 7 DAYS")
 
 
 class ChecksumLedger:
@@ -51,7 +53,7 @@ class ChecksumLedger:
             "1L AS key_rows",
             f"{table.row_hash} AS key_sum",
         )
-        self._keys.add(entries, 0)
+        self._keys.add(_total_per_key(entries), 0)
         self._publish()
 
     @property
@@ -71,7 +73,8 @@ class ChecksumLedger:
             f"if({deleted}, 0L, {self._table.row_hash}) AS new_sum",
         )
         corrections = (
-            self._keys.read_unmerged(offered.select("row_key"))
+            self._keys.read_unmerged()
+            .join(offered.select("row_key").distinct(), "row_key", "left_semi")
             .unionByName(offered, allowMissingColumns=True)
             .groupBy("row_key")
             .agg(

@@ -72,15 +72,14 @@ class VersionedTable:
         self._write(rows, version, "full")
         return True
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current content, or just the rows that match ``keys`` in its columns."""
-        rows = self.read_unmerged(keys)
+    def read(self) -> DataFrame:
+        """The current content."""
+        rows = self.read_unmerged()
         return self._merge(rows) if self._merge else rows
 
-    def read_unmerged(self, keys: DataFrame | None = None) -> DataFrame:
-        """Like ``read``, for a caller that folds the rows in an aggregation of its own."""
-        rows = self._load(self._live_versions())
-        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+    def read_unmerged(self) -> DataFrame:
+        """The rows that ``read`` merges, for a caller that filters or folds them by itself."""
+        return self._load(self._live_versions())
 
     def read_last_batch(self) -> DataFrame:
         """The rows that were added last."""

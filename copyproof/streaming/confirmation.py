@@ -7,6 +7,8 @@ from copyproof.functions.digests import FINGERPRINT, fingerprint
 from copyproof.functions.sql import exprs, quoted
 from copyproof.model import ChangeFeed
 from copyproof.operators.changes import image_text, is_delete, valid_changes
+from copyproof.operators.joins import lookup
+from copyproof.scratch import Saved
 from copyproof.streaming.job import StreamJob
 
 
@@ -43,7 +45,14 @@ class Confirmations(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._evidence.add(_per_content(batch), number)
-        touched = self._evidence.read_last_batch().select("key").distinct()
+        touched = Saved(self._evidence.read_last_batch().select("key").distinct())
+        evidence = lookup(
+            self._evidence.read_unmerged(),
+            touched.rows,
+            ["key"],
+            "left_semi",
+            fits_broadcast=touched.fits_broadcast,
+        )
         state = """CASE
             WHEN max_by(deleted, position) THEN if(bool_or(landed), 'not_deleted', 'confirmed')
             WHEN max_by(landed, position) THEN 'confirmed'
@@ -52,11 +61,12 @@ class Confirmations(StreamJob):
                 AND max(if(landed, version, NULL)) < max_by(version, position) THEN 'behind'
             ELSE 'different' END AS state"""
         items = (
-            self._evidence.read(touched)
+            _per_content(evidence)
             .groupBy("key")
             .agg(*exprs("max(position) AS position", state, f"{number:d}L AS batch"))
         )
         self._items.add(items.where("position IS NOT NULL"), number)
+        touched.discard()
 
     def open_items(self) -> DataFrame:
         """The keys whose last change isn't confirmed: absent, behind, different or not_deleted."""

@@ -10,7 +10,7 @@ from copyproof.streaming.job import StreamJob, drain
 
 _BLOCK_BITS = 6
 _BLOCK = 2**_BLOCK_BITS
-_STRETCH_BITS = 16
+_STRETCH_BITS = 10
 
 
 class VersionGaps(StreamJob):
