@@ -46,7 +46,8 @@ def range_chunk_compare(spark: SparkSession, data_dir: str, ranges: int = KEY_RA
 
 def daily_partition_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices by day of issue and charges by day of service, with a verdict for each day."""
-    return checksums.daily_partition_compare(tables.pairs(spark, data_dir, *DAY_COLUMNS), DAY_COLUMNS)
+    pairs = tables.pairs(spark, data_dir, *DAY_COLUMNS)
+    return checksums.daily_partition_compare(pairs, DAY_COLUMNS)
 
 
 def drill_mismatched_chunks(

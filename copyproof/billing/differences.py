@@ -78,7 +78,7 @@ def json_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_bundle_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which accounts arrived intact with all their invoices and charges, and can be switched over."""
+    """Which accounts arrived intact with all their invoices and charges, ready to switch over."""
     pairs = tables.pairs(spark, data_dir, "accounts", "invoices", "charges")
     bundles = rows.bundle_compare(pairs, "account_id")
     return bundles.withColumnRenamed("accounts_equal", "account_equal")

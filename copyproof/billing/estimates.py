@@ -28,7 +28,9 @@ def approx_chunk_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_chunk_bounds(tables.pair(spark, data_dir, "invoices"))
 
 
-def approx_diff_size(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_diff_size(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many rows differ, estimated from the stored ``summaries`` of each side."""
     summaries = sketches.row_set_summaries(both_sides(tables.pairs(spark, data_dir)))
     output_dir = output_dir or new_folder(spark, "sketches")

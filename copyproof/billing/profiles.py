@@ -19,7 +19,8 @@ def column_profile_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_frequency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the copy holds more or less often than the source."""
-    return profiles.value_frequency_drift(tables.pairs(spark, data_dir, *CODE_COLUMNS), CODE_COLUMNS)
+    pairs = tables.pairs(spark, data_dir, *CODE_COLUMNS)
+    return profiles.value_frequency_drift(pairs, CODE_COLUMNS)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,7 +199,9 @@ def compare_counts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return counts.compare_counts(summary)
 
 
-def checksum_eligibility(spark: SparkSession, data_dir: str, max_rows: int = SIZE_GATE) -> DataFrame:
+def checksum_eligibility(
+    spark: SparkSession, data_dir: str, max_rows: int = SIZE_GATE
+) -> DataFrame:
     """Preview which pairs a size-gated run would checksum."""
     return counts.checksum_eligibility(counts.compare_counts(row_counts(spark, data_dir)), max_rows)
 

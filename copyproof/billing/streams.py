@@ -71,7 +71,8 @@ def stream_orphan_watch(
     """The accounts that changed invoices refer to although the target lacks them."""
     (fk,) = (fk for fk in tables.FOREIGN_KEYS if fk.child == "invoices")
     accounts = tables.read(spark, data_dir, "tgt_accounts")
-    watch = OrphanWatch(spark, state_dir or new_folder(spark, "orphans"), INVOICE_FEED, fk, accounts)
+    state_dir = state_dir or new_folder(spark, "orphans")
+    watch = OrphanWatch(spark, state_dir, INVOICE_FEED, fk, accounts)
     watch.catch_up(_stream(spark, landing_dir or data_dir, "invoice_changes"))
     return watch.summary()
 

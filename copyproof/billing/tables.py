@@ -23,12 +23,12 @@ CODE_COLUMNS = {
     "charges": ("tariff_code", "tax_rate"),
 }
 
-_INVOICE_OF_ACCOUNT = ("invoice_id", "account_id")
+_BILLED_INVOICE = ("invoice_id", "account_id")
 FOREIGN_KEYS = (
     ForeignKey("accounts_parent_fk", "accounts", ("parent_id",), "accounts", ("account_id",)),
     ForeignKey("invoices_account_fk", "invoices", ("account_id",), "accounts", ("account_id",)),
     ForeignKey("charges_account_fk", "charges", ("account_id",), "accounts", ("account_id",)),
-    ForeignKey("charges_invoice_fk", "charges", _INVOICE_OF_ACCOUNT, "invoices", _INVOICE_OF_ACCOUNT),
+    ForeignKey("charges_invoice_fk", "charges", _BILLED_INVOICE, "invoices", _BILLED_INVOICE),
     ForeignKey("charges_tariff_fk", "charges", ("tariff_code",), "tariffs", ("tariff_code",)),
 )
 

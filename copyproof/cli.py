@@ -61,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             settings.concurrency,
         )
         accepted &= audit.where("orphan_rows IS DISTINCT FROM 0").isEmpty()
-    log.info("%s; reports are in %s", "accepted" if accepted else "not accepted", settings.output_dir)
+    verdict = "accepted" if accepted else "not accepted"
+    log.info("%s; reports are in %s", verdict, settings.output_dir)
     return 0 if accepted else 1
 
 

@@ -122,7 +122,8 @@ def _floating_text(value: str, data_type: T.DataType) -> str:
     printed = f"CAST({value} AS STRING)"
     shortest = _shortest(value, data_type)
     # Most values print as short plain decimals already, which saves the slow decimal detour.
-    already_plain = f"abs({value}) BETWEEN 0.001D AND 9E6 AND length({printed}) <= {DECIMALS + 2}"
+    no_exponent = f"abs({value}) >= 0.001D AND abs({value}) < 1E7"
+    already_plain = f"{no_exponent} AND length({printed}) <= {DECIMALS + 2}"
     digits = f"if(abs({value}) < {_whole_from(data_type)}, {printed}, {shortest})"
     # Unlike CAST, try_cast writes a decimal without an exponent also outside ANSI mode.
     rounded = f"try_cast(CAST({digits} AS {_WIDEST_DECIMAL}) AS STRING)"
@@ -144,13 +145,14 @@ def _shortest(value: str, data_type: T.DataType) -> str:
 
     Java 17 prints some large values with needless digits, such as 2E23 as 1.9999999999999998E23.
     """
-    *fewer, enough = range(5, 9) if isinstance(data_type, T.FloatType) else range(14, 17)
+    places = range(5, 9) if isinstance(data_type, T.FloatType) else range(14, 17)
+    *shorter, full = (f"'%.{count}e'" for count in places)
     number, own_type = f"CAST({value} AS DOUBLE)", data_type.simpleString()
     attempts = " ".join(
-        f"WHEN CAST(format_string('%.{places}e', {number}) AS {own_type}) = {value} THEN '%.{places}e'"
-        for places in fewer
+        f"WHEN CAST(format_string({form}, {number}) AS {own_type}) = {value} THEN {form}"
+        for form in shorter
     )
-    return f"format_string(CASE {attempts} ELSE '%.{enough}e' END, {number})"
+    return f"format_string(CASE {attempts} ELSE {full} END, {number})"
 
 
 def _time_text(value: str, data_type: T.DataType) -> str:

@@ -1,12 +1,11 @@
-"""Key order as text, and the lookup of a key among range bounds."""
+"""Key order as text."""
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
 from copyproof.functions import canonical
-from copyproof.functions.sql import literal, quoted
+from copyproof.functions.sql import quoted
 
 
 def sort_key(fields: Iterable[T.StructField], as_text: bool = False) -> str:
@@ -49,20 +48,3 @@ def _sortable_number(value: str, data_type: T.DataType) -> str:
         return finite
     # "-Infinity" sorts below the digits; "Infinity" and then "NaN" sort above them.
     return f"if({canonical.is_finite(value)}, {finite}, CAST({value} AS STRING))"
-
-
-def range_index(value: str, bounds: Sequence[str] | Sequence[int]) -> str:
-    """How many of the ascending ``bounds`` lie below the value. Null lies above them all.
-
-    A binary search in a constant array, so placing rows in ranges needs no join and no shuffle.
-    """
-    if not bounds:
-        return "0"
-    element = "STRING" if isinstance(bounds[0], str) else "BIGINT"
-    array = f"from_json({literal(json.dumps(list(bounds)))}, 'ARRAY<{element}>')"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
-    search = f"""aggregate(array({steps}), 0,
-        (below, step) -> if(get({array}, below + step - 1) < sought, below + step, below))"""
-    # The outer lambda evaluates the value once, even if the optimizer inlines its expression.
-    found = f"transform(array({value}), sought -> if(sought IS NULL, NULL, {search}))[0]"
-    return f"coalesce({found}, {len(bounds)})"

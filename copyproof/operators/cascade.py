@@ -20,7 +20,7 @@ from copyproof.scratch import Saved
 
 
 class OrphanCascade:
-    """Follows the removals through all tables. A foreign key with a null in it is never violated."""
+    """Follows the removals through all tables. A key with a null in it is never violated."""
 
     def __init__(self, tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> None:
         self._tables = tables

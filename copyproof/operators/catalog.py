@@ -20,8 +20,9 @@ def with_column_names(catalog: Catalog, constraints: DataFrame) -> DataFrame:
     schema, table and columns are null unless it is a foreign key.
     """
     identity = ["side", *TABLE, "constraint_name", "kind"]
+    has_lists = "size(key_ordinals) > 0 AND (kind != 'foreign' OR size(ref_ordinals) > 0)"
     members = (
-        constraints.where("size(key_ordinals) > 0 AND (kind != 'foreign' OR size(ref_ordinals) > 0)")
+        constraints.where(has_lists)
         .selectExpr(
             *identity,
             "if(kind = 'foreign', ref_schema, NULL) AS parent_schema",
@@ -62,7 +63,8 @@ def discover_tables(
     catalog: Catalog, schema: str | None = None, default_chunks: int = DEFAULT_CHUNKS
 ) -> DataFrame:
     """The source tables that have a primary key, with its columns and the copy's expected name."""
-    keys = with_column_names(catalog, _in_schema(catalog.constraints_on("source", "primary"), schema))
+    declared = _in_schema(catalog.constraints_on("source", "primary"), schema)
+    keys = with_column_names(catalog, declared)
     tables = keys.groupBy(*TABLE).agg(*exprs("min_by(key_columns, constraint_name) AS key_columns"))
     return tables.selectExpr(
         "schema_name AS source_schema",
@@ -76,7 +78,8 @@ def discover_tables(
 
 def discover_foreign_keys(catalog: Catalog, schema: str | None = None) -> DataFrame:
     """The target's foreign keys, with child and parent columns paired by place."""
-    keys = with_column_names(catalog, _in_schema(catalog.constraints_on("target", "foreign"), schema))
+    declared = _in_schema(catalog.constraints_on("target", "foreign"), schema)
+    keys = with_column_names(catalog, declared)
     return keys.where("size(key_columns) = size(parent_columns)").selectExpr(
         "schema_name AS child_schema",
         "table_name AS child_table",

@@ -43,7 +43,7 @@ def changed_cells(pairs: Sequence[TablePair]) -> DataFrame:
         candidates = f"array({', '.join(map(candidate, cells))}) AS cells"
         return matched_rows(pair, cells, f"{literal(pair.name)} AS pair", candidates)
 
-    cells = union_all(map(of_pair, pairs)).selectExpr("pair", "row_key", "inline(cells)")
+    cells = union_all(map(of_pair, pairs)).selectExpr("pair", "row_key", "inline_outer(cells)")
     return cells.where("source_text != target_text")
 
 
@@ -114,13 +114,13 @@ def value_recodings(
 
     def of_pair(pair: TablePair) -> DataFrame:
         cells = cells_of(pair, code_columns[pair.name])
-        codes = ", ".join(record(_described(cell)) for cell in cells)
-        return matched_rows(pair, cells, f"{literal(pair.name)} AS pair", f"array({codes}) AS cells")
+        codes = f"array({', '.join(record(_described(cell)) for cell in cells)}) AS cells"
+        return matched_rows(pair, cells, f"{literal(pair.name)} AS pair", codes)
 
     code = ["pair", "column_name", "source_text"]
     moves = Saved(
         union_all(map(of_pair, pairs))
-        .selectExpr("pair", "inline(cells)")
+        .selectExpr("pair", "inline_outer(cells)")
         .groupBy(*code, "target_text")
         .agg(*exprs("count(1) AS row_count"))
     )

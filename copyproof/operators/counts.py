@@ -4,20 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from copyproof.frames import local_frame
 from copyproof.functions.sql import exprs
 from copyproof.model import Table, per_side, stack
 
 
 def row_counts(tables: Sequence[Table]) -> DataFrame:
     """``rows_exact`` per pair and side, 0 for an empty table. No column is read."""
-    zeros = local_frame(
-        tables[0].rows.sparkSession,
-        [(table.pair, table.side, 0) for table in tables],
-        "pair string, side string, weight int",
-    )
-    rows = stack(tables, lambda table: ["1 AS weight"]).union(zeros)
-    return rows.groupBy("pair", "side").agg(*exprs("sum(weight) AS rows_exact"))
+    return stack(tables, lambda table: ["count(1) AS rows_exact"])
 
 
 def compare_counts(counts: DataFrame) -> DataFrame:

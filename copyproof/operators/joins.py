@@ -43,7 +43,7 @@ def lookup(
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     """Hashes of the most frequent keys, null included, fixed so that both sides see the same."""
-    probe = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(_PROBE_FRACTION, seed=1)
+    probe = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(fraction=_PROBE_FRACTION, seed=1)
     frequent = probe.groupBy("_hot_key").count().where(f"count >= {HOT_KEY_ROWS * _PROBE_FRACTION}")
     hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count").toArrow()
     return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None

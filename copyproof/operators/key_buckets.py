@@ -9,9 +9,12 @@ same bucket. They decide how evenly the work is spread and have no effect on any
 from collections import Counter
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from copyproof.frames import task_count, union_all
-from copyproof.functions.ordering import range_index
-from copyproof.model import Table
+from copyproof.functions.sql import literal
+from copyproof.model import Table, stack
+from copyproof.operators.range_search import with_range_number
 
 MAX_BUCKETS = 65_536
 MIN_BUCKET_ROWS = 128
@@ -20,27 +23,33 @@ _SAMPLES_PER_BUCKET = 2
 _BUCKETS_PER_TASK = 32
 
 
-def key_bucket(
+def with_key_buckets(
+    rows: DataFrame,
     tables: Sequence[Table],
     wanted: int = 0,
     split_by_hash: bool = False,
     row_count: int | None = None,
-) -> str:
-    """An expression over the column ``sort_key`` that numbers at most ``MAX_BUCKETS`` buckets.
+) -> DataFrame:
+    """Add a ``bucket``, of at most ``MAX_BUCKETS``, to rows with a ``sort_key`` from the tables.
 
     Equal keys share a bucket. With ``split_by_hash``, a key that would fill several buckets is
     divided among them in the order of the column ``row_hash``.
     """
     borders = Counter(_sampled_borders(tables, wanted, row_count))
-    if not split_by_hash or all(share == 1 for share in borders.values()):
-        return range_index("sort_key", sorted(borders))
+    hot_keys = [key for key, share in borders.items() if share > 1]
+    if not (split_by_hash and hot_keys):
+        return with_range_number(rows, "sort_key", sorted(borders), "bucket")
+
     # Row hashes are uniform, so even steps divide a hot key evenly without sampling its hashes.
     steps = [
-        f"{key}{step * 2**32 // share:08X}"
-        for key, share in borders.items()
-        for step in range(share)
+        f"{key}{step * 2**32 // borders[key]:08X}"
+        for key in hot_keys
+        for step in range(1, borders[key])
     ]
-    return range_index(f"concat(sort_key, lpad(hex(row_hash + {2**31}), 8, '0'))", sorted(steps))
+    is_hot = f"sort_key IN ({', '.join(map(literal, hot_keys))})"
+    spot = f"concat(sort_key, if({is_hot}, lpad(hex(row_hash + {2**31}), 8, '0'), '')) AS _spot"
+    bounds = sorted([*borders, *steps])
+    return with_range_number(rows.selectExpr("*", spot), "_spot", bounds, "bucket").drop("_spot")
 
 
 def _sampled_borders(tables: Sequence[Table], wanted: int, row_count: int | None) -> list[str]:
@@ -52,9 +61,10 @@ def _sampled_borders(tables: Sequence[Table], wanted: int, row_count: int | None
     if buckets <= 1:
         return []
     fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / row_count)
-    sample = union_all(
-        table.rows.sample(fraction, seed=MAX_BUCKETS * place).selectExpr(f"{table.sort_key} AS key")
+    samples = (
+        table.with_rows(table.rows.sample(fraction=fraction, seed=MAX_BUCKETS * place))
         for place, table in enumerate(tables)
     )
-    keys = sorted(row.key for row in sample.collect())
+    sampled = stack(samples, lambda table: [f"{table.sort_key} AS key"]).select("key")
+    keys = sorted(sampled.toArrow()["key"].to_pylist())
     return [keys[len(keys) * border // buckets] for border in range(1, buckets)] if keys else []

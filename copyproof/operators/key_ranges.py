@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from copyproof.frames import local_frame
-from copyproof.functions.ordering import range_index
-from copyproof.functions.sql import exprs
+from copyproof.frames import local_frame, union_all
+from copyproof.functions.sql import exprs, literal
 from copyproof.model import Table, TablePair, per_side, stack
 from copyproof.operators.checksums import CHUNK_DIFFERS
 from copyproof.operators.chunking import cut_into_pieces, locate_rows
-from copyproof.operators.key_buckets import key_bucket
+from copyproof.operators.key_buckets import with_key_buckets
+from copyproof.operators.range_search import with_range_number
 
 MAX_RANGES = 200_000
 
@@ -36,15 +36,21 @@ class SourceRanges:
         chunks = cut_into_pieces(located, ["row_key"]).groupBy("pair", "chunk_id").agg(*totals)
         self._ranges = sorted(chunks.collect())
 
-    def chunk_id(self, table: Table) -> str:
-        """The first range whose last key isn't below the row's key, or else the last range."""
+    def place(self, table: Table) -> DataFrame:
+        """The rows with a ``_range``: the first that doesn't end below their key, or the last."""
         bounds = [chunk.bound for chunk in self._ranges if chunk.pair == table.pair]
-        return f"{range_index(table.sort_key, bounds[:-1])} + 1L"
+        return with_range_number(table.rows, table.sort_key, bounds[:-1], "_range")
 
     def compare(self, targets: Sequence[Table]) -> DataFrame:
         """Every range with its ``last_key``, both sides' sums and row counts, and a ``verdict``."""
+
+        def hashed(table: Table) -> DataFrame:
+            return self.place(table).selectExpr(
+                f"{literal(table.pair)} AS pair", "_range AS chunk_id", f"{table.row_hash} AS hash"
+            )
+
         target_totals = (
-            stack(targets, lambda t: [f"{self.chunk_id(t)} AS chunk_id", f"{t.row_hash} AS hash"])
+            union_all(map(hashed, targets))
             .groupBy("pair", "chunk_id")
             .agg(*exprs("sum(hash)", "count(1)", "'target'", "CAST(NULL AS STRING)"))
         )
@@ -80,7 +86,7 @@ def missing_key_ranges(pairs: Sequence[TablePair]) -> DataFrame:
     keys = stack(sources, lambda t: [f"{t.row_key} AS row_key", f"{t.sort_key} AS sort_key"])
     arrived = stack([pair.side("target") for pair in pairs], lambda t: [f"{t.row_key} AS row_key"])
     rows = keys.drop("side").join(arrived.distinct(), ["row_key", "pair"], "left")
-    rows = rows.selectExpr("*", "side IS NULL AS lost", f"{key_bucket(sources)} AS bucket")
+    rows = with_key_buckets(rows.selectExpr("*", "side IS NULL AS lost"), sources)
 
     # Within a bucket, every row that arrived starts a new stretch; stretch 0 precedes them all.
     in_bucket = "PARTITION BY bucket, pair ORDER BY sort_key"
@@ -103,7 +109,8 @@ def missing_key_ranges(pairs: Sequence[TablePair]) -> DataFrame:
     )
 
     # Only a bucket's first and last stretch can join up with others, so only they meet in lane -1.
-    runs = stretches.selectExpr("*", "if(stretch = 0 OR ends_bucket, -1, bucket) AS lane").selectExpr(
+    lanes = stretches.selectExpr("*", "if(stretch = 0 OR ends_bucket, -1, bucket) AS lane")
+    runs = lanes.selectExpr(
         "*", "count_if(stretch > 0) OVER (PARTITION BY pair, lane ORDER BY bucket, stretch) AS run"
     )
     extent = exprs(

@@ -9,7 +9,7 @@ from copyproof.functions.canonical import as_clock_time
 from copyproof.functions.digests import FINGERPRINT, fingerprint
 from copyproof.functions.sql import any_null, exprs
 from copyproof.model import Table, stack
-from copyproof.operators.key_buckets import key_bucket
+from copyproof.operators.key_buckets import with_key_buckets
 
 
 def duplicate_keys(tables: Sequence[Table]) -> DataFrame:
@@ -58,7 +58,7 @@ def key_suitability(tables: Sequence[Table], time_columns: Mapping[str, str]) ->
         stack(tables, columns)
         .groupBy("pair", "side", "sort_key")
         .agg(*exprs("count(1) AS size", "if(sort_key IS NULL, NULL, min(moment)) AS moment"))
-        .selectExpr("*", f"{key_bucket(tables)} AS bucket")
+        .transform(with_key_buckets, tables)
     )
     buckets = (
         keys.selectExpr("*", f"{_previous('moment', 'bucket, pair, side', 'sort_key')} AS before")

@@ -28,7 +28,9 @@ def cluster_diff_patterns(pairs: Sequence[TablePair], min_support: int = 3) -> D
     offers = Saved(_offered_explanations(changed_cells(pairs)))
     support = offers.rows.where("exact").groupBy(*_EXPLANATION).count()
     common = support.where(f"count >= {min_support:d}")
-    weighed = lookup(offers.rows, common, _EXPLANATION, "left", fits_broadcast=offers.fits_broadcast)
+    weighed = lookup(
+        offers.rows, common, _EXPLANATION, "left", fits_broadcast=offers.fits_broadcast
+    )
     cells = (
         weighed.where("count IS NOT NULL OR NOT exact")
         .repartition("pair", "row_key")
@@ -64,7 +66,9 @@ def _offered_explanations(cells: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{_shared_start('reverse(old)', 'reverse(new)')} AS tail")
         .selectExpr(
-            "*", "left(old, length(old) - tail) AS removed", "left(new, length(new) - tail) AS added"
+            "*",
+            "left(old, length(old) - tail) AS removed",
+            "left(new, length(new) - tail) AS added",
         )
     )
     vague = f"""CASE
@@ -74,7 +78,7 @@ def _offered_explanations(cells: DataFrame) -> DataFrame:
         WHEN lower(removed) = lower(added) THEN 'case changed'
         ELSE concat(
             CASE WHEN added = '' THEN 'cut' WHEN removed = '' THEN 'extended' ELSE 'edited' END,
-            CASE WHEN tail > 0 THEN ' inside' WHEN head > 0 THEN ' at the end' ELSE ' throughout' END)
+            CASE WHEN tail > 0 THEN ' inside' WHEN head > 0 THEN ' at the end' ELSE ' wholly' END)
         END"""
     ratio = "try_divide(try_cast(target_text AS DOUBLE), try_cast(source_text AS DOUBLE))"
     exact = [

@@ -42,8 +42,11 @@ def value_frequency_drift(
     """Values of each pair's code columns that appeared, vanished, grew or shrank in number."""
 
     def codes(table: Table) -> list[str]:
-        names = code_columns[table.pair]
-        return [one_row_each({"column_name": literal(n), "value_text": table.text(n)} for n in names)]
+        cells = (
+            {"column_name": literal(name), "value_text": table.text(name)}
+            for name in code_columns[table.pair]
+        )
+        return [one_row_each(cells)]
 
     counts = (
         stack(both_sides(pairs), codes)
@@ -84,10 +87,12 @@ def _distinct_texts(tables: Sequence[Table]) -> DataFrame:
 
     def cells(table: Table) -> list[str]:
         texts = (value_text(quoted(field.name), field.dataType) for field in table.fields)
-        return [f"posexplode(array({', '.join(texts)})) AS (place, text)"]
+        return [f"array({', '.join(texts)}) AS texts"]
 
+    # With the plain posexplode, Spark would build each array twice, once to test it for emptiness.
     return (
         stack(tables, cells)
+        .selectExpr("pair", "side", "posexplode_outer(texts) AS (place, text)")
         .where("text IS NOT NULL")
         .selectExpr("pair", "side", "place", "length(text) AS size", *fingerprint("text"))
         .distinct()

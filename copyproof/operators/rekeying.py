@@ -1,10 +1,13 @@
 """Recognising lost rows that arrived in the copy under a new key, perhaps slightly edited."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from copyproof.frames import union_all
 from copyproof.functions.sql import exprs
-from copyproof.model import Table, TablePair, stack
+from copyproof.model import SIDES, Table, TablePair, stack
+from copyproof.operators.joins import lookup
 from copyproof.operators.similar_names import near_names, nearest_names
 from copyproof.scratch import Saved
 
@@ -25,36 +28,50 @@ def match_rekeyed(
     shared by many rows on both sides never pairs each with each.
     """
     unmatched = _unmatched_rows(pair, name, contact, created)
-    lost, strays = unmatched.where("side = 'source'"), unmatched.where("side = 'target'")
-    stray_names = (
-        _in_blocks(strays).groupBy("block", "name").agg(*exprs("min(id) AS target_id"))
+    lost, strays = (unmatched.rows.where(f"side = '{side}'") for side in SIDES)
+    # Every table of facts below has at most two rows for each unmatched row.
+    attach = partial(lookup, how="left", fits_broadcast=unmatched.fits_broadcast)
+
+    lost_names = _in_blocks(lost).select("block", "name").distinct()
+    stray_names = _in_blocks(strays).groupBy("block", "name").agg(*exprs("min(id) AS target_id"))
+    near = Saved(near_names(lost_names, stray_names, max_distance)).rows
+    by_contact = strays.selectExpr("contact", "id AS stray").dropna().distinct()
+    by_name = (
+        near.selectExpr("block AS day", "name", "other_name")
+        .join(strays.selectExpr("day", "name AS other_name", "id AS stray"), ["day", "other_name"])
+        .select("day", "name", "stray")
+        .distinct()
+    )
+
+    contact_counts = by_contact.groupBy("contact").agg(
+        *exprs("count(1) AS with_contact", "min(stray) AS least_with_contact")
     )
-    near = Saved(
-        near_names(_in_blocks(lost).select("block", "name").distinct(), stray_names, max_distance)
-    ).rows
-
-    near_matches = _in_blocks(lost).join(near, ["block", "name"])
-    far_off = lost.join(near_matches, "id", "left_anti").selectExpr("contact AS block", "name", "id")
-    nearest = nearest_names(far_off.drop("id").dropna().distinct(), stray_names, "target_id")
-    best = (
-        near_matches.unionByName(far_off.join(nearest, ["block", "name"]))
-        .join(stray_names.withColumnRenamed("name", "other_name"), ["block", "other_name"])
-        .groupBy("id")
-        .agg(*exprs("min(struct(distance, target_id)) AS best"))
+    name_counts = by_name.groupBy("day", "name").agg(*exprs("count(1) AS with_name"))
+    best_near = near.groupBy("block", "name").agg(*exprs("min(struct(distance, target_id))"))
+    for facts, on in [
+        (contact_counts, ["contact"]),
+        (name_counts, ["day", "name"]),
+        (best_near.toDF("contact", "name", "near_by_contact"), ["contact", "name"]),
+        (best_near.toDF("day", "name", "near_by_day"), ["day", "name"]),
+    ]:
+        lost = attach(lost, facts, on)
+    lost = Saved(lost.selectExpr("*", "least(near_by_contact, near_by_day) AS near")).rows
+
+    # Only a row without any near candidate needs its contact's other names searched in full.
+    far_off = lost.where("near IS NULL AND with_contact > 0").selectExpr("contact AS block", "name")
+    far = nearest_names(far_off.dropna().distinct(), stray_names, "target_id").selectExpr(
+        "block AS contact", "name", "struct(distance, target_id) AS far"
     )
-    return (
-        _with_candidate_counts(lost, strays, near)
-        .join(best, "id", "left")
-        .selectExpr(
-            "id AS source_id",
-            "coalesce(best.target_id, least_by_contact) AS target_id",
-            "best.distance",
-            "candidates",
-        )
+    overlaps = _overlaps(lost, by_contact, by_name)
+    return attach(attach(lost, far, ["contact", "name"]), overlaps, _PROFILE).selectExpr(
+        "id AS source_id",
+        "coalesce(near.target_id, far.target_id, least_with_contact) AS target_id",
+        "coalesce(near.distance, far.distance) AS distance",
+        "coalesce(with_contact, 0) + coalesce(with_name, 0) - coalesce(in_both, 0) AS candidates",
     )
 
 
-def _unmatched_rows(pair: TablePair, name: str, contact: str, created: str) -> DataFrame:
+def _unmatched_rows(pair: TablePair, name: str, contact: str, created: str) -> Saved:
     """The distinct rows whose key is on one side only. Contact and day double as block names."""
     (key,) = pair.keys
 
@@ -68,33 +85,17 @@ def _unmatched_rows(pair: TablePair, name: str, contact: str, created: str) -> D
 
     source, target = (stack([table], traits).where("id IS NOT NULL") for table in pair.tables)
     lost = source.join(target.select("id").distinct(), "id", "left_anti")
-    strays = target.join(source.select("id"), "id", "left_anti")
-    return Saved(lost.union(strays).drop("pair").distinct()).rows
+    strays = lookup(target, source.select("id"), ["id"], "left_anti", fits_broadcast=False)
+    return Saved(lost.union(strays).drop("pair").distinct())
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("explode(array(contact, day)) AS block", "name", "id").dropna()
 
 
-def _with_candidate_counts(lost: DataFrame, strays: DataFrame, near: DataFrame) -> DataFrame:
-    """Candidates by contact plus candidates by name, less those that are both."""
-    by_contact = strays.selectExpr("contact", "id AS stray").dropna().distinct()
-    by_name = (
-        near.selectExpr("block AS day", "name", "other_name")
-        .join(strays.selectExpr("day", "name AS other_name", "id AS stray"), ["day", "other_name"])
-        .select("day", "name", "stray")
-        .distinct()
-    )
-    contact_counts = by_contact.groupBy("contact").agg(
-        *exprs("count(1) AS with_contact", "min(stray) AS least_by_contact")
-    )
-    name_counts = by_name.groupBy("day", "name").agg(*exprs("count(1) AS with_name"))
-    counted = Saved(
-        lost.join(contact_counts, "contact", "left").join(name_counts, ["day", "name"], "left")
-    ).rows
-
-    # The smaller of the two sets is listed and looked up in the larger.
-    profiles = counted.selectExpr(*_PROFILE, "with_contact <= with_name AS few_contacts").distinct()
+def _overlaps(lost: DataFrame, by_contact: DataFrame, by_name: DataFrame) -> DataFrame:
+    """How many keys are candidates in both ways. The smaller set is looked up in the larger."""
+    profiles = lost.selectExpr(*_PROFILE, "with_contact <= with_name AS few_contacts").distinct()
     in_both = union_all(
         profiles.where(condition)
         .join(listed, listed.columns[:-1])
@@ -105,8 +106,4 @@ def _with_candidate_counts(lost: DataFrame, strays: DataFrame, near: DataFrame)
             ("NOT few_contacts", by_name, by_contact),
         ]
     )
-    return counted.join(in_both.groupBy(*_PROFILE).count(), _PROFILE, "left").selectExpr(
-        "id",
-        "least_by_contact",
-        "coalesce(with_contact, 0) + coalesce(with_name, 0) - coalesce(count, 0) AS candidates",
-    )
+    return in_both.groupBy(*_PROFILE).agg(*exprs("count(1) AS in_both"))

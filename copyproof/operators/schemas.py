@@ -52,7 +52,10 @@ def column_rules(catalog: Catalog) -> DataFrame:
 
     sources = rules("source").selectExpr(*_EXPECTED_COPY, "source_rules")
     return sources.join(rules("target"), list(TABLE), "left").selectExpr(
-        *_SOURCE_TABLE, "source_rules", "target_rules", "source_rules <=> target_rules AS comparable"
+        *_SOURCE_TABLE,
+        "source_rules",
+        "target_rules",
+        "source_rules <=> target_rules AS comparable",
     )
 
 

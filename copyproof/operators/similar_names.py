@@ -1,13 +1,13 @@
 """Exact searches by edit distance between the names of two sides, within blocks.
 
-Both searches take frames of distinct ``block`` and ``name`` and return ``block``, ``name``,
-``other_name`` and ``distance``.
+Both searches take frames of distinct ``block`` and ``name``. They return ``block``, ``name``,
+``other_name`` and ``distance``, along with what else ``others`` says about that name.
 """
 
 from pyspark.sql import DataFrame
 
 from copyproof.frames import task_count
-from copyproof.functions.sql import one_row_each
+from copyproof.functions.sql import exprs
 
 _TILE_NAMES = 500
 
@@ -20,31 +20,30 @@ def near_names(names: DataFrame, others: DataFrame, max_distance: int) -> DataFr
     """
     segments = max_distance + 1
 
-    def signature(text: str, size: str, segment: int, shift: int) -> dict[str, str]:
-        start, end = (f"CAST({size} * {at} DIV {segments} AS INT)" for at in (segment, segment + 1))
-        piece = f"substr({text}, {start} + {shift + 1}, {end} - {start})"
-        return {"signature": f"xxhash64({size}, {segment}, {piece})"}
+    def with_signatures(rows: DataFrame, cuts: list[tuple[int, int, int]]) -> DataFrame:
+        """One row per cut: a segment, its shift, and by how much the name may have grown."""
+        size = "(length(name) - growth)"
+        start, end = (f"CAST({size} * (segment + {n}) DIV {segments} AS INT)" for n in (0, 1))
+        piece = f"substr(name, {start} + shift + 1, {end} - {start})"
+        listed = ", ".join(f"struct{cut}" for cut in cuts)
+        each_cut = f"inline(array({listed})) AS (segment, shift, growth)"
+        return rows.selectExpr("*", each_cut).selectExpr(
+            *rows.columns, f"xxhash64({size}, segment, {piece}) AS signature"
+        )
 
-    indexed = one_row_each(
-        signature("name", "length(name)", segment, 0) for segment in range(segments)
-    )
-    probed = one_row_each(
-        signature("name", f"(length(name) - {growth})", segment, shift)
-        for growth in range(-max_distance, max_distance + 1)
+    probes = [
+        (segment, shift, growth)
         for segment in range(segments)
         for shift in range(-segment, segment + 1)
+        for growth in range(-max_distance, max_distance + 1)
         if abs(growth - shift) <= max_distance - segment
-    )
-    index = others.selectExpr("block", "name AS other_name", indexed)
+    ]
+    index = with_signatures(others, [(segment, 0, 0) for segment in range(segments)])
+    distance = f"levenshtein(name, other_name, {max_distance:d}) AS distance"
     return (
-        names.selectExpr("block", "name", probed)
-        .join(index, ["block", "signature"])
-        .selectExpr(
-            "block",
-            "name",
-            "other_name",
-            f"levenshtein(name, other_name, {max_distance:d}) AS distance",
-        )
+        with_signatures(names, probes)
+        .join(index.withColumnRenamed("name", "other_name"), ["block", "signature"])
+        .selectExpr("* EXCEPT (signature)", distance)
         .where("distance >= 0")
         .distinct()
     )
@@ -73,13 +72,11 @@ def nearest_names(names: DataFrame, others: DataFrame, tie_break: str) -> DataFr
         return placed.repartition(task_count(rows.sparkSession), "block", "x", "y")
 
     candidates = tiled(others, "y", "x").withColumnRenamed("name", "other_name")
-    match = f"struct(levenshtein(name, other_name) AS distance, {tie_break}, other_name) AS match"
+    match = f"struct(levenshtein(name, other_name) AS distance, {tie_break}, other_name)"
     return (
         tiled(names, "x", "y")
         .join(candidates, ["block", "x", "y"])
-        .selectExpr("block", "name", match)
         .groupBy("block", "name")
-        .agg({"match": "min"})
-        .toDF("block", "name", "match")
-        .selectExpr("block", "name", "match.other_name", "match.distance")
+        .agg(*exprs(f"min({match}) AS best"))
+        .select("block", "name", "best.*")
     )

@@ -8,9 +8,9 @@ from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from copyproof.frames import local_frame, union_all
 from copyproof.functions.canonical import value_text
-from copyproof.functions.ordering import range_index
 from copyproof.functions.sql import exprs, literal, one_row_each, quoted
 from copyproof.model import Table, TablePair, both_sides, per_side, stack
+from copyproof.operators.range_search import with_range_number
 
 _MERGE_LANES = 256
 
@@ -59,7 +59,8 @@ def approx_distinct_compare(pairs: Sequence[TablePair]) -> DataFrame:
         return stack([table.with_rows(tree_aggregate(table.rows, counts))], lambda _: [columns])
 
     sides = union_all(estimates(t, pair.source.columns) for pair in pairs for t in pair.tables)
-    paired = sides.groupBy("pair", "column_name").agg(*exprs(*per_side("sum(estimate)", "distinct")))
+    both = exprs(*per_side("sum(estimate)", "distinct"))
+    paired = sides.groupBy("pair", "column_name").agg(*both)
     return paired.selectExpr(
         "*",
         """10 * abs(distinct_source - distinct_target) > greatest(distinct_source, distinct_target)
@@ -114,7 +115,8 @@ def approx_chunk_bounds(pair: TablePair) -> DataFrame:
         "chunk_id bigint, lower_key bigint, upper_key bigint",
     )
     counts = (
-        stack(pair.tables, lambda t: [f"{range_index(t.column(key), bounds)} + 1L AS chunk_id"])
+        stack(pair.tables, lambda table: [f"{table.column(key)} AS key"])
+        .transform(with_range_number, "key", bounds, "chunk_id")
         .groupBy("chunk_id")
         .agg(*exprs(*per_side("count(1)", "rows")))
     )

@@ -66,7 +66,8 @@ def balance_check(headers: TablePair, lines: TablePair, key: str, amount: str) -
         .groupBy("key")
         .agg(*exprs(*per_side("sum(amount)", "gap", "0"), *per_side("bool_or(header)", "in")))
     )
-    return gaps.where("in_source AND in_target AND (gap_source != 0 OR gap_target != 0)").selectExpr(
+    unbalanced = gaps.where("in_source AND in_target AND (gap_source != 0 OR gap_target != 0)")
+    return unbalanced.selectExpr(
         f"key AS {quoted(key)}",
         *(f"CAST(gap_{side} AS {MONEY}) AS gap_{side}" for side in SIDES),
         """CASE

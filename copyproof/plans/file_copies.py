@@ -37,7 +37,9 @@ def export_table(rows: DataFrame, output_dir: str, name: str, partition: str) ->
     return spark.table(name)
 
 
-def verify_copies(original: DataFrame, copies: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+def verify_copies(
+    original: DataFrame, copies: Mapping[str, DataFrame], output_dir: str
+) -> DataFrame:
     """Compare each copy's row count and checksum, over the original's columns, with the original.
 
     Records that a copy's reader couldn't parse make it DIFF and go to ``unreadable_records``.

@@ -38,7 +38,8 @@ def repair_targets(pairs: Sequence[TablePair], output_dir: str) -> DataFrame:
 
 
 def _repair(pair: TablePair, output_dir: str) -> tuple:
-    action = "CASE status WHEN 'missing' THEN 'insert' WHEN 'extra' THEN 'delete' ELSE 'replace' END"
+    action = """CASE status WHEN 'missing' THEN 'insert' WHEN 'extra' THEN 'delete'
+        ELSE 'replace' END"""
     corrections = Saved(
         row_diff([pair]).selectExpr("pair", "row_key", f"{action} AS action"),
         *(f"count_if(action = '{name}') AS {quoted(name)}" for name in _ACTIONS),
@@ -82,15 +83,13 @@ def reload_mismatched_ranges(pair: TablePair, output_dir: str) -> Reloaded:
 
     before = compared(target.rows)
     stale = sorted(chunk for chunk, totals in before.items() if totals.verdict == "DIFF")
-
-    def in_stale_range(table: Table) -> str:
-        return f"{ranges.chunk_id(table)} IN ({', '.join(map(str, stale))})" if stale else "false"
+    is_stale = f"_range IN ({', '.join(map(str, stale))})" if stale else "false"
 
     path = result_path(spark, output_dir, pair.name)
-    marked = target.rows.selectExpr("*", f"{in_stale_range(target)} AS reloaded")
+    marked = ranges.place(target).selectExpr("* EXCEPT (_range)", f"{is_stale} AS reloaded")
     marked.write.parquet(path, partitionBy="reloaded")
     if stale:
-        fresh = source.rows.where(in_stale_range(source)).selectExpr(*_as_target_columns(pair))
+        fresh = ranges.place(source).where(is_stale).selectExpr(*_as_target_columns(pair))
         fresh.write.parquet(f"{path}/reloaded=true", mode="overwrite")
 
     copy = spark.read.schema(marked.schema).parquet(path).drop("reloaded")

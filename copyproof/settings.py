@@ -65,10 +65,11 @@ class Settings:
 
     def catalog(self, spark: SparkSession, side: str) -> Catalog:
         """The catalog from the Parquet exports if there are any, else from that side's database."""
-        if self.catalog_columns and self.catalog_constraints:
-            return Catalog(*map(spark.read.parquet, (self.catalog_columns, self.catalog_constraints)))
+        exports = (self.catalog_columns, self.catalog_constraints)
+        if all(exports):
+            return Catalog(*map(spark.read.parquet, exports))
         store = (self.source if side == "source" else self.target).store(spark)
         if not isinstance(store, JdbcStore):
-            raise ValueError(f"the {side} has no url, so set catalog_columns and catalog_constraints")
+            raise ValueError(f"the {side} has no url; set catalog_columns and catalog_constraints")
         read = dictionary.source_catalog if side == "source" else dictionary.target_catalog
         return read(dictionary.view_reader(store))

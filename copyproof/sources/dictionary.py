@@ -17,7 +17,11 @@ ViewReader = Callable[[str, list[str]], DataFrame]
 
 def view_reader(store: JdbcStore) -> ViewReader:
     """Reads just the named columns of a view, since others have types that Spark rejects."""
-    return lambda view, columns: store.query(f"SELECT {', '.join(columns)} FROM {view}").toDF(*columns)
+
+    def read(view: str, columns: list[str]) -> DataFrame:
+        return store.query(f"SELECT {', '.join(columns)} FROM {view}").toDF(*columns)
+
+    return read
 
 
 def source_catalog(read: ViewReader) -> Catalog:

@@ -39,7 +39,8 @@ class Confirmations(StreamJob):
                 f"{has_landed} AS landed",
             )
 
-        sent = evidence(valid_changes(changes, feed), quoted(feed.position), is_delete(feed), "false")
+        valid = valid_changes(changes, feed)
+        sent = evidence(valid, quoted(feed.position), is_delete(feed), "false")
         both = sent.union(evidence(landed, "NULL", "NULL", "true")).where("key IS NOT NULL")
         return both.selectExpr("* EXCEPT (content)", *fingerprint("content"))
 
@@ -70,9 +71,8 @@ class Confirmations(StreamJob):
 
     def open_items(self) -> DataFrame:
         """The keys whose last change isn't confirmed: absent, behind, different or not_deleted."""
-        return self._items.read().selectExpr(
-            f"key AS {quoted(self._feed.key)}", f"position AS {quoted(self._feed.position)}", "state"
-        )
+        key, position = quoted(self._feed.key), quoted(self._feed.position)
+        return self._items.read().selectExpr(f"key AS {key}", f"position AS {position}", "state")
 
 
 def _per_content(evidence: DataFrame) -> DataFrame:

@@ -17,7 +17,12 @@ class OrphanWatch(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, feed: ChangeFeed, fk: ForeignKey, parent: DataFrame
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        feed: ChangeFeed,
+        fk: ForeignKey,
+        parent: DataFrame,
     ) -> None:
         super().__init__(spark, state_dir)
         self._feed = feed

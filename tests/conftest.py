@@ -14,7 +14,7 @@ from tests.rough_tables import write_rough_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
-    # The tests are many short jobs, for which the JVM's optimising compiler costs more than it saves.
+    # For many short jobs, the JVM's optimising compiler costs more time than it saves.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "copyproof-tests",

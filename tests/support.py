@@ -87,6 +87,6 @@ def _comparable(value):
 
 def _nearly_equal(one: tuple, other: tuple) -> bool:
     return len(one) == len(other) and all(
-        math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b) if isinstance(a, float) and isinstance(b, float) else a == b
         for a, b in zip(one, other)
     )

@@ -11,7 +11,7 @@ import pytest
 
 from copyproof import Table
 from copyproof.frames import local_frame
-from copyproof.functions.ordering import range_index
+from copyproof.operators.range_search import with_range_number
 from tests.support import rows_of
 
 
@@ -112,9 +112,9 @@ def test_other_types(spark):
     ("data_type", "ascending"),
     [
         ("long", [-(2**63), -100, -99, -10, -9, -1, 0, 9, 10, 2**63 - 1]),
-        ("decimal(9,3)", list(map(Decimal, ["-10", "-1.5", "-1", "-0.01", "0", "1", "1.001", "10"]))),
+        ("decimal(9,3)", list(map(Decimal, "-10 -1.5 -1 -0.01 0 1 1.001 10".split()))),
         ("double", [-math.inf, -1e300, -1.5, -1e-300, 0.0, 1e-300, 2.0, 1e30, math.inf, math.nan]),
-        ("string", ["", "A", "a", "a\0", "a\0\0", "a ", "ab", "é", "￿", "\U0001f600"]),
+        ("string", ["", "A", "a", "a\0", "a\0\0", "a ", "ab", "é", "\uffff", "\U0001f600"]),
         ("timestamp_ntz", [datetime(1969, 1, 1), datetime(1969, 1, 1, 0, 0, 0, 1), datetime.max]),
     ],
 )
@@ -126,8 +126,9 @@ def test_sort_key_orders_like_the_columns_with_nulls_last(spark, data_type, asce
 
 
 @pytest.mark.parametrize("bounds", [[], ["m"], ["${x}", "'", "\\", "b", "b", "é", "\U0001f600"]])
-def test_range_index_equals_a_binary_search(spark, bounds):
+def test_range_numbers_equal_a_binary_search(spark, bounds):
     values = ["", "a", "c", "zz", *bounds]
     rows = local_frame(spark, [(value,) for value in [*values, None]], "v string")
-    found = [index for (index,) in rows_of(rows.selectExpr(f"{range_index('v', bounds)} AS i"))]
-    assert found == [*(bisect_left(bounds, value) for value in values), len(bounds)]
+    expected = [(value, bisect_left(bounds, value) + 1) for value in values]
+    expected.append((None, len(bounds) + 1))
+    assert rows_of(with_range_number(rows, "v", bounds, "n")) == expected

@@ -61,7 +61,7 @@ def test_the_database_computes_the_same_checksums_as_spark(store):
     store.execute(
         [
             *DERBY_FUNCTIONS,
-            "CREATE TABLE t (id INT, price DECIMAL(18,10), d DATE, ts TIMESTAMP, b BOOLEAN, s CLOB)",
+            "CREATE TABLE t (id INT, n DECIMAL(18,10), d DATE, ts TIMESTAMP, b BOOLEAN, s CLOB)",
             """INSERT INTO t VALUES
                 (1, 100, '2024-02-29', '2024-02-29 23:59:59.999999', true, 'a|b\\ ∅é  '),
                 (2, -0.0000000025, NULL, '2024-01-01 00:00:00', false, ''),
@@ -123,7 +123,10 @@ def test_the_source_catalog_from_dictionary_views(store):
 def test_the_target_catalog_from_system_tables(spark):
     views = {
         "information_schema.columns": (
-            [("s", "head", 1, "id", "bigint", None, "NO"), ("t", "line", 3, "up", "bigint", None, "YES")],
+            [
+                ("s", "head", 1, "id", "bigint", None, "NO"),
+                ("t", "line", 3, "up", "bigint", None, "YES"),
+            ],
             ["string", "string", "int", "string", "string", "int", "string"],
         ),
         "pg_catalog.pg_namespace": ([(1, "s"), (2, "t")], ["long", "string"]),

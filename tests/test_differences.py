@@ -114,7 +114,7 @@ def test_json_is_compared_by_meaning(spark):
 
 
 def test_columns_pair_by_name_and_mapping(spark):
-    source = local_frame(spark, [(1, 5, 0, "x"), (2, 6, 0, "y")], "id int, a int, b int, old string")
+    source = local_frame(spark, [(1, 5, 0, 9), (2, 6, 0, 9)], "id int, a int, b int, old int")
     target = local_frame(spark, [(0, 5, 1), (0, 7, 2)], "NEW int, B int, ID int")
     pair = TablePair("t", source, target, ("id",))
     with pytest.raises(ValueError, match="align_columns"):

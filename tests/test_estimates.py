@@ -51,7 +51,8 @@ def test_quantiles_hold_their_ranks(spark, rough_dir):
 def test_quantiles_keep_all_digits_and_are_null_without_values(spark):
     amount = Decimal("99999999999999.9997")
     pair = make_pair(spark, "id int, amount decimal(18,4)", [(1, amount)], [(1, None)])
-    assert rows_of(sketches.approx_quantile_compare([pair], "amount", [50])) == [("t", 50, amount, None)]
+    found = sketches.approx_quantile_compare([pair], "amount", [50])
+    assert rows_of(found) == [("t", 50, amount, None)]
 
 
 def test_bounds_are_source_keys_and_fill_ranges_evenly(large_pair):
@@ -98,7 +99,8 @@ def test_the_key_filter_raises_no_false_alarm_and_misses_little(large_pair):
 
 
 def test_screening_the_billing_charges(spark, rough_dir):
-    query = "SELECT invoice_id, line_no FROM src_charges EXCEPT SELECT invoice_id, line_no FROM tgt_charges"
+    query = """SELECT invoice_id, line_no FROM src_charges
+        EXCEPT SELECT invoice_id, line_no FROM tgt_charges"""
     lost = set(rows_of(run_sql(query, rough_dir)))
     found = set(rows_of(estimates.approx_missing_screen(spark, rough_dir)))
     assert found <= lost and len(found) >= 0.95 * len(lost)
@@ -115,7 +117,8 @@ def test_risk_beats_monthly_rates_on_held_out_rows(spark, tmp_path):
         SELECT invoice_id, row_key IS NOT NULL AS truth, strftime(issued_at, '%Y-%m') AS month,
                md5(invoice_id::VARCHAR) < '4' AS held_out
         FROM src_invoices
-        LEFT JOIN ({statement("row_diff")}) ON pair = 'invoices' AND row_key = invoice_id::VARCHAR"""
+        LEFT JOIN ({statement("row_diff")})
+          ON pair = 'invoices' AND row_key = invoice_id::VARCHAR"""
     rows = run_sql(labelled, data_dir).to_pandas().set_index("invoice_id").sort_index()
     held_out, rates = rows[rows.held_out], rows[~rows.held_out].groupby("month").truth.mean()
 

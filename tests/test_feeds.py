@@ -77,7 +77,8 @@ def test_a_late_change_neither_undoes_nor_revives(spark, changes, state):
     replica = Replica(spark, state, FEED)
     replica.catch_up(changes.stream)
     assert rows_of(replica.rows()) == [(2, 8, 2)]
-    assert_same_rows(replica.quarantined().select("reason"), [("unknown_operation",), ("null_key",)])
+    reasons = replica.quarantined().select("reason")
+    assert_same_rows(reasons, [("unknown_operation",), ("null_key",)])
 
 
 def test_a_restarted_load_counts_no_row_twice(spark, loaded, state):
@@ -132,7 +133,8 @@ def test_late_versions_close_and_split_holes(spark, changes, state):
     late = [65, 100, 1, 200_000]
     changes.deliver(*(change(n, "U", 1, version) for n, version in enumerate(early)))
     die_after_storing(VersionGaps(spark, state, FEED), changes.stream)
-    changes.deliver(*(change(99, "U", 1, v) for v in late), change(9, "X", 1, 2), change(9, "I", 2, 5))
+    others = [change(50, "X", 1, 2), change(51, "I", 2, 5)]
+    changes.deliver(*(change(n, "U", 1, version) for n, version in enumerate(late, 60)), *others)
     gaps = VersionGaps(spark, state, FEED)
     gaps.catch_up(changes.stream)
     seen = sorted({*early, *late})

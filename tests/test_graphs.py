@@ -90,10 +90,12 @@ def remove_orphans(data: dict[str, list[dict]], foreign_keys) -> list[tuple[str,
 def test_cascade_through_the_billing_tables(spark, rough_dir, tmp_path):
     targets = tables.one_side(spark, rough_dir, "target")
     data = {table.pair: table.rows.toArrow().to_pylist() for table in targets}
-    removals = [
-        (name, "|".join("∅" if row[k] is None else str(row[k]).rstrip() for k in tables.KEYS[name]), n)
-        for name, row, n in remove_orphans(data, tables.FOREIGN_KEYS)
-    ]
+
+    def row_key(name: str, row: dict) -> str:
+        return "|".join("∅" if row[k] is None else str(row[k]).rstrip() for k in tables.KEYS[name])
+
+    removed = remove_orphans(data, tables.FOREIGN_KEYS)
+    removals = [(name, row_key(name, row), step) for name, row, step in removed]
     found = integrity.quarantine_orphan_cascade(spark, rough_dir, str(tmp_path))
     assert_same_rows(found, [(*removal, removals.count(removal)) for removal in set(removals)])
     cleaned = spark.read.parquet(f"{tmp_path}/cleaned/charges")

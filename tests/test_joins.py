@@ -35,7 +35,8 @@ def test_salting_changes_no_result(rows, facts, how):
 
 def test_hot_keys_reach_several_tasks(rows, facts):
     joined = lookup(rows, facts, ["key"], "left", fits_broadcast=False)
-    tasks = dict(rows_of(joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()))
+    placements = joined.select("key", F.spark_partition_id()).distinct()
+    tasks = dict(rows_of(placements.groupBy("key").count()))
     assert tasks[8] > 2 and tasks[None] > 2 and tasks[11] == 1
 
 

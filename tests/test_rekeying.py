@@ -34,7 +34,8 @@ def match_each_with_each(source: list[tuple], target: list[tuple]) -> list[tuple
         candidates = []
         for other_key, other_name, other_email, other_day in strays:
             distance = None if other_name is None else edit_distance(name, other_name)
-            if (email and email == other_email) or (day and day == other_day and distance in (0, 1, 2)):
+            similar = day and day == other_day and distance in (0, 1, 2)
+            if similar or (email and email == other_email):
                 candidates.append((other_key, distance))
         best = min(candidates, key=lambda c: (c[1] is None, c[1] or 0, c[0]), default=(None, None))
         matches.append((key, *best, len(dict(candidates))))
@@ -48,9 +49,12 @@ def random_name(chance: random.Random) -> str:
 def test_the_index_finds_exactly_the_near_names(spark):
     chance = random.Random(4)
     names, others = ({random_name(chance) for _ in range(250)} for _ in range(2))
-    frames = (local_frame(spark, [(1, n) for n in s], "block int, name string") for s in (names, others))
-    distances = ((1, a, b, edit_distance(a, b)) for a in names for b in others)
-    assert_same_rows(similar_names.near_names(*frames, 2), [row for row in distances if row[3] <= 2])
+    frames = (
+        local_frame(spark, [(1, name) for name in side], "block int, name string")
+        for side in (names, others)
+    )
+    expected = [(1, a, b, d) for a in names for b in others if (d := edit_distance(a, b)) <= 2]
+    assert_same_rows(similar_names.near_names(*frames, 2), expected)
 
 
 def test_shared_contacts_repeated_keys_and_nulls(spark, monkeypatch):
@@ -59,7 +63,8 @@ def test_shared_contacts_repeated_keys_and_nulls(spark, monkeypatch):
 
     def person(key: int | None, name: str | None) -> tuple:
         # The addresses are made up for the test.
-        emails = [None, "  ", "hot@x.example", "HOT@x.example ", f"{chance.randint(0, 30)}@x.example"]
+        rare = f"{chance.randint(0, 30)}@x.example"
+        emails = [None, "  ", "hot@x.example", "HOT@x.example ", rare]
         days = [None, date(2020, 1, 1), date(2020, 1, chance.randint(2, 20))]
         return key, name, chance.choice(emails), chance.choice(days)
 
@@ -68,10 +73,11 @@ def test_shared_contacts_repeated_keys_and_nulls(spark, monkeypatch):
     names = [None] * 30 + [random_name(chance) for _ in range(170)]
     target = [person(chance.choice(keys), name) for name in names]
     pair = make_pair(spark, "id long, name string, email string, day date", source, target)
-    assert_same_rows(match_rekeyed(pair, "name", "email", "day"), match_each_with_each(source, target))
+    found = match_rekeyed(pair, "name", "email", "day")
+    assert_same_rows(found, match_each_with_each(source, target))
 
 
 def test_billing_accounts(spark, rough_dir):
-    columns = "account_id, account_name, email, opened_on::DATE"
-    sides = (rows_of(run_sql(f"SELECT {columns} FROM {s}_accounts", rough_dir)) for s in ("src", "tgt"))
+    query = "SELECT account_id, account_name, email, opened_on::DATE FROM {}_accounts"
+    sides = (rows_of(run_sql(query.format(side), rough_dir)) for side in ("src", "tgt"))
     assert_same_rows(match_rekeyed_accounts(spark, rough_dir), match_each_with_each(*sides))

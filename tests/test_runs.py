@@ -90,7 +90,8 @@ def test_a_restart_reads_no_finished_table_and_reports_each_pair_once(spark, tmp
 
     for expected_reads in (["b"], []):
         source.opened.clear()
-        result = Reconciler(spark, source, target, state_dir=state).run(specs("a", "b"), str(output))
+        restarted = Reconciler(spark, source, target, state_dir=state)
+        result = restarted.run(specs("a", "b"), str(output))
         assert source.opened == expected_reads
         assert [outcome.finished_in_run for outcome in result.outcomes.values()] == [1, 2]
         assert len(report_rows(output / "recon_chunks")) == 8
@@ -99,7 +100,7 @@ def test_a_restart_reads_no_finished_table_and_reports_each_pair_once(spark, tmp
 def test_manifest_lines(spark):
     skipped = ["", " \t\r", "# note", "  # a,b,c,d,e", "a,b,c,d,e, chunks "]
     chunks = {"": 9, ",": 9, ", 007 \r": 7, ",5,extra": 5, ",2147483647": 2147483647}
-    bad = [",0", ",-1", ",+1", ",1.0", ",2147483648", ",٣", ",1 ", ",Chunks"]
+    bad = [",0", ",-1", ",+1", ",1.0", ",2147483648", ",٣", ",1\u2028", ",Chunks"]
     cases = {f' A,"b,,d\t,e{end}': ("ok", "A", '"b', "", "d", "e", n) for end, n in chunks.items()}
     cases |= {f"a,b,c,d,e{end}": ("bad_chunks", *[None] * 6) for end in bad}
     cases["a,b,c,d"] = ("too_few_fields", *[None] * 6)
@@ -132,8 +133,12 @@ def test_a_failing_check_leaves_the_rest_of_the_audit(spark, tmp_path):
         for table, names in declared.items()
         for ordinal, name in enumerate(names, 1)
     ]
-    checks = [("fine", 1, "parent"), ("text", 2, "parent"), ("lacks", 3, "parent"), ("gone", 1, "unstored")]
-    keys = [("target", "s", "child", name, "f", [at], "s", parent, [1]) for name, at, parent in checks]
+    keys = [
+        ("target", "s", "child", "fine", "f", [1], "s", "parent", [1]),
+        ("target", "s", "child", "text", "f", [2], "s", "parent", [1]),
+        ("target", "s", "child", "lacks", "f", [3], "s", "parent", [1]),
+        ("target", "s", "child", "gone", "f", [1], "s", "unstored", [1]),
+    ]
     table = "side string, schema_name string, table_name string"
     catalog = Catalog(
         local_frame(spark, columns, f"{table}, ordinal long, column_name string"),
@@ -165,7 +170,7 @@ def test_the_command_line(spark, data_dir, tmp_path, configure):
         f'catalog_constraints = "{data_dir}/catalog_constraints.parquet"\n'
         f"[source]\n{side}[target]\n{side}"
     )
-    manifest.write_text("﻿# the price list\r\nB,TARIFFS,b,tariffs,tariff_code,4\r\n")
+    manifest.write_text("\ufeff# the price list\r\nB,TARIFFS,b,tariffs,tariff_code,4\r\n")
     arguments = [str(settings), "--manifest", str(manifest), "--strict"]
 
     assert main(arguments) == 0
