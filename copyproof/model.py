@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -90,9 +91,9 @@ class Table:
 
     @property
     def sort_key(self) -> str:
-        """Text in key order. It starts with the pair's name, which keeps pairs apart."""
-        key = ordering.sort_key(self.key_fields, self.text_order)
-        return f"concat({literal(self.pair)}, {key})"
+        """Text in key order. It starts with a short tag, so that stacked pairs rarely mingle."""
+        tag = f"{zlib.crc32(self.pair.encode()) % 4096:03x}"
+        return f"concat('{tag}', {ordering.sort_key(self.key_fields, self.text_order)})"
 
     def with_rows(self, rows: DataFrame) -> Table:
         return replace(self, rows=rows)

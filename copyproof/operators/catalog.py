@@ -40,6 +40,7 @@ def with_column_names(catalog: Catalog, constraints: DataFrame) -> DataFrame:
     names = catalog.columns.selectExpr(
         "side", "schema_name AS owner_schema", "table_name AS owner_table", "ordinal", "column_name"
     )
+    # Many keys may refer to one table. Both sides are plain shuffles, which Spark splits on skew.
     named = (
         members.join(names, ["side", "owner_schema", "owner_table", "ordinal"], "left")
         .groupBy(*identity, "parent_schema", "parent_table", "width")

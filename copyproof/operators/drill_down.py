@@ -30,11 +30,17 @@ def drill_mismatched_chunks(pairs: Sequence[TablePair]) -> Drilled:
     in mismatched chunks; identical copies share a line and are counted in ``row_count``.
     """
     bad_keys = Saved(row_diff(pairs).selectExpr("pair", "row_key", "status"))
+    tables = both_sides(pairs)
     located = locate_rows(
-        both_sides(pairs), lambda t: [f"{t.row_hash} AS row_hash", f"{t.row_key} AS row_key"]
+        tables, lambda t: [f"{t.row_hash} AS row_hash", f"{t.row_key} AS row_key"]
     )
     judged = lookup(
-        located, bad_keys.rows, ["row_key", "pair"], "left", fits_broadcast=bad_keys.fits_broadcast
+        located,
+        bad_keys.rows,
+        ["row_key", "pair"],
+        "left",
+        fits_broadcast=bad_keys.fits_broadcast,
+        probe=stack(tables, lambda t: [f"{t.row_key} AS row_key"]),
     )
     pieces = Saved(cut_into_pieces(judged, ["row_key", "status"], keep="status IS NOT NULL")).rows
     bad_keys.discard()

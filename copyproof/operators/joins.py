@@ -13,18 +13,25 @@ _PROBE_FRACTION = 0.01
 
 
 def lookup(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, *, fits_broadcast: bool
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    fits_broadcast: bool,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti join to facts that have one row per key.
 
     ``fits_broadcast`` must come from a measured size, such as ``Saved.fits_broadcast``. Beyond it,
     the rows of the most frequent keys are salted over many tasks and their facts are repeated for
     each salt. Which keys count as hot affects only the balance of the work, never the result.
+    They are sampled from ``rows``, or from ``probe`` if that has the same keys at less cost.
     """
     on = list(on)
     if fits_broadcast:
         return rows.join(F.broadcast(facts), on, how)
-    hot_keys = _hot_keys(rows, on)
+    hot_keys = _hot_keys(rows if probe is None else probe, on)
     if hot_keys is None:
         return rows.join(facts, on, how)
 
@@ -43,7 +50,7 @@ def lookup(
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     """Hashes of the most frequent keys, null included, fixed so that both sides see the same."""
-    probe = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(fraction=_PROBE_FRACTION, seed=1)
-    frequent = probe.groupBy("_hot_key").count().where(f"count >= {HOT_KEY_ROWS * _PROBE_FRACTION}")
+    keys = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(fraction=_PROBE_FRACTION, seed=1)
+    frequent = keys.groupBy("_hot_key").count().where(f"count >= {HOT_KEY_ROWS * _PROBE_FRACTION}")
     hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count").toArrow()
     return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None

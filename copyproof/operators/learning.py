@@ -43,20 +43,21 @@ def with_damage_labels(rows: DataFrame, pair: TablePair) -> DataFrame:
     return rows.join(findings, "row_key", "left").fillna(False, ["damaged"])
 
 
-def fit_risk_model(labelled: DataFrame, row_count: int) -> LogisticRegressionModel:
-    """Learn ``damaged`` from ``traits`` on so many rows, at least one."""
+def fit_risk_model(labelled: DataFrame, row_count: int, path: str) -> None:
+    """Learn ``damaged`` from ``traits`` on so many rows, at least one, and save the model."""
     learner = LogisticRegression(
         family="binomial",
         regParam=_PRIOR_STRENGTH / row_count,
         standardization=False,
-        maxIter=30,
-        tol=1e-3,
+        maxIter=12,
     )
-    return learner.fit(_hashed(labelled.selectExpr("traits", "CAST(damaged AS DOUBLE) AS label")))
+    examples = _hashed(labelled.selectExpr("traits", "CAST(damaged AS DOUBLE) AS label"))
+    learner.fit(examples).save(path)
 
 
-def with_risk(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``risk`` of damage, from 0 to 1, judged by ``traits`` alone."""
+def with_risk(rows: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``risk`` of damage, from 0 to 1, that a saved model sees in the ``traits``."""
+    model = LogisticRegressionModel.load(model_path)
     risk = vector_to_array("probability")[1].alias("risk")
     return model.transform(_hashed(rows)).select(*map(quoted, rows.columns), risk)
 

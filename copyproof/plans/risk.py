@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from copyproof.model import TablePair
@@ -29,8 +28,8 @@ def learn_mismatch_risk(
     held_out = examples.rows.where(_HELD_OUT)
     if training_rows := examples.measures["training_rows"]:
         path = result_path(pair.source.sparkSession, output_dir, "risk_model")
-        learning.fit_risk_model(examples.rows.where(f"NOT {_HELD_OUT}"), training_rows).save(path)
-        scored = learning.with_risk(held_out, LogisticRegressionModel.load(path))
+        learning.fit_risk_model(examples.rows.where(f"NOT {_HELD_OUT}"), training_rows, path)
+        scored = learning.with_risk(held_out, path)
     else:
         scored = held_out.selectExpr("*", "0D AS risk")
     return scored.selectExpr(*map(source.column, pair.keys), "damaged", "risk")

@@ -28,9 +28,6 @@ class Location:
         found = self._files.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -43,25 +43,33 @@ class VersionedTable:
         self._path = path
         self._merge = merge
         self._compact_after = compact_after
-        self._location = Location(spark, path)
         self._schema: StructType | None = None
+        self._versions: list[_Version] = []
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Look for versions that another object has written since this one was created."""
+        self._versions = []
+        for marker in Location(self._spark, self._path).glob("*-*-*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, kind, _ = folder.rpartition("/")[2].split("-")
+            self._versions.append(_Version(int(number), kind == "full", folder))
 
     @property
     def version(self) -> int:
         """The number of the last complete version, or -1 before the first."""
-        return max((version.number for version in self._versions()), default=-1)
+        return self._versions[-1].number if self._versions else -1
 
     @property
     def exists(self) -> bool:
-        return self.version >= 0
+        return bool(self._versions)
 
     def add(self, rows: DataFrame, version: int) -> bool:
         """Merge a batch into the table. False means that it was there already."""
-        live = self._live_versions()
-        if live and version <= live[-1].number:
+        if version <= self.version:
             return False
-        if self._merge and len(live) >= self._compact_after:
-            self._write(self._merge(self._load(live)), live[-1].number, "full")
+        if self._merge and len(self._live_versions()) >= self._compact_after:
+            self._write(self.read(), self.version, "full")
         self._write(rows, version, "batch")
         return True
 
@@ -83,20 +91,11 @@ class VersionedTable:
 
     def read_last_batch(self) -> DataFrame:
         """The rows that were added last."""
-        return self._load([version for version in self._versions() if not version.is_full][-1:])
-
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in self._location.glob("*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            versions.append(_Version(int(number), kind == "full", folder))
-        return versions
+        return self._load([version for version in self._versions if not version.is_full][-1:])
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        full = (at for at, version in enumerate(self._versions) if version.is_full)
+        return self._versions[max(full, default=0) :]
 
     def _load(self, versions: list[_Version]) -> DataFrame:
         if not versions:
@@ -109,5 +108,11 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
+        try:
+            writer.parquet(folder)
+        except BaseException:
+            # An interrupted write may have completed all the same.
+            self.refresh()
+            raise
+        self._versions.append(_Version(version, kind == "full", folder))
         self._schema = rows.schema

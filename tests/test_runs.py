@@ -109,6 +109,15 @@ def test_manifest_lines(spark):
     assert_same_rows(found, [(*fields, text) for text, fields in cases.items()])
 
 
+def test_a_repeated_entry_is_checked_once_and_reported_each_time(spark, tmp_path):
+    source, target = MemoryStore(a=spark.range(4)), MemoryStore(a=spark.range(3))
+    lines = local_frame(spark, [("m", 1, "s,a,s,a,id,2"), ("m", 2, "s, a, s, a, id, 2")], LINES)
+    Reconciler(spark, source, target).run_manifest(lines, str(tmp_path))
+    assert source.opened == ["a"]
+    mismatched = report_rows(tmp_path / "mismatched_chunks")
+    assert sorted(row["line_no"] for row in mismatched) == ["1", "2"]
+
+
 def test_a_strict_run_reports_bad_lines_and_stops(spark, tmp_path):
     store = MemoryStore()
     lines = local_frame(spark, [("m", 1, "s,a,s,a,id"), ("m", 2, ' s,"a"\r')], LINES)
