@@ -31,6 +31,11 @@ def row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.row_diff(tables.pairs(spark, data_dir))
 
 
+def screened_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same keys as ``row_diff``, shuffling only the slices whose fingerprints disagree."""
+    return rows.screened_row_diff(tables.pairs(spark, data_dir))
+
+
 def keyless_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges that differ when both tables are taken as bags of rows, without a key."""
     return rows.keyless_diff(tables.pair(spark, data_dir, "charges"))

@@ -1,3 +1,3 @@
--- uses: valid_changes, change_images
-SELECT *, invoice_id::VARCHAR AS row_key FROM change_images SEMI JOIN valid_changes USING (change_id)
+-- uses: valid_changes
+SELECT *, invoice_id::VARCHAR AS row_key FROM valid_changes
 QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY change_id DESC) = 1

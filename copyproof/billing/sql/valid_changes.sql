@@ -1,2 +1,3 @@
-SELECT DISTINCT * FROM invoice_changes
+-- uses: change_images
+SELECT * FROM change_images
 WHERE op IN ('I', 'U', 'D') AND invoice_id IS NOT NULL AND row_version IS NOT NULL

@@ -1,7 +1,7 @@
 """Comparison of two JSON documents by meaning.
 
 This is the library's only Python function that runs per row. Spark's JSON readers accept text
-after a document, round long numbers and treat repeated names differently, so they cannot decide
+after a document, shorten long numbers and treat repeated names differently, so they cannot decide
 strictly whether two documents mean the same.
 """
 

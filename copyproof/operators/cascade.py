@@ -49,9 +49,15 @@ class OrphanCascade:
             facts = doomed.rows.selectExpr(
                 *parts, f"struct(removal_round, {literal(fk.name)} AS violated_key) AS {cause}"
             )
-            keyed = rows.selectExpr("*", *as_key_parts(rows, fk.child_columns))
-            rows = lookup(keyed, facts, parts, "left", fits_broadcast=doomed.fits_broadcast)
-            rows = rows.drop(*parts)
+            key = as_key_parts(rows, fk.child_columns)
+            rows = lookup(
+                rows.selectExpr("*", *key),
+                facts,
+                parts,
+                "left",
+                fits_broadcast=doomed.fits_broadcast,
+                probe=self._tables[table].selectExpr(*key),
+            ).drop(*parts)
             causes.append(cause)
         earliest = f"array_min(array({', '.join(causes)}))"
         return rows.selectExpr(

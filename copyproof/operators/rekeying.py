@@ -30,7 +30,7 @@ def match_rekeyed(
     unmatched = _unmatched_rows(pair, name, contact, created)
     lost, strays = (unmatched.rows.where(f"side = '{side}'") for side in SIDES)
     # Every table of facts below has at most two rows for each unmatched row.
-    attach = partial(lookup, how="left", fits_broadcast=unmatched.fits_broadcast)
+    attach = partial(lookup, how="left", fits_broadcast=unmatched.fits_broadcast, probe=lost)
 
     lost_names = _in_blocks(lost).select("block", "name").distinct()
     stray_names = _in_blocks(strays).groupBy("block", "name").agg(*exprs("min(id) AS target_id"))

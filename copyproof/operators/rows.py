@@ -7,11 +7,15 @@ a key that repeats a billion times shrinks to one row per task on the way.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from copyproof.functions.digests import FINGERPRINT, fingerprint, row_hash
 from copyproof.functions.sql import exprs, literal, quoted
 from copyproof.model import Table, TablePair, both_sides, per_side, stack
 from copyproof.operators.normalize import canonical_rows
+from copyproof.scratch import Saved
+
+SCREEN_SLICES = 65_536
 
 
 def key_statuses(tables: Iterable[Table]) -> DataFrame:
@@ -51,8 +55,35 @@ def key_statuses(tables: Iterable[Table]) -> DataFrame:
 
 def row_diff(pairs: Sequence[TablePair]) -> DataFrame:
     """The keys that are missing, extra, duplicated or changed in the copy."""
-    findings = key_statuses(both_sides(pairs)).where("status IS NOT NULL")
-    return findings.drop("checksum_source", "checksum_target")
+    return _findings(both_sides(pairs))
+
+
+def screened_row_diff(pairs: Sequence[TablePair]) -> DataFrame:
+    """The result of ``row_diff``, for copies that are expected to be nearly right.
+
+    A first scan adds up fingerprints in a fixed number of slices. The second shuffles only the rows
+    of slices that don't balance, so a hundred bad keys cost a shuffle of 0.2% of the rows. With
+    more bad keys than slices, the first scan is wasted.
+    """
+
+    def in_slices(table: Table) -> str:
+        return f"pmod(xxhash64({table.row_key}), {SCREEN_SLICES}) AS _slice"
+
+    tables = both_sides(pairs)
+    sums = (
+        stack(tables, lambda table: [in_slices(table), f"{table.row_text} AS row_text"])
+        .selectExpr("pair", "side", "_slice", *fingerprint("row_text"))
+        .groupBy("pair", "_slice")
+        .agg(*exprs(f"{_same_bag()} AS balanced"))
+    )
+    suspects = Saved(sums.where("NOT balanced"))
+
+    def narrowed(table: Table) -> Table:
+        own = suspects.rows.where(f"pair = {literal(table.pair)}").select("_slice")
+        rows = table.rows.selectExpr("*", in_slices(table))
+        return table.with_rows(rows.join(F.broadcast(own), "_slice", "left_semi").drop("_slice"))
+
+    return _findings(map(narrowed, tables))
 
 
 def keyless_diff(pair: TablePair) -> DataFrame:
@@ -71,20 +102,26 @@ def bundle_compare(pairs: Sequence[TablePair], owner: str) -> DataFrame:
     rows = stack(
         both_sides(pairs), lambda t: [f"{t.column(owner)} AS owner", f"{t.row_text} AS row_text"]
     )
-    signed = rows.where("owner IS NOT NULL").selectExpr(
-        "pair", "side", "owner", "if(side = 'source', 1, -1) AS sign", *fingerprint("row_text")
+    owned = rows.where("owner IS NOT NULL").selectExpr(
+        "pair", "side", "owner", *fingerprint("row_text")
     )
-    # Fingerprints are added in 32-bit parts, which leaves the sums room to grow.
-    parts = [f"shiftright(shiftleft({half}, {by}), 32)" for half in FINGERPRINT for by in (0, 32)]
-
-    def balanced(pair: TablePair) -> str:
-        own = f"pair = {literal(pair.name)}"
-        return " AND ".join(f"sum(if({own}, sign * {part}, 0)) = 0" for part in parts)
-
-    flags = {quoted(f"{pair.name}_equal"): balanced(pair) for pair in pairs}
-    owners = signed.groupBy("owner").agg(
+    flags = {quoted(f"{p.name}_equal"): _same_bag(f"pair = {literal(p.name)}") for p in pairs}
+    owners = owned.groupBy("owner").agg(
         *exprs(*per_side("count(1)", "rows"), *(f"{test} AS {f}" for f, test in flags.items()))
     )
     return owners.selectExpr(
         f"owner AS {quoted(owner)}", "* EXCEPT (owner)", f"{' AND '.join(flags)} AS ready"
     )
+
+
+def _findings(tables: Iterable[Table]) -> DataFrame:
+    findings = key_statuses(tables).where("status IS NOT NULL")
+    return findings.drop("checksum_source", "checksum_target")
+
+
+def _same_bag(among: str = "true") -> str:
+    """An aggregate: whether the fingerprints of both sides' rows cancel out."""
+    sign = f"CASE WHEN NOT ({among}) THEN 0 WHEN side = 'source' THEN 1 ELSE -1 END"
+    # Fingerprints are added in 32-bit parts, which leaves the sums room to grow.
+    parts = [f"shiftright(shiftleft({half}, {by}), 32)" for half in FINGERPRINT for by in (0, 32)]
+    return " AND ".join(f"sum({sign} * {part}) = 0" for part in parts)

@@ -14,6 +14,10 @@ _TUNING = {
     # Plans hold thousands of key bounds, which are not worth printing for every stage.
     "spark.sql.maxPlanStringLength": "100000",
     "spark.sql.session.timeZone": "UTC",
+    # Streams set no watermark, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

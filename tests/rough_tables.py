@@ -1,4 +1,8 @@
-"""Adds made-up damage to the billing tables: nulls anywhere, repeated rows and one hot key."""
+"""Adds made-up damage to the billing database, well beyond what it comes with.
+
+The copy and the feed get nulls anywhere, repeated rows and a hot key. The source gets awkward but
+valid keys, and the catalogs get case variants, repeated names and lists that name no column.
+"""
 
 import random
 from pathlib import Path
@@ -8,28 +12,93 @@ import pyarrow.parquet as pq
 
 from copyproof.billing.tables import KEYS
 
-_UNTOUCHED = ["catalog_columns", "catalog_constraints", "manifest_lines"]
 _ALWAYS_FILLED = {"change_id", "committed_at", "arrived_at"}
+_AWKWARD_KEYS = {
+    "tariff_code": ["", "Z", "Z ", "a|b", "∅", "\\", "é", "\U0001f600"],
+    "account_id": [-(2**63), -10, -9, 0, 2**63 - 1],
+    "invoice_id": [-(2**63), -10, -9, 0, 2**63 - 1],
+}
 
 
 def write_rough_tables(data_dir: str, folder: Path) -> None:
     chance = random.Random(7)
-    damaged = ["invoice_changes", *(f"tgt_{name}" for name in KEYS)]
-    for name in [*_UNTOUCHED, *(f"src_{name}" for name in KEYS), *damaged]:
+
+    def rewrite(name: str, change, *arguments) -> None:
         table = pq.read_table(f"{data_dir}/{name}.parquet")
-        if name in damaged:
-            rows = _roughened(table.to_pylist(), KEYS.get(name.removeprefix("tgt_"), ()), chance)
-            table = pa.Table.from_pylist(rows, table.schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        rows = change(table.to_pylist(), chance, *arguments)
+        chance.shuffle(rows)
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+
+    for name, keys in KEYS.items():
+        rewrite(f"src_{name}", _with_awkward_keys, keys[0])
+        rewrite(f"tgt_{name}", _damaged_copy, keys)
+    rewrite("invoice_changes", _damaged_feed)
+    rewrite("catalog_columns", _with_odd_columns)
+    rewrite("catalog_constraints", _with_odd_constraints)
+    rewrite("manifest_lines", _with_odd_entries)
+
+
+def _with_awkward_keys(rows: list[dict], chance: random.Random, key: str) -> list[dict]:
+    return rows + [rows[0] | {key: value} for value in _AWKWARD_KEYS[key] if chance.random() < 0.8]
 
 
-def _roughened(rows: list[dict], keys: tuple[str, ...], chance: random.Random) -> list[dict]:
+def _with_nulls_and_repeats(rows: list[dict], chance: random.Random) -> list[dict]:
     nullable = [column for column in rows[0] if column not in _ALWAYS_FILLED]
     for row in chance.sample(rows, len(rows) // 8):
         row[chance.choice(nullable)] = None
-    repeats = chance.sample(rows, len(rows) // 20) + [rows[3]] * (len(rows) // 5)
+    return rows + chance.sample(rows, len(rows) // 20) + [rows[3]] * (len(rows) // 5)
+
+
+def _damaged_copy(rows: list[dict], chance: random.Random, keys: tuple[str, ...]) -> list[dict]:
     hot_key = {key: rows[5][key] for key in keys}
     sharing_a_key = [row | hot_key for row in chance.sample(rows, len(rows) // 3)]
-    rows = rows + repeats + sharing_a_key
-    chance.shuffle(rows)
-    return rows
+    rows = _with_awkward_keys(rows, chance, keys[0])
+    return _with_nulls_and_repeats(rows, chance) + sharing_a_key
+
+
+def _damaged_feed(rows: list[dict], chance: random.Random) -> list[dict]:
+    # Deliveries of one change must stay equal, so nulls go into distinct changes.
+    return _with_nulls_and_repeats(list({row["change_id"]: row for row in rows}.values()), chance)
+
+
+def _outside_billing(rows: list[dict]) -> list[dict]:
+    return [row for row in rows if row["schema_name"].lower() != "billing"]
+
+
+def _with_odd_columns(rows: list[dict], chance: random.Random) -> list[dict]:
+    others = _outside_billing(rows)
+    namesakes = [
+        row | {"ordinal": -row["ordinal"], "column_name": row["column_name"].swapcase()}
+        for row in chance.sample(others, 15)
+    ]
+    variants = [
+        row | {"table_name": row["table_name"].title().swapcase()}
+        for row in chance.sample(others, 15)
+    ]
+    return rows + namesakes + variants
+
+
+def _with_odd_constraints(rows: list[dict], chance: random.Random) -> list[dict]:
+    lists = [None, [], [999], [1, None], [2, 1], [2], [1, 1]]
+    extras = [
+        row
+        | {"constraint_name": chance.choice("!~") + row["constraint_name"]}
+        | {chance.choice(["key_ordinals", "ref_ordinals"]): chance.choice(lists)}
+        for row in chance.sample(_outside_billing(rows), 80)
+    ]
+    return rows + extras
+
+
+def _with_odd_entries(rows: list[dict], _: random.Random) -> list[dict]:
+    entries = [
+        "billing,Tariffs,BILLING,tariffs,Unit_Factor,7",
+        "BILLING,TARIFFS,billing,Tariffs,tariff_code",
+        "OTHER,TARIFFS,billing,tariffs,tariff_code",
+        "BILLING,TARIFFS,billing,tariffs,tariff_code",
+        "BILLING,TARIFFS,billing,tariffs,",
+        ",,,,",
+    ]
+    return rows + [
+        {"manifest": "billing", "line_no": line_no, "line_text": text}
+        for line_no, text in enumerate(entries, 1000)
+    ]

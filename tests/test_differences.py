@@ -23,6 +23,7 @@ def test_rows_with_equal_32_bit_hashes_still_differ(spark):
             break
     pair = make_pair(spark, "id int, note string", [(1, note)], [(1, twin)])
     assert rows_of(rows.row_diff([pair])) == [("t", "1", "changed", 1, 1)]
+    assert rows_of(rows.screened_row_diff([pair])) == [("t", "1", "changed", 1, 1)]
     assert rows_of(rows.bundle_compare([pair], "id")) == [(1, 1, 1, False, False)]
 
 
@@ -113,6 +114,14 @@ def test_json_is_compared_by_meaning(spark):
     assert_same_rows(cells.json_diff(pair, "doc"), expected)
 
 
+def test_columns_may_be_named_like_those_of_the_results(spark):
+    schema = "row_key decimal(38,10), pair int, side int, source int, `a.b` int"
+    source, target = [(Decimal(7), 1, 2, 3, 4)], [(Decimal(7), 1, 9, 3, 4)]
+    pair = make_pair(spark, schema, source, target, keys=("row_key",))
+    assert rows_of(rows.row_diff([pair])) == [("t", "7", "changed", 1, 1)]
+    assert rows_of(cells.cell_diff([pair])) == [("t", "7", "side", "2", "9")]
+
+
 def test_columns_pair_by_name_and_mapping(spark):
     source = local_frame(spark, [(1, 5, 0, 9), (2, 6, 0, 9)], "id int, a int, b int, old int")
     target = local_frame(spark, [(0, 5, 1), (0, 7, 2)], "NEW int, B int, ID int")

@@ -81,6 +81,18 @@ def test_a_late_change_neither_undoes_nor_revives(spark, changes, state):
     assert_same_rows(reasons, [("unknown_operation",), ("null_key",)])
 
 
+def test_a_job_can_keep_running(spark, changes, state):
+    replica = Replica(spark, state, FEED)
+    query = replica.start(changes.stream, every="100 milliseconds")
+    try:
+        for position in (1, 2):
+            changes.deliver(change(position, "U", 1, position))
+            query.processAllAvailable()
+            assert rows_of(replica.rows()) == [(1, 1, position)]
+    finally:
+        query.stop()
+
+
 def test_a_restarted_load_counts_no_row_twice(spark, loaded, state):
     rows = [(key, 1, 1) for key in range(4)]
     source = Table("t", "source", local_frame(spark, rows, ROW), ("id",))
