@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.maxPlanStringLength": "10000000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -169,8 +169,8 @@ def test_a_failing_check_leaves_the_rest_of_the_audit(spark, tmp_path):
     }
 
 
-def test_the_command_line(spark, data_dir, tmp_path, configure):
-    configure("spark.sql.session.timeZone", "UTC")
+def test_the_command_line(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("copyproof.cli.build_session", lambda: spark)
     side = f'folder = "{data_dir}"\nlayout = "src_{{table}}.parquet"\nname_case = "lower"\n'
     settings, manifest = tmp_path / "settings.toml", tmp_path / "tables.txt"
     settings.write_text(
