@@ -1,9 +1,11 @@
-"""Comparison of a table's own parent-child hierarchy on both sides."""
+"""Checks that follow a table's own parent-child hierarchy."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from copyproof.functions.sql import exprs, quoted
-from copyproof.model import SIDES, TablePair, per_side, stack
+from copyproof.model import SIDES, Table, TablePair, per_side, stack
 from copyproof.operators.graphs import walk_to_roots
 
 
@@ -13,8 +15,35 @@ def hierarchy_compare(pair: TablePair, parent_column: str) -> DataFrame:
     The state is rooted, dangling or cyclic. Of a repeated key's parents, the least counts.
     """
     (key,) = pair.keys
+    both = exprs(*per_side("max(struct(state, root, depth))", "place"))
+    places = _places(pair.tables, key, parent_column).groupBy("id").agg(*both)
+    return places.where("place_source != place_target").selectExpr(
+        f"id AS {quoted(key)}",
+        *(f"place_{s}.{part} AS {part}_{s}" for s in SIDES for part in ("state", "root", "depth")),
+    )
+
+
+def family_readiness(owners: Table, parent_column: str, bundles: DataFrame) -> DataFrame:
+    """Roll the result of ``bundle_compare`` up to the top owner, the ``root``, of each hierarchy.
+
+    A family is ``ready`` only if all its members are, because they refer to each other and must be
+    switched over together. Owners whose parents lead to no root form one family with a null root.
+    """
+    (key,) = owners.keys
+    members = _places([owners], key, parent_column).selectExpr(f"id AS {quoted(key)}", "root")
+    totals = exprs(
+        "count(1) AS members",
+        "count_if(NOT ready) AS blocked_members",
+        "sum(rows_source) AS rows_source",
+        "bool_and(ready) AS ready",
+    )
+    return members.join(bundles, key).groupBy("root").agg(*totals)
+
+
+def _places(tables: Sequence[Table], key: str, parent_column: str) -> DataFrame:
+    """``state``, ``root`` and ``depth`` for each ``side`` and non-null ``id``."""
     rows = stack(
-        pair.tables, lambda t: [f"{t.column(key)} AS id", f"{t.column(parent_column)} AS above"]
+        tables, lambda t: [f"{t.column(key)} AS id", f"{t.column(parent_column)} AS above"]
     )
     links = (
         rows.where("id IS NOT NULL")
@@ -25,13 +54,4 @@ def hierarchy_compare(pair: TablePair, parent_column: str) -> DataFrame:
             "if(above IS NULL, NULL, struct(side, above AS id)) AS parent",
         )
     )
-    places = (
-        walk_to_roots(links)
-        .selectExpr("node.*", "struct(state, root.id AS root, depth) AS place")
-        .groupBy("id")
-        .agg(*exprs(*per_side("max(place)", "place")))
-    )
-    return places.where("place_source != place_target").selectExpr(
-        f"id AS {quoted(key)}",
-        *(f"place_{s}.{part} AS {part}_{s}" for s in SIDES for part in ("state", "root", "depth")),
-    )
+    return walk_to_roots(links).selectExpr("node.*", "state", "root.id AS root", "depth")

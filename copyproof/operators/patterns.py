@@ -1,14 +1,15 @@
 """Grouping changed rows by how they were changed, without a list of known faults.
 
-Every changed cell offers several exact explanations, such as "times 100", "plus 3600 s" or
-"'é' became '?'", and one vague description. The cell takes the exact explanation that most cells
-of its column share, or the vague one if none is common. Rows with the same explanations in the
-same columns form a cluster.
+Every changed cell offers several specific explanations, such as "times 100", "plus 3600 s" or
+"'é' became '?'", and one vague description. The cell takes the specific explanation that most
+cells of its column share, or the vague one if none is common. Rows with the same explanations in
+the same columns form a cluster.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from copyproof.functions.canonical import NULL_TOKEN
 from copyproof.functions.sql import exprs
@@ -17,30 +18,67 @@ from copyproof.operators.cells import changed_cells, number_gap, time_gap
 from copyproof.operators.joins import lookup
 from copyproof.scratch import Saved
 
-_EXPLANATION = ["pair", "column_name", "explanation"]
+_COLUMN = ["pair", "column_name"]
+_EXPLANATION = [*_COLUMN, "explanation"]
 
+# Expressions over the columns of ``_with_edits``. Of equally common explanations, the first wins.
+_VAGUE = f"""CASE
+    WHEN target_text = '{NULL_TOKEN}' THEN 'lost'
+    WHEN source_text = '{NULL_TOKEN}' THEN 'filled in'
+    WHEN kind = 'time' THEN if(gap < 0, 'earlier', 'later')
+    WHEN kind = 'number' THEN if(abs(gap) < 1, 'off by a fraction', 'replaced')
+    WHEN added = '' THEN if(tail = 0, 'cut at the end', 'shortened')
+    WHEN removed = '' THEN 'extended'
+    WHEN octet_length(removed) > length(removed) THEN 'non-ASCII text edited'
+    ELSE 'edited' END"""
+_SPECIFIC = [
+    f"concat('set to \"', nullif(target_text, '{NULL_TOKEN}'), '\"')",
+    "if(ratio = 1, 'last digits changed', concat('times ', ratio))",
+    "concat('plus ', gap, if(kind = 'time', ' s', ''))",
+    f"""if(kind = 'string' AND '{NULL_TOKEN}' NOT IN (source_text, target_text),
+        concat('"', removed, '" became "', added, '"'), NULL)""",
+    "if(lower(removed) = lower(added), 'case changed', NULL)",
+]
 
-def cluster_diff_patterns(pairs: Sequence[TablePair], min_support: int = 3) -> DataFrame:
+
+def cluster_diff_patterns(
+    pairs: Sequence[TablePair], min_cells: int = 3, min_share: float = 0.05
+) -> DataFrame:
     """One row per pair and ``pattern``, with its ``changed_columns``, size and an ``example_key``.
 
-    An exact explanation must fit ``min_support`` cells. Every changed row is in one cluster.
+    A specific explanation must fit ``min_cells`` of its column's changed cells, and ``min_share``
+    of them. Every changed row is in exactly one cluster.
     """
-    offers = Saved(_offered_explanations(changed_cells(pairs)))
-    support = offers.rows.where("exact").groupBy(*_EXPLANATION).count()
-    common = support.where(f"count >= {min_support:d}")
+    offered = f"posexplode(array({', '.join([_VAGUE, *_SPECIFIC])})) AS (place, explanation)"
+    offers = Saved(
+        _with_edits(changed_cells(pairs))
+        .selectExpr(*_COLUMN, "row_key", offered)
+        .where("explanation IS NOT NULL")
+    )
+    cells_per_column = offers.rows.where("place = 0").groupBy(*_COLUMN).count()
+    common = (
+        offers.rows.where("place > 0")
+        .groupBy(*_EXPLANATION)
+        .agg(*exprs("count(1) AS support"))
+        .where(f"support >= {min_cells:d}")
+        # One row per column of the compared tables.
+        .join(F.broadcast(cells_per_column), _COLUMN)
+        .where(f"support >= count * {min_share}")
+    )
     weighed = lookup(
         offers.rows, common, _EXPLANATION, "left", fits_broadcast=offers.fits_broadcast
     )
+
+    best = "max_by(explanation, struct(coalesce(support, 0), -place))"
     cells = (
-        weighed.where("count IS NOT NULL OR NOT exact")
+        weighed.where("place = 0 OR support IS NOT NULL")
         .repartition("pair", "row_key")
         .groupBy("pair", "row_key", "column_name")
-        .agg(*exprs("max_by(explanation, struct(exact, count, -place)) AS explanation"))
+        .agg(*exprs(f"concat(column_name, ': ', {best}) AS change"))
     )
     rows = cells.groupBy("pair", "row_key").agg(
         *exprs(
-            """array_join(sort_array(collect_list(concat(column_name, ': ', explanation))), '; ')
-                AS pattern""",
+            "array_join(sort_array(collect_list(change)), '; ') AS pattern",
             "sort_array(collect_list(column_name)) AS changed_columns",
         )
     )
@@ -49,50 +87,25 @@ def cluster_diff_patterns(pairs: Sequence[TablePair], min_support: int = 3) -> D
     )
 
 
-def _offered_explanations(cells: DataFrame) -> DataFrame:
-    """One row per cell and ``explanation``. The vague one has ``place`` 0 and isn't ``exact``."""
-    edits = (
-        cells.selectExpr(
-            "*",
-            f"""CASE kind
-                WHEN 'number' THEN CAST({number_gap("source_text", "target_text")} AS DOUBLE)
-                WHEN 'time' THEN CAST({time_gap("source_text", "target_text")} AS DOUBLE)
-                END AS gap""",
-            "if(kind = 'time', ' s', '') AS unit",
-            f"{_shared_start('source_text', 'target_text')} AS head",
-        )
-        .selectExpr(
-            "*", "substr(source_text, head + 1) AS old", "substr(target_text, head + 1) AS new"
-        )
-        .selectExpr("*", f"{_shared_start('reverse(old)', 'reverse(new)')} AS tail")
-        .selectExpr(
-            "*",
-            "left(old, length(old) - tail) AS removed",
-            "left(new, length(new) - tail) AS added",
-        )
-    )
-    vague = f"""CASE
-        WHEN target_text = '{NULL_TOKEN}' THEN 'lost'
-        WHEN source_text = '{NULL_TOKEN}' THEN 'filled in'
-        WHEN gap != 0 THEN concat('off by up to 1e', ceil(log10(abs(gap))), unit)
-        WHEN lower(removed) = lower(added) THEN 'case changed'
-        ELSE concat(
-            CASE WHEN added = '' THEN 'cut' WHEN removed = '' THEN 'extended' ELSE 'edited' END,
-            CASE WHEN tail > 0 THEN ' inside' WHEN head > 0 THEN ' at the end' ELSE ' wholly' END)
-        END"""
+def _with_edits(cells: DataFrame) -> DataFrame:
+    """Add the ``gap`` and ``ratio`` of the two values, and the text ``removed`` and ``added``.
+
+    The latter are what remains without the ``head`` and ``tail`` characters that both texts share.
+    """
     ratio = "try_divide(try_cast(target_text AS DOUBLE), try_cast(source_text AS DOUBLE))"
-    exact = [
-        f"concat('set to \"', nullif(target_text, '{NULL_TOKEN}'), '\"')",
-        f"if(kind = 'number', concat('times ', nullif(round({ratio}, 6), 1)), NULL)",
-        "concat('plus ', gap, unit)",
-        f"""if(kind = 'string' AND '{NULL_TOKEN}' NOT IN (source_text, target_text),
-            concat('"', removed, '" became "', added, '"'), NULL)""",
-    ]
-    offers = f"posexplode(array({', '.join([vague, *exact])})) AS (place, explanation)"
-    return (
-        edits.selectExpr("pair", "row_key", "column_name", offers)
-        .where("explanation IS NOT NULL")
-        .selectExpr("*", "place > 0 AS exact")
+    return cells.selectExpr(
+        "*",
+        f"""CASE kind
+            WHEN 'number' THEN CAST({number_gap("source_text", "target_text")} AS DOUBLE)
+            WHEN 'time' THEN CAST({time_gap("source_text", "target_text")} AS DOUBLE)
+            END AS gap""",
+        f"if(kind = 'number', round({ratio}, 6), NULL) AS ratio",
+        f"{_shared_start('source_text', 'target_text')} AS head",
+        "reverse(substr(source_text, head + 1)) AS old_rest",
+        "reverse(substr(target_text, head + 1)) AS new_rest",
+        f"{_shared_start('old_rest', 'new_rest')} AS tail",
+        "reverse(substr(old_rest, tail + 1)) AS removed",
+        "reverse(substr(new_rest, tail + 1)) AS added",
     )
 
 

@@ -35,13 +35,7 @@ def match_rekeyed(
     lost_names = _in_blocks(lost).select("block", "name").distinct()
     stray_names = _in_blocks(strays).groupBy("block", "name").agg(*exprs("min(id) AS target_id"))
     near = Saved(near_names(lost_names, stray_names, max_distance)).rows
-    by_contact = strays.selectExpr("contact", "id AS stray").dropna().distinct()
-    by_name = (
-        near.selectExpr("block AS day", "name", "other_name")
-        .join(strays.selectExpr("day", "name AS other_name", "id AS stray"), ["day", "other_name"])
-        .select("day", "name", "stray")
-        .distinct()
-    )
+    by_contact, by_name = _candidate_sets(strays, near)
 
     contact_counts = by_contact.groupBy("contact").agg(
         *exprs("count(1) AS with_contact", "min(stray) AS least_with_contact")
@@ -93,6 +87,13 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("explode(array(contact, day)) AS block", "name", "id").dropna()
 
 
+def _candidate_sets(strays: DataFrame, near: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``stray`` keys that are candidates for each contact, and for each day and lost name."""
+    named = strays.selectExpr("day AS block", "name AS other_name", "id AS stray")
+    by_name = near.join(named, ["block", "other_name"]).selectExpr("block AS day", "name", "stray")
+    return strays.selectExpr("contact", "id AS stray").dropna().distinct(), by_name.distinct()
+
+
 def _overlaps(lost: DataFrame, by_contact: DataFrame, by_name: DataFrame) -> DataFrame:
     """How many keys are candidates in both ways. The smaller set is looked up in the larger."""
     profiles = lost.selectExpr(*_PROFILE, "with_contact <= with_name AS few_contacts").distinct()

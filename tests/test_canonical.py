@@ -5,12 +5,14 @@ import random
 from bisect import bisect_left
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from copyproof import Table
 from copyproof.frames import local_frame
+from copyproof.functions.canonical import cell_text, converted
 from copyproof.operators.range_search import with_range_number
 from tests.support import rows_of
 
@@ -93,6 +95,17 @@ def test_times_are_cut_to_milliseconds_whatever_the_session_zone(spark):
     assert_texts(spark, "date", [(date(2024, 2, 29), "2024-02-29T00:00:00.000"), (None, "∅")])
 
 
+def test_conversions_between_time_types_keep_the_text(spark):
+    midnight = datetime(2024, 3, 10)
+    row = (midnight.date(), midnight, midnight.replace(tzinfo=UTC))
+    rows = local_frame(spark, [row], "a date, b timestamp_ntz, c timestamp")
+    conversions = [
+        cell_text(converted(old.name, old.dataType, new.dataType), new.dataType)
+        for old, new in permutations(rows.schema, 2)
+    ]
+    assert set(rows.selectExpr(*conversions).first()) == {"2024-03-10T00:00:00.000"}
+
+
 def test_text_cannot_be_mistaken_for_a_separator_or_null(spark):
     cases = [("a|b", "a\\|b"), ("∅", "\\∅"), ("\\", "\\\\"), ("   ", ""), (" A\t ", " A\t")]
     assert_texts(spark, "string", cases)

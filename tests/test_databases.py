@@ -32,11 +32,12 @@ def test_ranges_are_even_despite_gaps_and_hold_every_row_once(store):
     table = store.open("app", "t")
     sizes = table.scan("id").selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert sorted(size for _, size in rows_of(sizes)) == [2, 10, 10, 10, 11]
-    assert_same_rows(table.snapshot("id"), [(key,) for key in keys])
+    with table.snapshot("id") as rows:
+        assert_same_rows(rows, [(key,) for key in keys])
 
     store.execute(["DELETE FROM t WHERE id = 7"])
-    with pytest.raises(IncompleteRead):
-        table.snapshot("id")
+    with pytest.raises(IncompleteRead), table.snapshot("id"):
+        pass
 
 
 def test_text_keys_with_quotes(store):

@@ -93,6 +93,20 @@ def test_tolerances_include_their_limits(spark):
     )
 
 
+def test_masked_cells_across_stored_types(spark):
+    price = Decimal("1.50")
+    source = [(1, 0.1, price, "a"), (2, 0.0, price, "a "), (3, None, None, None)]
+    target = [(1, 0.1, 1.5, "a"), (2, 1e-12, 1.5000000001, "a"), (3, None, None, None)]
+    pair = TablePair(
+        "t",
+        local_frame(spark, source, "id int, rate float, price decimal(5,2), note string"),
+        local_frame(spark, target, "id long, rate double, price double, note string"),
+        ("id",),
+    )
+    expected = [("t", name, 1) for name in ("rate", "price", "note")]
+    assert_same_rows(cells.masked_differences([pair]), expected)
+
+
 def test_json_is_compared_by_meaning(spark):
     cases = [
         ('{"a":30,"b":{"x":1,"y":2}}', '{ "b": {"y":2,"x":1e0}, "a": 30.0 }', "equivalent", []),
