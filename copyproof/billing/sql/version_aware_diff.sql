@@ -3,7 +3,7 @@ WITH invoices AS (
     SELECT side, stored[1]::BIGINT AS invoice_id, stored[10]::INTEGER AS row_version, canonical_row
     FROM hashed_rows WHERE pair = 'invoices'
     UNION ALL SELECT 'feed', invoice_id, row_version, image FROM change_images WHERE op IN ('I', 'U')
-), judged AS (
+), marked AS (
     SELECT invoice_id, row_version, CASE
         WHEN invoice_id IS NULL OR row_version IS NULL THEN 'unknown'
         WHEN canonical_row IN (SELECT canonical_row FROM invoices WHERE side = 'source') THEN 'current'
@@ -13,4 +13,4 @@ WITH invoices AS (
         ELSE 'unknown' END AS verdict
     FROM invoices t WHERE side = 'target'
 )
-SELECT *, count(*) AS row_count FROM judged WHERE verdict != 'current' GROUP BY ALL
+SELECT *, count(*) AS row_count FROM marked WHERE verdict != 'current' GROUP BY ALL

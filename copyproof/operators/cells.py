@@ -161,7 +161,7 @@ def tolerant_diff(pair: TablePair, tolerances: Tolerances) -> DataFrame:
 
 
 def json_diff(pair: TablePair, column: str) -> DataFrame:
-    """Judge JSON documents whose text changed: null_mismatch, invalid, equivalent or different.
+    """Label JSON documents whose text changed: null_mismatch, invalid, equivalent or different.
 
     ``changed_members`` lists the top-level names that differ. Equal texts are never parsed.
     """

@@ -34,7 +34,7 @@ def drill_mismatched_chunks(pairs: Sequence[TablePair]) -> Drilled:
     located = locate_rows(
         tables, lambda t: [f"{t.row_hash} AS row_hash", f"{t.row_key} AS row_key"]
     )
-    judged = lookup(
+    marked = lookup(
         located,
         bad_keys.rows,
         ["row_key", "pair"],
@@ -42,7 +42,7 @@ def drill_mismatched_chunks(pairs: Sequence[TablePair]) -> Drilled:
         fits_broadcast=bad_keys.fits_broadcast,
         probe=stack(tables, lambda t: [f"{t.row_key} AS row_key"]),
     )
-    pieces = Saved(cut_into_pieces(judged, ["row_key", "status"], keep="status IS NOT NULL")).rows
+    pieces = Saved(cut_into_pieces(marked, ["row_key", "status"], keep="status IS NOT NULL")).rows
     bad_keys.discard()
 
     totals = exprs(

@@ -111,7 +111,7 @@ def manifest_coverage(catalog: Catalog, entries: DataFrame) -> DataFrame:
     """Check parsed manifests against the source catalog, ignoring the case of all names.
 
     The ``finding`` for a table is unlisted, unknown_table, unknown_key, key_not_unique or ok. It
-    judges the key column of the table's first entry.
+    concerns the key column of the table's first entry.
     """
     table = ["lower(schema_name) AS source_schema", "lower(table_name) AS source_table"]
     listed = (

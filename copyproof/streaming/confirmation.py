@@ -17,7 +17,7 @@ class Confirmations(StreamJob):
 
     Either stream may run ahead by any amount, which a stream-stream join could only handle by
     pairing all changes of a key with all its rows. Instead both are reduced to evidence, one line
-    per key and content, and each batch judges again just the keys that it brought.
+    per key and content, and each batch rechecks just the keys that it brought.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, feed: ChangeFeed) -> None:
