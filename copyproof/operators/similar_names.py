@@ -1,7 +1,7 @@
 """Exact searches by edit distance between the names of two sides, within blocks.
 
-Both searches take frames of distinct ``block`` and ``name``. They return ``block``, ``name``,
-``other_name`` and ``distance``, along with what else ``others`` says about that name.
+Both searches take frames of distinct ``block`` and ``name``. They return ``block``, ``name`` and
+``distance``, along with what ``others`` says about the name that was found.
 """
 
 from pyspark.sql import DataFrame
@@ -72,11 +72,13 @@ def nearest_names(names: DataFrame, others: DataFrame, tie_break: str) -> DataFr
         return placed.repartition(task_count(rows.sparkSession), "block", "x", "y")
 
     candidates = tiled(others, "y", "x").withColumnRenamed("name", "other_name")
-    match = f"struct(levenshtein(name, other_name) AS distance, {tie_break}, other_name)"
+    # Grouping by distance first is a hash aggregation; a struct's minimum would sort all pairs.
     return (
         tiled(names, "x", "y")
         .join(candidates, ["block", "x", "y"])
+        .groupBy("block", "name", *exprs("levenshtein(name, other_name) AS distance"))
+        .agg(*exprs(f"min({tie_break}) AS {tie_break}"))
         .groupBy("block", "name")
-        .agg(*exprs(f"min({match}) AS best"))
+        .agg(*exprs(f"min(struct(distance, {tie_break})) AS best"))
         .select("block", "name", "best.*")
     )
