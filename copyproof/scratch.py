@@ -37,10 +37,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/copyproof-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, path: str, *measures: str) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, *measures: str, compression: str | None = None
+) -> dict[str, Any]:
     """Write Parquet to a new path and return the aggregates ``measures``, taken on the way."""
     observation = Observation()
-    rows.observe(observation, *exprs(*measures)).write.parquet(path)
+    rows.observe(observation, *exprs(*measures)).write.parquet(path, compression=compression)
     return observation.get
 
 
@@ -50,10 +52,12 @@ class Saved:
     ``rows`` reads it back, ``count`` is its size and ``measures`` holds any further aggregates.
     """
 
-    def __init__(self, rows: DataFrame, *measures: str) -> None:
+    def __init__(self, rows: DataFrame, *measures: str, compression: str | None = None) -> None:
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "scratch")
-        self.measures = write_measured(rows, self._folder, "count(1) AS saved_rows", *measures)
+        self.measures = write_measured(
+            rows, self._folder, "count(1) AS saved_rows", *measures, compression=compression
+        )
         self.count: int = self.measures["saved_rows"]
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
