@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -103,3 +105,37 @@ def mix(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> np.uint64(31)
     return values
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty range of bytes, the same in every task."""
+    sizes = ends - starts
+    counts = (sizes + 7) >> 3
+    borders, nth = offsets_of(counts), ranges(0, counts)
+    parts = eight_bytes_at(data)[np.repeat(starts, counts) + 8 * nth]
+    parts[borders[1:] - 1] <<= (8 * (-sizes & 7)).astype(np.uint64)
+    parts += nth.astype(np.uint64) * ODD_MULTIPLIER
+    return mix(np.add.reduceat(mix(parts), borders[:-1]) + sizes.astype(np.uint64))
+
+
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ranges of bytes, which may overlap, as Arrow binaries."""
+    views = pa.LargeListViewArray.from_arrays(starts, ends - starts, pa.array(data))
+    return Ragged(views.flatten().to_numpy(), offsets_of(ends - starts)).to_binary()
+
+
+def number_windows(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Numbers from zero for windows of 32-bit ids. Exactly the equal windows share one."""
+    if not len(starts):
+        return np.empty(0, np.int32)
+    windows = np.ndarray(len(ids) - width + 1, f"V{4 * width}", ids, strides=(4,))[starts]
+    buffers = [None, pa.py_buffer(windows.view(np.uint8))]
+    values = pa.Array.from_buffers(pa.binary(4 * width), len(starts), buffers)
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The least value of each group, where groups are numbered from zero."""
+    least = np.full(groups.max(initial=-1) + 1, np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, groups, values)
+    return least
