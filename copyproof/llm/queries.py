@@ -12,12 +12,28 @@ from pyspark.sql import functions as F
 
 from copyproof.llm.corpus import read_table
 from copyproof.llm.exact_dedup import find_exact_duplicates
+from copyproof.llm.mixing import fit_mixture
+from copyproof.llm.near_dedup import find_near_duplicates
 from copyproof.llm.packing import pack_documents
+from copyproof.llm.pii import find_personal_data, fit_detector
+from copyproof.llm.pii_examples import example_sentences
 from copyproof.llm.quality import score_quality
+from copyproof.llm.recompression import remove_repeated_passages
+from copyproof.llm.suffix_dedup import remove_repeated_bytes
 from copyproof.llm.token_store import read_token_store, write_token_store
 from copyproof.llm.warc import read_warc, write_warc
 from copyproof.scratch import new_folder
 
+LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+# A raw corpus keeps a little junk, and no document is repeated more than four times.
+RAW_CORPUS_WEIGHTS = {"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.18, "junk": 0.02}
+MAX_EPOCHS = 4
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the group of near copies that it belongs to."""
+    return find_near_duplicates(_documents(spark, data_dir))
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and report the record that is read back for each."""
@@ -35,11 +51,37 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shares of the domains, and the rate that gives them their weights."""
+    docs = _documents(spark, data_dir)
+    labelled = labelled_domains(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return fit_mixture(docs, labelled, RAW_CORPUS_WEIGHTS, max_rate=MAX_EPOCHS).rates()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 50 words that an earlier one has."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the quality rules keep it."""
     return score_quality(_documents(spark, data_dir))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 50 bytes that an earlier one has."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "CAST(size(removed) AS BIGINT) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all token ids as ORC and report what is read back for each document."""
     folder = new_folder(spark, "tokens")
@@ -48,11 +90,40 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = (
+        f"CAST(size(filter(spans, s -> s.certain AND s.kind = '{kind}')) AS BIGINT) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    )
+    detector = fit_detector(example_sentences(spark))
+    return find_personal_data(_documents(spark, data_dir), detector).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({joined('filter(spans, s -> s.certain)')}, 256) AS base_sha256",
+        f"{joined('spans')} AS spans",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return piece_report(pack_documents(_documents(spark, data_dir)))
 
 
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``text`` and ``domain`` of labelled documents: the language of good ones, or junk."""
+    verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return (
+        docs.select("doc_id", "text", "lang")
+        .join(verdicts.where("quality IS NOT NULL"), "doc_id")
+        .selectExpr("text", "if(quality = 0, 'junk', lang) AS domain")
+    )
+
+
 def piece_report(pieces: DataFrame, *more_columns: str) -> DataFrame:
     """Packed pieces with a checksum of their ids."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
