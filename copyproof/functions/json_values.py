@@ -6,46 +6,82 @@ strictly whether two documents mean the same.
 """
 
 import json
+import re
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TOKEN = re.compile(
+    r"""(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
+    |(?P<number>(?P<sign>-?)(?P<whole>0|[1-9][0-9]*+)
+        (?:\.(?P<fraction>[0-9]++))?(?:[eE](?P<exponent>[+-]?[0-9]++))?)
+    |(?P<word>true|false|null)
+    |[^ \t\n\r]""",
+    re.VERBOSE,
+)
+_VALUE = {"string", "number", "word", "{", "["}
+
 
 def changed_members(before: Column, after: Column) -> Column:
     """The sorted top-level names whose values differ, or null unless both are JSON objects.
 
     Member order, white space and escapes don't matter at any depth, numbers compare by exact
-    value, and the last of repeated names counts.
+    value, and the last of repeated names counts. Nothing recurses, so no nesting is too deep.
     """
 
     # The helpers are local so that they travel with the task and executors need not import them.
-    def number(text: str) -> tuple:
-        # Wrapped, because Python holds True equal to 1.
-        return (Decimal(text),)
+    def scalar(token: re.Match) -> tuple:
+        if token.lastgroup != "number":
+            return token.lastgroup, json.loads(token[0])
+        fraction = token["fraction"] or ""
+        digits = (token["whole"] + fraction).lstrip("0")
+        magnitude = int(Decimal(token["exponent"] or 0)) + len(digits) - len(fraction)
+        return (token["sign"], digits.rstrip("0"), magnitude) if digits else ("zero",)
 
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+    def members(text: str | None, meanings: dict) -> dict[str, int] | None:
+        """Each value is reduced to its number in ``meanings``, from the inside out."""
+        nest, expected, result = [], {"{"}, None
+        for token in _TOKEN.finditer(text or ""):
+            kind = token.lastgroup or token[0]
+            if kind not in expected:
+                return None
+            if kind in ("{", "["):
+                nest.append(("}" if kind == "{" else "]", []))
+                expected = {"string", "}"} if kind == "{" else _VALUE | {"]"}
+                continue
+            closer, items = nest[-1]
+            wants_name = closer == "}" and len(items) % 2 == 0
+            if kind in (",", ":"):
+                expected = {"string"} if wants_name else _VALUE
+            elif kind == "string" and wants_name:
+                items.append(json.loads(token[0]))
+                expected = {":"}
+            elif kind == "}" and len(nest) == 1:
+                result, expected = dict(zip(items[::2], items[1::2])), set()
+            else:
+                meaning = container(*nest.pop()) if kind == closer else scalar(token)
+                nest[-1][1].append(meanings.setdefault(meaning, len(meanings)))
+                expected = {",", nest[-1][0]}
+        return result
 
-    def members(text: str | None) -> dict | None:
-        try:
-            value = json.loads(text, parse_int=number, parse_float=number, parse_constant=reject)
-        except (TypeError, ValueError, ArithmeticError, RecursionError):
-            return None
-        return value if isinstance(value, dict) else None
+    def container(closer: str, items: list) -> tuple:
+        if closer == "]":
+            return closer, *items
+        return closer, frozenset(dict(zip(items[::2], items[1::2])).items())
 
-    def differences(old: dict | None, new: dict | None) -> list[str] | None:
+    def differences(*texts: str | None) -> list[str] | None:
+        meanings = {}
+        old, new = (members(text, meanings) for text in texts)
         if old is None or new is None:
             return None
-        unchanged = {name for name in old.keys() & new.keys() if old[name] == new[name]}
+        names = sorted({name for name, _ in old.items() ^ new.items()})
         # An escape can spell half a surrogate pair, which UTF-8 cannot carry.
-        names = sorted((old.keys() | new.keys()) - unchanged)
         return [name.encode(errors="replace").decode() for name in names]
 
     @F.pandas_udf("array<string>")
     def compare(olds: pd.Series, news: pd.Series) -> pd.Series:
-        found = [differences(members(old), members(new)) for old, new in zip(olds, news)]
-        return pd.Series(found, dtype=object)
+        return pd.Series(list(map(differences, olds, news)), dtype=object)
 
     return compare(before, after)

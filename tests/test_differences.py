@@ -108,6 +108,9 @@ def test_masked_cells_across_stored_types(spark):
 
 
 def test_json_is_compared_by_meaning(spark):
+    deep = '{"a":[' * 20_000 + "%s" + "]}" * 20_000
+    malformed = ['{"a":01}', '{"a":1.}', '{"a":"\t"}', '{"a":"\\x"}']
+    malformed += ['{"a":[}]', '{"a"}', "{1:1}", "{}{}"]
     cases = [
         ('{"a":30,"b":{"x":1,"y":2}}', '{ "b": {"y":2,"x":1e0}, "a": 30.0 }', "equivalent", []),
         ('{"a":"é"}', '{"a":1,"a":"\\u00e9"}', "equivalent", []),
@@ -120,6 +123,11 @@ def test_json_is_compared_by_meaning(spark):
         ("{}", "{'a':1}", "invalid", []),
         ("", "{}", "invalid", []),
         ("{", None, "null_mismatch", []),
+        (deep % "1", deep % "10e-1", "equivalent", []),
+        (deep % "1", deep % "2", "different", ["a"]),
+        (deep % "1", deep % "1,", "invalid", []),
+        ('{"a":1e%s}' % ("9" * 5000), '{"a":0.1e1%s}' % ("0" * 5000), "equivalent", []),
+        *(("{}", text, "invalid", []) for text in malformed),
     ]
     source, target = ([(key, case[side]) for key, case in enumerate(cases)] for side in (0, 1))
     unlisted = [(-1, None), (-2, "{"), (-3, "{}")]
