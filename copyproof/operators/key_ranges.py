@@ -1,67 +1,65 @@
 """Comparisons that name key ranges, which can be inspected or copied again as a whole."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from copyproof.frames import local_frame, union_all
+from copyproof.frames import union_all
 from copyproof.functions.sql import exprs, literal
 from copyproof.model import Table, TablePair, per_side, stack
 from copyproof.operators.checksums import CHUNK_DIFFERS
 from copyproof.operators.chunking import cut_into_pieces, locate_rows
 from copyproof.operators.key_buckets import with_key_buckets
 from copyproof.operators.range_search import with_range_number
+from copyproof.scratch import Saved
 
-MAX_RANGES = 200_000
+# Bounds become constants of a plan, so tables are taken in groups with about this many ranges.
+RANGES_PER_PLAN = 50_000
 
 
 class SourceRanges:
-    """The equal-count chunks of source tables, taken as key ranges that hold for any copy.
-
-    The job keeps one row per range, hence the limit of ``MAX_RANGES`` over all tables.
-    """
+    """The equal-count chunks of source tables, taken as key ranges that hold for any copy."""
 
     def __init__(self, sources: Sequence[Table]) -> None:
-        if sum(table.chunks for table in sources) > MAX_RANGES:
-            raise ValueError(f"at most {MAX_RANGES} key ranges can be compared at once")
         located = locate_rows(
             sources, lambda t: [f"{t.row_hash} AS row_hash", f"{t.row_key} AS row_key"]
         )
         totals = exprs(
-            "sum(piece_sum) AS chunk_sum",
-            "sum(piece_rows) AS row_count",
+            "sum(piece_sum) AS total",
+            "sum(piece_rows) AS size",
             "max(if(closes_chunk, row_key, NULL)) AS last_key",
             "max(if(closes_chunk, sort_key, NULL)) AS bound",
         )
-        chunks = cut_into_pieces(located, ["row_key"]).groupBy("pair", "chunk_id").agg(*totals)
-        self._ranges = sorted(chunks.collect())
-
-    def place(self, table: Table) -> DataFrame:
-        """The rows with a ``_range``: the first that doesn't end below their key, or the last."""
-        bounds = [chunk.bound for chunk in self._ranges if chunk.pair == table.pair]
-        return with_range_number(table.rows, table.sort_key, bounds[:-1], "_range")
+        pieces = cut_into_pieces(located, ["row_key"])
+        self._ranges = Saved(pieces.groupBy("pair", "chunk_id").agg(*totals))
+
+    @cached_property
+    def bounds(self) -> Mapping[str, list[str]]:
+        """For each pair, the sort keys at which all its ranges but the last end."""
+        ends = defaultdict(list)
+        listed = self._ranges.rows.select("pair", "chunk_id", "bound").collect()
+        for pair, _, bound in sorted(listed):
+            ends[pair].append(bound)
+        return defaultdict(list, {pair: bounds[:-1] for pair, bounds in ends.items()})
 
     def compare(self, targets: Sequence[Table]) -> DataFrame:
         """Every range with its ``last_key``, both sides' sums and row counts, and a ``verdict``."""
 
         def hashed(table: Table) -> DataFrame:
-            return self.place(table).selectExpr(
+            bounds = self.bounds[table.pair]
+            return with_range_number(table.rows, table.sort_key, bounds, "_range").selectExpr(
                 f"{literal(table.pair)} AS pair", "_range AS chunk_id", f"{table.row_hash} AS hash"
             )
 
         target_totals = (
             union_all(map(hashed, targets))
             .groupBy("pair", "chunk_id")
-            .agg(*exprs("sum(hash)", "count(1)", "'target'", "CAST(NULL AS STRING)"))
-        )
-        source_totals = local_frame(
-            target_totals.sparkSession,
-            [
-                (r.pair, r.chunk_id, r.chunk_sum, r.row_count, "source", r.last_key)
-                for r in self._ranges
-            ],
-            "pair string, chunk_id long, total long, size long, side string, last_key string",
+            .agg(*exprs("sum(hash)", "count(1)", "CAST(NULL AS STRING)", "'target'"))
         )
+        source_totals = self._ranges.rows.selectExpr("* EXCEPT (bound)", "'source' AS side")
         sides = exprs(
             "max(last_key) AS last_key",
             *per_side("sum(total)", "chunk_sum", "0"),
@@ -70,11 +68,21 @@ class SourceRanges:
         ranges = source_totals.union(target_totals).groupBy("pair", "chunk_id").agg(*sides)
         return ranges.selectExpr("*", f"if({CHUNK_DIFFERS}, 'DIFF', 'MATCH') AS verdict")
 
+    def discard(self) -> None:
+        self._ranges.discard()
+
 
 def range_chunk_compare(pairs: Sequence[TablePair]) -> DataFrame:
     """Compare both sides over the source's key ranges. A lost row disturbs only its own range."""
-    ranges = SourceRanges([pair.side("source") for pair in pairs])
-    return ranges.compare([pair.side("target") for pair in pairs])
+
+    def compared(group: Sequence[TablePair]) -> DataFrame:
+        ranges = SourceRanges([pair.side("source") for pair in group])
+        verdicts = Saved(ranges.compare([pair.side("target") for pair in group]))
+        ranges.discard()
+        return verdicts.rows
+
+    at_once = max(1, RANGES_PER_PLAN // max(pair.chunks for pair in pairs))
+    return union_all(map(compared, batched(pairs, at_once)))
 
 
 def missing_key_ranges(pairs: Sequence[TablePair]) -> DataFrame:
