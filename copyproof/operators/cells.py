@@ -8,14 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copyproof.frames import union_all
+from copyproof.frames import in_parallel, union_all
 from copyproof.functions.canonical import DECIMALS, NULL_TOKEN
 from copyproof.functions.json_values import changed_members
 from copyproof.functions.sql import exprs, literal, one_row_each, quoted, record
 from copyproof.model import SIDES, TablePair
 from copyproof.operators.joins import lookup
 from copyproof.operators.mapping import empty_as_null
-from copyproof.operators.matching import Cell, cells_of, matched_rows
+from copyproof.operators.matching import Cell, cells_of, matched_rows, only_changed
 from copyproof.scratch import Saved
 
 
@@ -41,9 +41,11 @@ def changed_cells(pairs: Sequence[TablePair]) -> DataFrame:
     def of_pair(pair: TablePair) -> DataFrame:
         cells = cells_of(pair)
         candidates = f"array({', '.join(map(candidate, cells))}) AS cells"
-        return matched_rows(pair, cells, f"{literal(pair.name)} AS pair", candidates)
+        changed = only_changed(pair, cells).pair
+        return matched_rows(changed, cells, f"{literal(pair.name)} AS pair", candidates)
 
-    cells = union_all(map(of_pair, pairs)).selectExpr("pair", "row_key", "inline_outer(cells)")
+    rows = union_all(in_parallel(pairs[0].source.sparkSession, of_pair, pairs))
+    cells = rows.selectExpr("pair", "row_key", "inline_outer(cells)")
     return cells.where("source_text != target_text")
 
 
@@ -82,10 +84,12 @@ def column_mismatch_rates(pairs: Sequence[TablePair]) -> DataFrame:
     def of_pair(pair: TablePair) -> DataFrame:
         cells = cells_of(pair)
         keys = [key.name for key in pair.side("source").key_fields]
-        counts = _count_per_column(pair, cells, [cell.differs for cell in cells], "mismatches")
+        changed, compared = only_changed(pair, cells)
+        counts = _count_per_column(changed, cells, [cell.differs for cell in cells], "mismatches")
+        counts = counts.withColumn("compared", F.lit(compared).cast("long"))
         return counts.where(~F.col("column_name").isin(keys))
 
-    counts = union_all(map(of_pair, pairs))
+    counts = union_all(in_parallel(pairs[0].source.sparkSession, of_pair, pairs))
     return counts.selectExpr("*", "try_divide(mismatches, compared) AS mismatch_rate")
 
 
@@ -156,7 +160,7 @@ def tolerant_diff(pair: TablePair, tolerances: Tolerances) -> DataFrame:
     cells = [cell for cell in cells_of(pair) if cell.name not in ignored]
     names = ", ".join(f"if({blocks(cell)}, {literal(cell.name)}, NULL)" for cell in cells)
     differing = f"array_compact(array({names})) AS differing_columns"
-    rows = matched_rows(pair, keys + cells, *_key_values(keys), differing)
+    rows = matched_rows(only_changed(pair, cells).pair, keys + cells, *_key_values(keys), differing)
     return rows.where("size(differing_columns) > 0").drop("row_key")
 
 

@@ -1,14 +1,18 @@
 """Rows that have exactly one partner on the other side, with their cells side by side."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from copyproof.functions import canonical
+from copyproof.functions.digests import FINGERPRINT, fingerprint
 from copyproof.functions.sql import exprs, quoted
-from copyproof.model import SIDES, TablePair
+from copyproof.model import SIDES, Table, TablePair, stack
+from copyproof.operators.joins import lookup
+from copyproof.scratch import Saved
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,58 @@ def cells_of(pair: TablePair, names: Iterable[str] | None = None) -> list[Cell]:
     return list(map(Cell, source.fields, target.fields))
 
 
+def as_target_columns(pair: TablePair) -> list[str]:
+    """Expressions that give a source row the target's names and types."""
+    return [
+        f"{canonical.converted(quoted(c.name), c.source.dataType, c.target.dataType)} "
+        f"AS {quoted(c.target.name)}"
+        for c in cells_of(pair)
+    ]
+
+
+class Changed(NamedTuple):
+    """The ``pair`` cut down to its changed keys, out of so many that were ``compared``."""
+
+    pair: TablePair
+    compared: int
+
+
+def only_changed(pair: TablePair, cells: Sequence[Cell]) -> Changed:
+    """Keep the keys with one row on each side whose cells differ in their canonical text.
+
+    The keys are found from fingerprints, so intact rows are never sorted or compared cell by cell.
+    While the keys fit a broadcast, those rows don't leave their tasks either.
+    """
+
+    def texts(table: Table) -> list[str]:
+        joined = canonical.joined_text(cell.field(table.side) for cell in cells)
+        return [f"{table.row_key} AS _row_key", f"{joined} AS text"]
+
+    verdicts = exprs(
+        "count(1) = 2 AND count_if(side = 'source') = 1 AS matched",
+        f"{' OR '.join(f'bit_xor({half}) != 0' for half in FINGERPRINT)} AS differs",
+    )
+    tally = Observation()
+    keys = Saved(
+        stack(pair.tables, texts)
+        .selectExpr("side", "_row_key", *fingerprint("text"))
+        .groupBy("_row_key")
+        .agg(*verdicts)
+        .observe(tally, *exprs("count_if(matched) AS compared"))
+        .where("matched AND differs")
+        .select("_row_key")
+    )
+
+    def fetched(table: Table) -> DataFrame:
+        rows = table.rows.selectExpr("*", f"{table.row_key} AS _row_key")
+        return lookup(
+            rows, keys.rows, ["_row_key"], "left_semi", fits_broadcast=keys.fits_broadcast
+        ).drop("_row_key")
+
+    source, target = map(fetched, pair.tables)
+    return Changed(replace(pair, source=source, target=target), tally.get["compared"])
+
+
 def matched_rows(pair: TablePair, cells: Sequence[Cell], *columns: str) -> DataFrame:
     """``row_key`` and expressions over the cells, for the keys with one row on each side.
 
