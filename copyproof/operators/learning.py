@@ -18,6 +18,9 @@ _FEATURE_SLOTS = 2**16
 _LONGEST_CODE = 12
 # How many rows' worth of evidence a trait needs before its weight moves far from zero.
 _PRIOR_STRENGTH = 3.0
+# The fit runs until the loss improves by less than this share, however many steps that takes.
+_TOLERANCE = 1e-4
+_NO_LIMIT = 2**31 - 1
 
 
 def with_traits(table: Table, combine: Sequence[tuple[str, str]] = ()) -> DataFrame:
@@ -43,16 +46,17 @@ def with_damage_labels(rows: DataFrame, pair: TablePair) -> DataFrame:
     return rows.join(findings, "row_key", "left").fillna(False, ["damaged"])
 
 
-def fit_risk_model(labelled: DataFrame, row_count: int, path: str) -> None:
-    """Learn ``damaged`` from ``traits`` on so many rows, at least one, and save the model."""
+def fit_risk_model(labelled: DataFrame, row_count: int) -> LogisticRegressionModel:
+    """Learn ``damaged`` from ``traits`` on so many rows, at least one."""
     learner = LogisticRegression(
         family="binomial",
         regParam=_PRIOR_STRENGTH / row_count,
         standardization=False,
-        maxIter=12,
+        tol=_TOLERANCE,
+        maxIter=_NO_LIMIT,
     )
     examples = _hashed(labelled.selectExpr("traits", "CAST(damaged AS DOUBLE) AS label"))
-    learner.fit(examples).save(path)
+    return learner.fit(examples)
 
 
 def with_risk(rows: DataFrame, model_path: str) -> DataFrame:

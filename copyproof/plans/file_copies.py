@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from copyproof.frames import local_frame, union_all
 from copyproof.functions.sql import literal, quoted
 from copyproof.model import Table
-from copyproof.sources.filesystem import result_path
+from copyproof.sources.filesystem import Location, replacing, result_path
 from copyproof.sources.formats import UNREADABLE, read_files, write_files
 from copyproof.sources.reports import write_report
 
@@ -19,20 +19,24 @@ _VERDICT_SCHEMA = (
 
 def export_files(rows: DataFrame, output_dir: str, storage: str) -> DataFrame:
     """Write a folder named after the format and return its records as read back."""
-    path = result_path(rows.sparkSession, output_dir, storage)
-    write_files(rows, path, storage)
+    with replacing(rows.sparkSession, output_dir, storage) as draft:
+        write_files(rows, draft, storage)
+    path = result_path(output_dir, storage)
     return read_files(rows.sparkSession, path, storage, rows.schema, strict=False)
 
 
 def export_table(rows: DataFrame, output_dir: str, name: str, partition: str) -> DataFrame:
     """Create a new catalog table, partitioned by an aliased expression, and return it."""
-    spark = rows.sparkSession
+    spark, path = rows.sparkSession, result_path(output_dir, name)
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"the table {name} exists already")
+    Location(spark, path).set_aside()
     partitioned = rows.selectExpr("*", partition)
     partitioned.write.saveAsTable(
         name,
         format="parquet",
         partitionBy=partitioned.columns[-1],
-        path=result_path(spark, output_dir, name),
+        path=path,
     )
     return spark.table(name)
 

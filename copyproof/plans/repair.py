@@ -1,23 +1,27 @@
 """Repairs of a copy, row by row or range by range. The compared tables are never written to."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from copyproof.frames import in_parallel, local_frame
-from copyproof.functions.canonical import converted
-from copyproof.functions.sql import quoted
+from copyproof.frames import in_parallel, local_frame, task_count
+from copyproof.functions.sql import exprs, quoted
 from copyproof.model import Table, TablePair
 from copyproof.operators.joins import lookup
 from copyproof.operators.key_ranges import SourceRanges
-from copyproof.operators.matching import cells_of
+from copyproof.operators.matching import as_target_columns
+from copyproof.operators.range_search import with_range_number
 from copyproof.operators.rows import key_statuses, row_diff
 from copyproof.scratch import Saved
-from copyproof.sources.filesystem import result_path
+from copyproof.sources.filesystem import Location, draft_of, replacing, result_path
 from copyproof.sources.reports import write_report, write_table
 
+_RANGE = "_key_range"
+_BOUNDS_FILE = "_bounds.json"
 _ACTIONS = ("insert", "delete", "replace")
 _REPAIR_SCHEMA = (
     "pair string, keys_inserted bigint, keys_deleted bigint, keys_replaced bigint, "
@@ -29,8 +33,9 @@ _RELOAD_SCHEMA = "chunk_id bigint, rows_removed bigint, rows_after bigint, chunk
 def repair_targets(pairs: Sequence[TablePair], output_dir: str) -> DataFrame:
     """Merge the fewest corrections into a stored copy of each target, then reconcile that copy.
 
-    Writes ``corrections/<pair>`` and the table ``repaired/<pair>``. The copy keeps the target's
-    types, so ``keys_still_different`` counts the rows whose values those types cannot hold.
+    Writes ``corrections/<pair>`` and the table ``repaired/<pair>``. If that table is there already,
+    it is what gets repaired. The copy keeps the target's types, so ``keys_still_different`` counts
+    the rows whose values those types cannot hold.
     """
     spark = pairs[0].source.sparkSession
     results = in_parallel(spark, lambda pair: _repair(pair, output_dir), pairs)
@@ -38,6 +43,9 @@ def repair_targets(pairs: Sequence[TablePair], output_dir: str) -> DataFrame:
 
 
 def _repair(pair: TablePair, output_dir: str) -> tuple:
+    spark, path = pair.source.sparkSession, result_path(f"{output_dir}/repaired", pair.name)
+    if Location(spark, path).exists():
+        pair = replace(pair, target=spark.read.schema(pair.target.schema).parquet(path))
     action = """CASE status WHEN 'missing' THEN 'insert' WHEN 'extra' THEN 'delete'
         ELSE 'replace' END"""
     corrections = Saved(
@@ -53,7 +61,7 @@ def _repair(pair: TablePair, output_dir: str) -> tuple:
         return rows.drop("_row_key")
 
     kept = corrected(pair.side("target"), "left_anti")
-    fetched = corrected(pair.side("source"), "left_semi").selectExpr(*_as_target_columns(pair))
+    fetched = corrected(pair.side("source"), "left_semi").selectExpr(*as_target_columns(pair))
     copy = write_table(kept.union(fetched), f"{output_dir}/repaired", pair.name)
     corrections.discard()
 
@@ -72,39 +80,58 @@ class Reloaded(NamedTuple):
 def reload_mismatched_ranges(pair: TablePair, output_dir: str) -> Reloaded:
     """Repair a stored copy of the target by loading its mismatched key ranges again.
 
-    No rows are matched and none are shuffled. The copy, named after the pair, keeps the mismatched
-    ranges in a partition of their own, and only that partition is overwritten from the source.
+    The first run stores the copy under the pair's name, with a partition for each of the source's
+    key ranges and their bounds. Every run compares that copy with the source over those bounds and
+    exchanges only the partitions that differ. A run that dies midway is finished by the next.
     """
+    spark, (source, target) = pair.source.sparkSession, pair.tables
+    path = result_path(output_dir, pair.name)
+    if not Location(spark, path).exists():
+        _store_by_range(pair, output_dir)
+    bounds = json.loads(Location(spark, f"{path}/{_BOUNDS_FILE}").read_text())
+    placed = with_range_number(source.rows, source.sort_key, bounds, _RANGE)
+    stored = spark.read.schema(target.rows.withColumn(_RANGE, F.lit(0).cast("long")).schema)
+
+    wanted, before = _range_totals(placed, source), _range_totals(stored.parquet(path), target)
+    stale = sorted({number for number, _ in wanted.items() ^ before.items()})
+    is_stale = F.col(_RANGE).isin(stale)
+    with draft_of(spark, path) as draft:
+        fresh = placed.where(is_stale).selectExpr(*as_target_columns(pair), _RANGE)
+        _write_by_range(fresh, target, draft)
+        for number in stale:
+            partition = Location(spark, f"{path}/{_RANGE}={number}")
+            if number in wanted:
+                partition.replace_with(f"{draft}/{_RANGE}={number}")
+            else:
+                partition.set_aside()
+
+    copy = stored.parquet(path)
+    after = _range_totals(copy.where(is_stale), target)
+    if differing := [number for number in stale if after.get(number) != wanted.get(number)]:
+        raise RuntimeError(f"ranges {differing} of {pair.name} still differ after the reload")
+    replaced = [(n, before.get(n, (0, 0))[0], *after.get(n, (0, 0))) for n in stale]
+    return Reloaded(copy.drop(_RANGE), local_frame(spark, replaced, _RELOAD_SCHEMA))
+
+
+def _store_by_range(pair: TablePair, output_dir: str) -> None:
     spark, (source, target) = pair.source.sparkSession, pair.tables
     ranges = SourceRanges([source])
+    bounds = ranges.bounds[pair.name]
+    ranges.discard()
+    with replacing(spark, output_dir, pair.name) as draft:
+        placed = with_range_number(target.rows, target.sort_key, bounds, _RANGE)
+        _write_by_range(placed, target, draft)
+        Location(spark, f"{draft}/{_BOUNDS_FILE}").write_text(json.dumps(bounds))
 
-    def compared(rows: DataFrame) -> dict[int, Row]:
-        return {row.chunk_id: row for row in ranges.compare([target.with_rows(rows)]).collect()}
 
-    before = compared(target.rows)
-    stale = sorted(chunk for chunk, totals in before.items() if totals.verdict == "DIFF")
-    is_stale = f"_range IN ({', '.join(map(str, stale))})" if stale else "false"
+def _write_by_range(rows: DataFrame, target: Table, path: str) -> None:
+    """A range gets one file, unless it is so large that several tasks must share it."""
+    spread = F.expr(f"xxhash64({target.row_text})")
+    dealt = rows.repartitionByRange(task_count(rows.sparkSession), _RANGE, spread)
+    dealt.write.parquet(path, partitionBy=_RANGE)
 
-    path = result_path(spark, output_dir, pair.name)
-    marked = ranges.place(target).selectExpr("* EXCEPT (_range)", f"{is_stale} AS reloaded")
-    marked.write.parquet(path, partitionBy="reloaded")
-    if stale:
-        fresh = ranges.place(source).where(is_stale).selectExpr(*_as_target_columns(pair))
-        fresh.write.parquet(f"{path}/reloaded=true", mode="overwrite")
 
-    copy = spark.read.schema(marked.schema).parquet(path).drop("reloaded")
-    after = compared(copy)
-    if differing := sorted(chunk for chunk, totals in after.items() if totals.verdict == "DIFF"):
-        raise RuntimeError(f"ranges {differing} of {pair.name} still differ after the reload")
-    stored = {chunk: (row.rows_target, row.chunk_sum_target) for chunk, row in after.items()}
-    replaced = [(chunk, before[chunk].rows_target, *stored.get(chunk, (0, 0))) for chunk in stale]
-    return Reloaded(copy, local_frame(spark, replaced, _RELOAD_SCHEMA))
-
-
-def _as_target_columns(pair: TablePair) -> list[str]:
-    """Expressions that give a source row the target's names and types."""
-    return [
-        f"{converted(quoted(cell.name), cell.source.dataType, cell.target.dataType)} "
-        f"AS {quoted(cell.target.name)}"
-        for cell in cells_of(pair)
-    ]
+def _range_totals(rows: DataFrame, table: Table) -> dict[int, tuple[int, int]]:
+    """The row count and checksum of each range that has rows."""
+    totals = rows.groupBy(_RANGE).agg(*exprs("count(1)", f"sum({table.row_hash})"))
+    return {number: (count, checksum) for number, count, checksum in totals.collect()}

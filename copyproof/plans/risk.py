@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from copyproof.model import TablePair
 from copyproof.operators import learning
 from copyproof.scratch import Saved
-from copyproof.sources.filesystem import result_path
+from copyproof.sources.filesystem import replacing
 
 # A quarter of the keys, and the same quarter in every run.
 _HELD_OUT = "left(md5(row_key), 1) < '4'"
@@ -27,9 +27,12 @@ def learn_mismatch_risk(
     )
     held_out = examples.rows.where(_HELD_OUT)
     if training_rows := examples.measures["training_rows"]:
-        path = result_path(pair.source.sparkSession, output_dir, "risk_model")
-        learning.fit_risk_model(examples.rows.where(f"NOT {_HELD_OUT}"), training_rows, path)
-        scored = learning.with_risk(held_out, path)
+        model = learning.fit_risk_model(examples.rows.where(f"NOT {_HELD_OUT}"), training_rows)
+        with replacing(pair.source.sparkSession, output_dir, "risk_model") as draft:
+            model.save(draft)
+        scored = learning.with_risk(held_out, f"{output_dir}/risk_model")
     else:
         scored = held_out.selectExpr("*", "0D AS risk")
-    return scored.selectExpr(*map(source.column, pair.keys), "damaged", "risk")
+    result = Saved(scored.selectExpr(*map(source.column, pair.keys), "damaged", "risk"))
+    examples.discard()
+    return result.rows

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -54,6 +56,11 @@ class Location:
         self._files.mkdirs(archive)
         self._rename(self._path, self._new_path(archive, f"{self._path.getName()}-{stamp}"))
 
+    def replace_with(self, draft: str) -> None:
+        """Move a finished result here, setting aside what was here."""
+        self.set_aside()
+        self._rename(self._new_path(draft), self._path)
+
     def delete(self) -> None:
         """Remove the path. This is only for scratch folders that the caller itself has made."""
         self._files.delete(self._path, True)
@@ -63,10 +70,30 @@ class Location:
             raise OSError(f"cannot rename {old.toString()} to {new.toString()}")
 
 
-def result_path(spark: SparkSession, output_dir: str, name: str) -> str:
-    """A free path for the result ``name`` in a folder. An earlier result is set aside."""
+def result_path(output_dir: str, name: str) -> str:
+    """The path of the result ``name`` in a folder."""
     if not name or name.startswith((".", "_")) or any(mark in name for mark in "/\\:"):
         raise ValueError(f"{name!r} cannot name a result")
-    path = f"{output_dir}/{name}"
-    Location(spark, path).set_aside()
-    return path
+    return f"{output_dir}/{name}"
+
+
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path next to the given one. Whatever the block leaves there is removed."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    try:
+        yield draft
+    finally:
+        Location(spark, draft).delete()
+
+
+@contextmanager
+def replacing(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+    """A path to write the result ``name`` to. It takes its place only if the block succeeds.
+
+    Until then an earlier result stays readable, so the new one may be computed from it.
+    """
+    path = result_path(output_dir, name)
+    with draft_of(spark, path) as draft:
+        yield draft
+        Location(spark, path).replace_with(draft)

@@ -1,7 +1,7 @@
 """Results in an output folder: CSV reports for people and Parquet tables for further jobs.
 
 A result replaces the last one of its name, also when it is empty, so that old findings are never
-mistaken for new ones. The replaced result moves to ``_earlier``; nothing is deleted.
+mistaken for new ones. Only once it is complete does the last one move to ``_earlier``.
 """
 
 from collections.abc import Mapping
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from copyproof.frames import in_parallel
-from copyproof.sources.filesystem import result_path
+from copyproof.sources.filesystem import replacing
 from copyproof.sources.formats import read_files, write_files
 
 
 def write_report(rows: DataFrame, output_dir: str, name: str) -> None:
     """Write the folder ``name`` of CSV files, each with a header."""
-    write_files(rows, result_path(rows.sparkSession, output_dir, name), "csv")
+    with replacing(rows.sparkSession, output_dir, name) as draft:
+        write_files(rows, draft, "csv")
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str) -> None:
@@ -31,6 +32,6 @@ def read_report(spark: SparkSession, output_dir: str, name: str, schema: StructT
 def write_table(rows: DataFrame, output_dir: str, name: str, *partition_by: str) -> DataFrame:
     """Write the Parquet table ``name`` and return it as read back."""
     spark = rows.sparkSession
-    path = result_path(spark, output_dir, name)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    with replacing(spark, output_dir, name) as draft:
+        rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")

@@ -22,14 +22,13 @@ def test_a_repair_fixes_all_that_the_types_can_hold(spark, tmp_path):
         ("id",),
     )
     repaired = [(1, 0.1, DAY, "kept"), (2, 0.1, DAY, "x"), (3, 0.1, DAY, "x")]
-    for attempt, counts in [("first", (1, 1, 1)), ("second", (0, 0, 1))]:
-        result = repair_targets([pair], f"{tmp_path}/{attempt}").drop("checksum_after")
+    first = {"2": "replace", "3": "insert", "∅": "delete"}
+    for counts, actions in [((1, 1, 1), first), ((0, 0, 1), {"3": "replace"})]:
+        result = repair_targets([pair], str(tmp_path)).drop("checksum_after")
         assert rows_of(result) == [("t", *counts, 3, 1)]
-        pair = replace(pair, target=spark.read.parquet(f"{tmp_path}/{attempt}/repaired/t"))
-        assert_same_rows(pair.target, repaired)
-    corrections = report_rows(tmp_path / "first" / "corrections" / "t")
-    actions = {row["row_key"]: row["action"] for row in corrections}
-    assert actions == {"2": "replace", "3": "insert", "∅": "delete"}
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/repaired/t"), repaired)
+        corrections = report_rows(tmp_path / "corrections" / "t")
+        assert {row["row_key"]: row["action"] for row in corrections} == actions
 
 
 def test_values_that_a_type_would_alter_are_found_beforehand(spark):
@@ -44,12 +43,22 @@ def test_a_reload_replaces_only_mismatched_ranges_and_only_once(spark, tmp_path)
     source = [(key, "x ") for key in range(30)]
     target = [(key, "x") for key in [*range(1, 30), None]]
     pair = make_pair(spark, "id int, note string", source, target, chunks=3)
-    reloaded = reload_mismatched_ranges(pair, f"{tmp_path}/first")
+    reloaded = reload_mismatched_ranges(pair, str(tmp_path))
     assert rows_of(reloaded.ranges.drop("chunk_sum_after")) == [(1, 9, 10), (3, 11, 10)]
     assert_same_rows(reloaded.copy, source[:10] + target[9:19] + source[20:])
 
-    again = reload_mismatched_ranges(replace(pair, target=reloaded.copy), f"{tmp_path}/second")
-    assert again.ranges.isEmpty()
+    def stored_files() -> set:
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob("t/*=*/*.parquet")}
+
+    files = stored_files()
+    assert reload_mismatched_ranges(pair, str(tmp_path)).ranges.isEmpty()
+    assert stored_files() == files
+
+    # The source loses its whole middle range. The stored bounds still hold.
+    shrunk = replace(pair, source=pair.source.where("id NOT BETWEEN 10 AND 19"))
+    assert rows_of(reload_mismatched_ranges(shrunk, str(tmp_path)).ranges) == [(2, 10, 0, 0)]
+    untouched = {file for file in files if not file[0].parent.name.endswith("=2")}
+    assert stored_files() == untouched != files
 
 
 def test_a_reload_from_an_empty_source_empties_the_copy(spark, tmp_path):

@@ -12,6 +12,7 @@ from copyproof.plans.file_copies import export_files, export_table, verify_copie
 from copyproof.scratch import shared_folder
 from copyproof.sources.filesystem import result_path
 from copyproof.sources.formats import read_files
+from copyproof.sources.reports import write_table
 from copyproof.sources.stores import CatalogStore, FolderStore, TableNotFound
 from copyproof.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, report_rows, rows_of
@@ -59,9 +60,18 @@ def test_names_cannot_leave_a_store(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_earlier"])
-def test_names_cannot_leave_an_output_folder(spark, tmp_path, name):
+def test_names_cannot_leave_an_output_folder(tmp_path, name):
     with pytest.raises(ValueError):
-        result_path(spark, str(tmp_path), name)
+        result_path(str(tmp_path), name)
+
+
+def test_a_result_stays_in_place_until_its_replacement_is_whole(spark, tmp_path):
+    first = write_table(spark.range(2), str(tmp_path), "t")
+    second = write_table(first.selectExpr("id + 1 AS id"), str(tmp_path), "t")
+    with pytest.raises(Exception, match="on purpose"):
+        write_table(second.where("raise_error('on purpose') IS NULL"), str(tmp_path), "t")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/t"), [(1,), (2,)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_earlier", "t"]
 
 
 def test_versions_count_once_and_survive_compaction(spark, tmp_path):
