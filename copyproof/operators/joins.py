@@ -1,4 +1,4 @@
-"""Joining many rows to one fact per key, when a single key may own much of the rows."""
+"""Joins for when a single key may own much of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from copyproof.frames import task_count
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
+TILE_ROWS = 500
 _PROBE_FRACTION = 0.01
 
 
@@ -48,6 +49,31 @@ def lookup(
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many rows on both sides.
+
+    Such a key's pairs are cut into tiles of about ``TILE_ROWS`` a side, which spread over the
+    cluster. A row travels once for each tile that it takes part in.
+    """
+    on = list(on)
+
+    def tile_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.expr(f"count(1) DIV {TILE_ROWS} + 1 AS {name}"))
+
+    grid = tile_counts(left, "_x_tiles").join(tile_counts(right, "_y_tiles"), on)
+
+    def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
+        placed = rows.join(grid, on).selectExpr(
+            "* EXCEPT (_x_tiles, _y_tiles)",
+            f"pmod(xxhash64(*), {own}_tiles) AS {own}",
+            f"explode(sequence(0L, {across}_tiles - 1)) AS {across}",
+        )
+        return placed.repartition(task_count(rows.sparkSession), *on, "_x", "_y")
+
+    joined = tiled(left, "_x", "_y").join(tiled(right, "_y", "_x"), [*on, "_x", "_y"])
+    return joined.drop("_x", "_y")
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     """Hashes of the most frequent keys, null included, fixed so that both sides see the same."""
     keys = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(fraction=_PROBE_FRACTION, seed=1)

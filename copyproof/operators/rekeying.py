@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from copyproof.frames import union_all
 from copyproof.functions.sql import exprs
 from copyproof.model import SIDES, Table, TablePair, stack
-from copyproof.operators.joins import lookup
+from copyproof.operators.joins import lookup, tiled_join
 from copyproof.operators.similar_names import near_names, nearest_names
 from copyproof.scratch import Saved
 
@@ -90,16 +90,16 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 def _candidate_sets(strays: DataFrame, near: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``stray`` keys that are candidates for each contact, and for each day and lost name."""
     named = strays.selectExpr("day AS block", "name AS other_name", "id AS stray")
-    by_name = near.join(named, ["block", "other_name"]).selectExpr("block AS day", "name", "stray")
-    return strays.selectExpr("contact", "id AS stray").dropna().distinct(), by_name.distinct()
+    pairs = tiled_join(near, named.distinct(), ["block", "other_name"])
+    by_name = Saved(pairs.selectExpr("block AS day", "name", "stray").distinct()).rows
+    return strays.selectExpr("contact", "id AS stray").dropna().distinct(), by_name
 
 
 def _overlaps(lost: DataFrame, by_contact: DataFrame, by_name: DataFrame) -> DataFrame:
     """How many keys are candidates in both ways. The smaller set is looked up in the larger."""
     profiles = lost.selectExpr(*_PROFILE, "with_contact <= with_name AS few_contacts").distinct()
     in_both = union_all(
-        profiles.where(condition)
-        .join(listed, listed.columns[:-1])
+        tiled_join(profiles.where(condition), listed, listed.columns[:-1])
         .join(other, other.columns, "left_semi")
         .select(*_PROFILE)
         for condition, listed, other in [

@@ -6,17 +6,20 @@ Both searches take frames of distinct ``block`` and ``name``. They return ``bloc
 
 from pyspark.sql import DataFrame
 
-from copyproof.frames import task_count
+from copyproof.frames import union_all
 from copyproof.functions.sql import exprs
+from copyproof.operators.joins import tiled_join
+from copyproof.scratch import Saved
 
-_TILE_NAMES = 500
+_RADIUS_STEP = 8
 
 
 def near_names(names: DataFrame, others: DataFrame, max_distance: int) -> DataFrame:
     """All pairs within ``max_distance`` edits, found through an index instead of trying each.
 
     Cut into one segment more than there may be edits, a name keeps at least one segment intact, at
-    a position that can move only a little (Li et al., "Pass-Join", 2011).
+    a position that can move only a little (Li et al., "Pass-Join", 2011). Names that all share a
+    segment, such as a common prefix, are compared in tiles.
     """
     segments = max_distance + 1
 
@@ -39,10 +42,10 @@ def near_names(names: DataFrame, others: DataFrame, max_distance: int) -> DataFr
         if abs(growth - shift) <= max_distance - segment
     ]
     index = with_signatures(others, [(segment, 0, 0) for segment in range(segments)])
+    index = index.withColumnRenamed("name", "other_name")
     distance = f"levenshtein(name, other_name, {max_distance:d}) AS distance"
     return (
-        with_signatures(names, probes)
-        .join(index.withColumnRenamed("name", "other_name"), ["block", "signature"])
+        tiled_join(with_signatures(names, probes), index, ["block", "signature"])
         .selectExpr("* EXCEPT (signature)", distance)
         .where("distance >= 0")
         .distinct()
@@ -52,33 +55,29 @@ def near_names(names: DataFrame, others: DataFrame, max_distance: int) -> DataFr
 def nearest_names(names: DataFrame, others: DataFrame, tie_break: str) -> DataFrame:
     """The nearest other name however far it is; ties go to the least ``tie_break`` of ``others``.
 
-    No index can bound this search, so it is meant for the names that ``near_names`` left over. A
-    large block is cut into tiles that spread over the cluster, and each task passes on only the
-    best match it saw for each name.
+    No index can bound this search, so it is meant for the names that ``near_names`` left over. The
+    radius widens in steps, each for the names that have found nothing yet. A step skips pairs whose
+    lengths are too far apart, and gives up on a pair as soon as it exceeds the radius.
     """
-
-    def tile_counts(rows: DataFrame, name: str) -> DataFrame:
-        counts = rows.groupBy("block").count()
-        return counts.selectExpr("block", f"count DIV {_TILE_NAMES} + 1 AS {name}")
-
-    grid = tile_counts(names, "x_tiles").join(tile_counts(others, "y_tiles"), "block")
-
-    def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
-        placed = rows.join(grid, "block").selectExpr(
-            "* EXCEPT (x_tiles, y_tiles)",
-            f"pmod(xxhash64(name), {own}_tiles) AS {own}",
-            f"explode(sequence(0L, {across}_tiles - 1)) AS {across}",
+    candidates = others.withColumnRenamed("name", "other_name")
+    searching = Saved(names.join(others.select("block").distinct(), "block", "left_semi"))
+    pending, left, radius, found = searching.rows, searching.count, 1, []
+    while left or not found:
+        radius *= _RADIUS_STEP
+        distance = f"levenshtein(name, other_name, {radius}) AS distance"
+        # Grouping by distance first is a hash aggregation; a struct's minimum would sort all pairs.
+        nearest = Saved(
+            tiled_join(pending, candidates, ["block"])
+            .where(f"abs(length(name) - length(other_name)) <= {radius}")
+            .groupBy("block", "name", *exprs(distance))
+            .agg(*exprs(f"min({tie_break}) AS {tie_break}"))
+            .groupBy("block", "name")
+            .agg(*exprs(f"min(struct(distance, {tie_break})) FILTER (WHERE distance >= 0) AS best"))
+            .where("best IS NOT NULL")
+            .select("block", "name", "best.*")
         )
-        return placed.repartition(task_count(rows.sparkSession), "block", "x", "y")
-
-    candidates = tiled(others, "y", "x").withColumnRenamed("name", "other_name")
-    # Grouping by distance first is a hash aggregation; a struct's minimum would sort all pairs.
-    return (
-        tiled(names, "x", "y")
-        .join(candidates, ["block", "x", "y"])
-        .groupBy("block", "name", *exprs("levenshtein(name, other_name) AS distance"))
-        .agg(*exprs(f"min({tie_break}) AS {tie_break}"))
-        .groupBy("block", "name")
-        .agg(*exprs(f"min(struct(distance, {tie_break})) AS best"))
-        .select("block", "name", "best.*")
-    )
+        found.append(nearest.rows)
+        pending = pending.join(nearest.rows, ["block", "name"], "left_anti")
+        left -= nearest.count
+    searching.discard()
+    return union_all(found)

@@ -5,7 +5,7 @@ from datetime import date
 
 from copyproof.billing.integrity import match_rekeyed_accounts
 from copyproof.frames import local_frame
-from copyproof.operators import similar_names
+from copyproof.operators import joins, similar_names
 from copyproof.operators.rekeying import match_rekeyed
 from tests.support import assert_same_rows, make_pair, rows_of, run_sql
 
@@ -57,8 +57,38 @@ def test_the_index_finds_exactly_the_near_names(spark):
     assert_same_rows(similar_names.near_names(*frames, 2), expected)
 
 
+def test_names_with_one_prefix_and_one_day_are_spread_over_tasks(spark, monkeypatch):
+    joined = []
+
+    def recorded(*arguments):
+        joined.append(joins.tiled_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    monkeypatch.setattr(similar_names, "tiled_join", recorded)
+    names, others = (
+        spark.range(*span).selectExpr("1 AS block", "'customer ' || left(md5(hex(id)), 12) AS name")
+        for span in [(0, 200), (199, 400)]
+    )
+    assert similar_names.near_names(names, others, 2).count() == 1
+    loads = joined[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    pairs = [count for _, count in rows_of(loads)]
+    assert sum(pairs) >= 40_000 and max(pairs) < sum(pairs) / 3
+
+
+def test_the_radius_widens_until_every_name_has_its_nearest(spark):
+    names = [(1, "a" * n) for n in (1, 30, 700)] + [(2, "alone")]
+    others = [(1, "ab", 5), (1, "ba", 4), (1, "c" * 100, 3)]
+    found = similar_names.nearest_names(
+        local_frame(spark, names, "block int, name string"),
+        local_frame(spark, others, "block int, name string, id int"),
+        "id",
+    )
+    assert_same_rows(found.select("distance", "id"), [(1, 4), (29, 4), (699, 4)])
+
+
 def test_shared_contacts_repeated_keys_and_nulls(spark, monkeypatch):
-    monkeypatch.setattr(similar_names, "_TILE_NAMES", 5)
+    monkeypatch.setattr(joins, "TILE_ROWS", 5)
     chance = random.Random(5)
 
     def person(key: int | None, name: str | None) -> tuple:
