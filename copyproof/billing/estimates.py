@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from copyproof.billing import tables
 from copyproof.model import both_sides
-from copyproof.operators import key_filter, learning, sketches
+from copyproof.operators import key_bitmap, learning, sketches
 from copyproof.plans import risk
 from copyproof.scratch import new_folder
 from copyproof.sources.reports import write_table
@@ -40,11 +40,11 @@ def approx_diff_size(
 def approx_missing_screen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Charges that are certainly lost, found with the stored ``key_filter`` of the target."""
+    """Charges that are certainly lost, found with the stored ``key_bitmap`` of the target."""
     source, target = tables.pair(spark, data_dir, "charges").tables
     output_dir = output_dir or new_folder(spark, "sketches")
-    stored = write_table(key_filter.build_key_filter(target), output_dir, "key_filter")
-    return key_filter.keys_not_in_filter(source, stored)
+    stored = write_table(key_bitmap.build_key_bitmap(target), output_dir, "key_bitmap")
+    return key_bitmap.keys_not_in_bitmap(source, stored)
 
 
 def learn_mismatch_risk(

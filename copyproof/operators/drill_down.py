@@ -1,19 +1,21 @@
 """From mismatched checksums down to slices and rows that a person can inspect."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copyproof.frames import in_parallel, union_all
 from copyproof.functions.digests import md5_prefix
-from copyproof.functions.sql import exprs
+from copyproof.functions.sql import exprs, literal
 from copyproof.model import TablePair, both_sides, per_side, stack
 from copyproof.operators.checksums import CHUNK_DIFFERS
 from copyproof.operators.chunking import cut_into_pieces, locate_rows
 from copyproof.operators.joins import lookup
 from copyproof.operators.rows import row_diff
-from copyproof.scratch import Saved
+from copyproof.scratch import MAX_BROADCAST_ROWS, Saved
 
 _SLICE_TOTALS = ("rows_source", "rows_target", "sum_source", "sum_target")
 
@@ -76,21 +78,16 @@ def narrow_mismatches(
     """Split differing slices sixteen ways, again and again, until each is small.
 
     A slice holds the rows whose key digest starts with its ``prefix``. It is final once neither
-    side has over ``max_rows`` rows or the prefix has ``max_digits`` digits. The slices of all
-    depths are rolled up from one scan, instead of scanning once per split.
+    side has over ``max_rows`` rows or the prefix has ``max_digits`` digits. One scan adds up the
+    slices of the depth at which a typical one is small, and these are rolled up level by level. A
+    second scan is needed only for what lies in differing slices that are still too large there.
     """
     if not 1 <= max_digits <= 15:
         raise ValueError("max_digits must be between 1 and 15")
-    differing = Saved(
-        _slices(pairs, max_digits)
-        .where("rows_source != rows_target OR sum_source != sum_target")
-        .selectExpr(
-            "pair",
-            "lower(lpad(hex(slice), depth, '0')) AS prefix",
-            *_SLICE_TOTALS,
-            f"greatest(rows_source, rows_target) > {max_rows:d} AND depth < {max_digits} AS split",
-        )
-    ).rows
+    of_pair = partial(_differing_slices, max_rows=max_rows, max_digits=max_digits)
+    differing = union_all(in_parallel(pairs[0].source.sparkSession, of_pair, pairs)).selectExpr(
+        "pair", "lower(lpad(hex(slice), depth, '0')) AS prefix", *_SLICE_TOTALS, "split"
+    )
 
     split = differing.where("split").selectExpr("pair", "prefix AS parent", "true AS parent_split")
     slices = (
@@ -105,17 +102,37 @@ def narrow_mismatches(
     return final.select("pair", "prefix", *_SLICE_TOTALS)
 
 
-def _slices(pairs: Sequence[TablePair], digits: int) -> DataFrame:
+def _differing_slices(pair: TablePair, max_rows: int, max_digits: int) -> DataFrame:
+    def differing(slices: DataFrame) -> DataFrame:
+        too_large = f"greatest(rows_source, rows_target) > {max_rows:d} AND depth < {max_digits}"
+        return slices.where("rows_source != rows_target OR sum_source != sum_target").selectExpr(
+            f"{literal(pair.name)} AS pair", "*", f"{too_large} AS split"
+        )
+
     rows = stack(
-        both_sides(pairs),
-        lambda t: [f"{md5_prefix(t.row_key, digits)} AS leaf", f"{t.row_hash} AS row_hash"],
-    )
-    leaves = rows.groupBy("pair", "leaf").agg(
-        *exprs(*per_side("count(1)", "rows"), *per_side("sum(row_hash)", "sum", "0"))
-    )
-    return (
-        leaves.selectExpr("*", f"explode(sequence(1, {digits})) AS depth")
-        .selectExpr("*", f"shiftright(leaf, 4 * ({digits} - depth)) AS slice")
-        .groupBy("pair", "depth", "slice")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _SLICE_TOTALS)))
+        pair.tables,
+        lambda t: [f"{md5_prefix(t.row_key, max_digits)} AS leaf", f"{t.row_hash} AS row_hash"],
     )
+    row_count = max(pair.source.count(), pair.target.count())
+    depth = next((d for d in range(1, max_digits) if 2 * row_count <= max_rows * 16**d), max_digits)
+    placed = rows.selectExpr("*", f"shiftright(leaf, {4 * (max_digits - depth)}) AS slice")
+    is_crowded = f"split AND depth = {depth}"
+    upper = Saved(differing(_rolled_up(placed, depth, 1)), f"count_if({is_crowded}) AS crowded")
+    if not upper.measures["crowded"]:
+        return upper.rows
+
+    crowded = upper.rows.where(is_crowded).select("slice")
+    few = upper.measures["crowded"] <= MAX_BROADCAST_ROWS
+    within = lookup(placed, crowded, ["slice"], "left_semi", fits_broadcast=few)
+    lower = _rolled_up(within.withColumn("slice", F.col("leaf")), max_digits, depth + 1)
+    return upper.rows.union(Saved(differing(lower)).rows)
+
+
+def _rolled_up(rows: DataFrame, depth: int, top: int) -> DataFrame:
+    """The totals of the rows' slices, and of all that hold them, up to the depth ``top``."""
+    totals = exprs(*per_side("count(1)", "rows"), *per_side("sum(row_hash)", "sum", "0"))
+    sums = exprs(*(f"sum({name}) AS {name}" for name in _SLICE_TOTALS))
+    levels = [rows.groupBy("slice").agg(*totals)]
+    for _ in range(depth - top):
+        levels.append(levels[-1].groupBy(*exprs("shiftright(slice, 4) AS slice")).agg(*sums))
+    return union_all(each.withColumn("depth", F.lit(depth - up)) for up, each in enumerate(levels))

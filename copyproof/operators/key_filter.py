@@ -2,6 +2,7 @@
 
 It is a blocked filter (Putze, Sanders and Singler, 2007): a key picks one block of eight words and
 sets one bit in each. At two bytes a key, about one absent key in a thousand passes as present.
+It suits long or scattered keys. Rising integers are summed up more cheaply by ``key_bitmap``.
 """
 
 from pyspark.sql import DataFrame

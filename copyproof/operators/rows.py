@@ -8,14 +8,18 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from copyproof.frames import in_parallel
 from copyproof.functions.digests import FINGERPRINT, fingerprint, row_hash
 from copyproof.functions.sql import exprs, literal, quoted
 from copyproof.model import Table, TablePair, both_sides, per_side, stack
 from copyproof.operators.normalize import canonical_rows
-from copyproof.scratch import Saved
+from copyproof.scratch import MAX_BROADCAST_ROWS, Saved
 
-SCREEN_SLICES = 65_536
+ROWS_PER_SLICE = 16
+# With a bit for each slice, 64 to a row, all suspects together stay within a broadcast.
+MAX_SLICES = 64 * MAX_BROADCAST_ROWS
 
 
 def key_statuses(tables: Iterable[Table]) -> DataFrame:
@@ -61,29 +65,12 @@ def row_diff(pairs: Sequence[TablePair]) -> DataFrame:
 def screened_row_diff(pairs: Sequence[TablePair]) -> DataFrame:
     """The result of ``row_diff``, for copies that are expected to be nearly right.
 
-    A first scan adds up fingerprints in a fixed number of slices. The second shuffles only the rows
-    of slices that don't balance, so a hundred bad keys cost a shuffle of 0.2% of the rows. With
-    more bad keys than slices, the first scan is wasted.
+    A first scan adds up fingerprints in slices of a few dozen rows, and the second shuffles only
+    the rows of slices that don't balance. Neighbouring integer keys share a slice, so that tasks
+    can add them up before the shuffle. If most slices hold a bad key, the first scan is wasted.
     """
-
-    def in_slices(table: Table) -> str:
-        return f"pmod(xxhash64({table.row_key}), {SCREEN_SLICES}) AS _slice"
-
-    tables = both_sides(pairs)
-    sums = (
-        stack(tables, lambda table: [in_slices(table), f"{table.row_text} AS row_text"])
-        .selectExpr("pair", "side", "_slice", *fingerprint("row_text"))
-        .groupBy("pair", "_slice")
-        .agg(*exprs(f"{_same_bag()} AS balanced"))
-    )
-    suspects = Saved(sums.where("NOT balanced"))
-
-    def narrowed(table: Table) -> Table:
-        own = suspects.rows.where(f"pair = {literal(table.pair)}").select("_slice")
-        rows = table.rows.selectExpr("*", in_slices(table))
-        return table.with_rows(rows.join(F.broadcast(own), "_slice", "left_semi").drop("_slice"))
-
-    return _findings(map(narrowed, tables))
+    spark = pairs[0].source.sparkSession
+    return _findings(table for tables in in_parallel(spark, _suspects, pairs) for table in tables)
 
 
 def keyless_diff(pair: TablePair) -> DataFrame:
@@ -114,6 +101,36 @@ def bundle_compare(pairs: Sequence[TablePair], owner: str) -> DataFrame:
     )
 
 
+def _suspects(pair: TablePair) -> list[Table]:
+    """Both sides, cut down to the slices whose fingerprints don't add up alike."""
+    slices = min(pair.source.count() // ROWS_PER_SLICE + 1, MAX_SLICES)
+    by_number = all(isinstance(t.key_fields[0].dataType, IntegralType) for t in pair.tables)
+
+    def in_slices(table: Table) -> str:
+        near = f"{table.column(table.keys[0])} DIV {ROWS_PER_SLICE}" if by_number else table.row_key
+        return f"pmod(xxhash64({near}), {slices}L) AS _slice"
+
+    word, bit = "shiftright(_slice, 6)", "shiftleft(1L, CAST(_slice & 63 AS INT))"
+    marks = Saved(
+        stack(pair.tables, lambda table: [in_slices(table), f"{table.row_text} AS row_text"])
+        .selectExpr("side", "_slice", *fingerprint("row_text"))
+        .groupBy("_slice")
+        .agg(*exprs(f"{_same_bag()} AS balanced"))
+        .where("NOT balanced")
+        .groupBy(*exprs(f"{word} AS _word"))
+        .agg(*exprs(f"bit_or({bit}) AS _marks"))
+    )
+    is_marked = F.expr(f"{word} = _word AND (_marks & {bit}) != 0")
+    return [
+        table.with_rows(
+            table.rows.selectExpr("*", in_slices(table))
+            .join(F.broadcast(marks.rows), is_marked, "left_semi")
+            .drop("_slice")
+        )
+        for table in pair.tables
+    ]
+
+
 def _findings(tables: Iterable[Table]) -> DataFrame:
     findings = key_statuses(tables).where("status IS NOT NULL")
     return findings.drop("checksum_source", "checksum_target")
