@@ -45,7 +45,7 @@ class ChecksumLedger:
     def __init__(self, spark: SparkSession, state_dir: str, table: Table, feed: ChangeFeed) -> None:
         self._table = table
         self._feed = feed
-        self._keys = VersionedTable(spark, f"{state_dir}/keys", _total_per_key)
+        self._keys = VersionedTable(spark, f"{state_dir}/keys", _total_per_key, key="row_key")
         self._chunks = VersionedTable(spark, f"{state_dir}/checksums")
         entries = table.rows.selectExpr(
             f"{table.row_key} AS row_key",
@@ -73,7 +73,7 @@ class ChecksumLedger:
             f"if({deleted}, 0L, {self._table.row_hash}) AS new_sum",
         )
         corrections = (
-            self._keys.read_unmerged()
+            self._keys.read_near(offered)
             .join(offered.select("row_key").distinct(), "row_key", "left_semi")
             .unionByName(offered, allowMissingColumns=True)
             .groupBy("row_key")

@@ -7,14 +7,18 @@ and simply run again. There must be one writer at a time.
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from copyproof.sources.filesystem import Location
 
 COMPACT_AFTER = 32
+_LOOKUP_RANGES = 32
 
 
 class _Version(NamedTuple):
@@ -29,7 +33,8 @@ class VersionedTable:
     ``merge`` folds rows with the same key into one, keeps the columns, and gives the same result
     when applied in stages. Adding a batch therefore costs as much as the batch, not the table.
     Every ``compact_after`` batches the merged content is written as a new full version; folders
-    before it are no longer read and can be left to a retention rule.
+    before it are no longer read and can be left to a retention rule. With a ``key``, each version's
+    files hold separate ranges of that column in order, which ``read_near`` makes use of.
     """
 
     def __init__(
@@ -37,12 +42,14 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = COMPACT_AFTER,
+        compact_after: int | None = None,
+        key: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._merge = merge
-        self._compact_after = compact_after
+        self._compact_after = compact_after or COMPACT_AFTER
+        self._key = key
         self._schema: StructType | None = None
         self._versions: list[_Version] = []
         self.refresh()
@@ -89,6 +96,22 @@ class VersionedTable:
         """The rows that ``read`` merges, for a caller that filters or folds them by itself."""
         return self._load(self._live_versions())
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The part of ``read_unmerged`` that has the non-null keys of these rows, and some more.
+
+        The keys are condensed into a few ranges, for which the scan skips all other row groups.
+        """
+        key = F.col(self._key)
+        ranges = (
+            rows.select(key)
+            .repartitionByRange(_LOOKUP_RANGES, key)
+            .withColumn("_part", F.spark_partition_id())
+            .groupBy("_part")
+            .agg(F.min(key), F.max(key))
+        )
+        near = (key.between(low, high) for _, low, high in ranges.collect() if low is not None)
+        return self.read_unmerged().where(reduce(or_, near, F.lit(False)))
+
     def read_last_batch(self) -> DataFrame:
         """The rows that were added last."""
         return self._load([version for version in self._versions if not version.is_full][-1:])
@@ -107,6 +130,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+        if self._key:
+            rows = rows.repartitionByRange(self._key).sortWithinPartitions(self._key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         try:
             writer.parquet(folder)

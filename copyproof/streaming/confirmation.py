@@ -23,7 +23,7 @@ class Confirmations(StreamJob):
     def __init__(self, spark: SparkSession, state_dir: str, feed: ChangeFeed) -> None:
         super().__init__(spark, state_dir)
         self._feed = feed
-        self._evidence = self.table("evidence", _per_content)
+        self._evidence = self.table("evidence", _per_content, key="key")
         self._items = self.table("items", _latest_per_key)
 
     def prepare(self, changes: DataFrame, landed: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class Confirmations(StreamJob):
         self._evidence.add(_per_content(batch), number)
         touched = Saved(self._evidence.read_last_batch().select("key").distinct())
         evidence = lookup(
-            self._evidence.read_unmerged(),
+            self._evidence.read_near(touched.rows),
             touched.rows,
             ["key"],
             "left_semi",

@@ -47,9 +47,12 @@ class StreamJob(ABC):
         """Store one batch of the prepared stream."""
 
     def table(
-        self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        key: str | None = None,
     ) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.state_dir}/{name}", merge)
+        return VersionedTable(self.spark, f"{self.state_dir}/{name}", merge, key=key)
 
 
 def drain(batch: DataFrame) -> None:

@@ -14,6 +14,8 @@ class OrphanWatch(StreamJob):
     """Appends each insert or update without a parent to the table ``alerts``, exactly once.
 
     The parent keys are read once, when the job is created. A null in the key is always an orphan.
+    Repeats are recognised from a compacted list of the alerted positions, of which a batch reads
+    only the part around its own.
     """
 
     def __init__(
@@ -28,6 +30,7 @@ class OrphanWatch(StreamJob):
         self._feed = feed
         self._columns = fk.child_columns
         self._alerts = self.table("alerts")
+        self._alerted = self.table("alerted", lambda rows: rows, key=quoted(feed.position))
         keys = parent.selectExpr(*map(quoted, fk.parent_columns)).toDF(*fk.child_columns)
         self._parents = Saved(keys.distinct())
 
@@ -40,9 +43,10 @@ class OrphanWatch(StreamJob):
         orphans = lookup(
             batch, parents.rows, self._columns, "left_anti", fits_broadcast=parents.fits_broadcast
         ).dropDuplicates([position])
-        if self._alerts.exists:
-            orphans = orphans.join(self._alerts.read(), position, "left_anti")
+        if self._alerted.exists:
+            orphans = orphans.join(self._alerted.read_near(batch), position, "left_anti")
         self._alerts.add(orphans.selectExpr(*map(quoted, batch.columns)), number)
+        self._alerted.add(self._alerts.read_last_batch().select(quoted(position)), number)
 
     def alerts(self) -> DataFrame:
         return self._alerts.read()
