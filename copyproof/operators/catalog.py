@@ -64,8 +64,8 @@ def discover_tables(
     catalog: Catalog, schema: str | None = None, default_chunks: int = DEFAULT_CHUNKS
 ) -> DataFrame:
     """The source tables that have a primary key, with its columns and the copy's expected name."""
-    declared = _in_schema(catalog.constraints_on("source", "primary"), schema)
-    keys = with_column_names(catalog, declared)
+    catalog = Catalog(*(_in_schema(entries, schema) for entries in catalog))
+    keys = with_column_names(catalog, catalog.constraints_on("source", "primary"))
     tables = keys.groupBy(*TABLE).agg(*exprs("min_by(key_columns, constraint_name) AS key_columns"))
     return tables.selectExpr(
         "schema_name AS source_schema",
@@ -94,9 +94,10 @@ def discover_foreign_keys(catalog: Catalog, schema: str | None = None) -> DataFr
 
 def discover_constraints(catalog: Catalog, schema: str | None = None) -> DataFrame:
     """The target's rules within one table, as ``kind`` primary, unique or not_null."""
-    declared = _in_schema(catalog.constraints_on("target", "primary", "unique"), schema)
+    catalog = Catalog(*(_in_schema(entries, schema) for entries in catalog))
+    declared = catalog.constraints_on("target", "primary", "unique")
     keys = with_column_names(catalog, declared).select(*TABLE, "kind", "key_columns")
-    required = _in_schema(catalog.columns_on("target"), schema).where("NOT is_nullable")
+    required = catalog.columns_on("target").where("NOT is_nullable")
     return keys.union(required.selectExpr(*TABLE, "'not_null'", "array(column_name)")).distinct()
 
 

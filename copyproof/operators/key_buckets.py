@@ -6,14 +6,14 @@ The borders come from a sample and are fixed as constants, so a retried task put
 same bucket. They decide how evenly the work is spread and have no effect on any result.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from copyproof.frames import task_count, union_all
 from copyproof.functions.sql import literal
-from copyproof.model import Table, stack
+from copyproof.model import Table
 from copyproof.operators.range_search import with_range_number
 
 MAX_BUCKETS = 65_536
@@ -53,18 +53,24 @@ def with_key_buckets(
 
 
 def _sampled_borders(tables: Sequence[Table], wanted: int, row_count: int | None) -> list[str]:
+    # A frame that is keyed in several ways is counted and sampled once for all of them.
+    uses = defaultdict(list)
+    for table in tables:
+        uses[id(table.rows)].append(table)
     if row_count is None:
-        row_count = union_all(table.rows.select() for table in tables).count()
+        weights = union_all(same[0].rows.selectExpr(f"{len(same)} AS n") for same in uses.values())
+        (row_count,) = weights.selectExpr("coalesce(sum(n), 0)").first()
     for_balance = _BUCKETS_PER_TASK * task_count(tables[0].rows.sparkSession)
     buckets = max(wanted, for_balance, row_count // MAX_BUCKET_ROWS)
     buckets = min(buckets, MAX_BUCKETS, row_count // MIN_BUCKET_ROWS)
     if buckets <= 1:
         return []
     fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / row_count)
-    samples = (
-        table.with_rows(table.rows.sample(fraction=fraction, seed=MAX_BUCKETS * place))
-        for place, table in enumerate(tables)
+    sampled = union_all(
+        same[0]
+        .rows.sample(fraction=fraction, seed=MAX_BUCKETS * place)
+        .selectExpr(f"explode(array({', '.join(table.sort_key for table in same)})) AS key")
+        for place, same in enumerate(uses.values())
     )
-    sampled = stack(samples, lambda table: [f"{table.sort_key} AS key"]).select("key")
     keys = sorted(sampled.toArrow()["key"].to_pylist())
     return [keys[len(keys) * border // buckets] for border in range(1, buckets)] if keys else []

@@ -1,6 +1,7 @@
 """Reading and checksumming through JDBC, with an in-memory Derby database in the test's own JVM."""
 
 import uuid
+from datetime import date, datetime
 
 import pytest
 
@@ -13,7 +14,7 @@ from copyproof.plans.outcomes import PairSpec
 from copyproof.plans.reconcile import Reconciler
 from copyproof.sources import dictionary
 from copyproof.sources.dialects import DERBY, DERBY_FUNCTIONS
-from copyproof.sources.jdbc import Connection, IncompleteRead, JdbcStore
+from copyproof.sources.jdbc import Connection, IncompleteRead, JdbcStore, constant
 from copyproof.sources.pushdown import partial_checksums
 from copyproof.sources.stores import TableNotFound
 from tests.support import assert_same_rows, report_rows, row_hash, rows_of
@@ -48,6 +49,29 @@ def test_text_keys_with_quotes(store):
         store.open("app", 't" --')
 
 
+@pytest.mark.parametrize(
+    ("data_type", "value"),
+    [
+        ("DATE", "'2024-03-1{}'"),
+        ("TIMESTAMP", "'2024-03-09 02:30:00.00000{}'"),
+        ("DOUBLE", "0.{}E-7"),
+        ("CHAR(2) FOR BIT DATA", "X'ff0{}'"),
+    ],
+)
+def test_time_float_and_binary_keys_are_read_in_ranges(store, data_type, value):
+    values = ", ".join(f"({value.format(n)})" for n in range(8))
+    store.execute([f"CREATE TABLE t (id {data_type})", f"INSERT INTO t VALUES {values}"])
+    tasks = store.open("app", "t").scan("id").selectExpr("spark_partition_id() AS task")
+    assert [size for _, size in rows_of(tasks.groupBy("task").count())] == [2] * 4
+
+
+def test_constants_are_spelled_for_their_database():
+    assert constant(date(2024, 2, 29), "oracle") == "DATE '2024-02-29'"
+    assert constant(datetime(2024, 2, 29, 1), "postgresql") == "TIMESTAMP '2024-02-29 01:00:00'"
+    assert constant(b"'", "oracle") == "HEXTORAW('27')"
+    assert constant(b"'", "postgresql") == "decode('27', 'hex')"
+
+
 def test_connection_settings_stay_out_of_reports(spark, tmp_path):
     # The address and the credentials are made up for the test.
     connection = Connection("jdbc:nosuch://db.example/x", {"user": "auditor", "password": "sesame"})

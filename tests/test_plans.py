@@ -44,7 +44,7 @@ def test_strata_are_cut_down_before_the_shuffle(spark, data_dir, monkeypatch):
     assert re.search(r"WindowGroupLimit .* Partial", plans[0])
 
 
-def test_the_schema_filter_reaches_the_catalog_scan(spark, data_dir, configure):
+def test_the_schema_filter_reaches_both_catalog_scans(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(discover_tables(tables.catalog(spark, data_dir), "BILLING"))
-    assert "EqualTo(schema_name,BILLING)" in plan
+    assert plan.count("EqualTo(schema_name,BILLING)") == plan.count("FileScan") == 2
