@@ -1,6 +1,8 @@
 """Whole reconciliation runs, and the row counts that they start with."""
 
 from contextlib import suppress
+from functools import partial
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,13 @@ from copyproof.frames import in_parallel, local_frame, union_all
 from copyproof.functions.sql import literal
 from copyproof.model import DEFAULT_CHUNKS, SIDES, both_sides
 from copyproof.operators import counts
-from copyproof.plans.audit import audit_foreign_keys, audit_report_name
+from copyproof.plans.audit import attempt_audit, audit_report_name
+from copyproof.plans.configured_run import run_with_settings
 from copyproof.plans.outcomes import PairSpec
 from copyproof.plans.reconcile import Reconciler, RunStopped
+from copyproof.plans.run_reports import count_summary
 from copyproof.scratch import new_folder
+from copyproof.settings import Settings
 from copyproof.sources.reports import read_report, write_report
 
 SIZE_GATE = 50_000
@@ -106,6 +111,7 @@ def reconcile_with_fk_reports(
     """Run a manifest and the foreign-key audit, and return all report rows as read back.
 
     The two run side by side and write their own reports, so a failed audit harms no other report.
+    It leaves its error in its own, and returns no rows.
     """
     output_dir = output_dir or new_folder(spark, "reports")
 
@@ -116,8 +122,9 @@ def reconcile_with_fk_reports(
     def run_audit() -> dict[str, DataFrame]:
         if fk_schema is None:
             return {}
-        catalog, target = tables.catalog(spark, data_dir), tables.store(spark, data_dir, "target")
-        report = audit_foreign_keys(catalog, target, fk_schema, output_dir)
+        catalog = partial(tables.catalog, spark, data_dir)
+        target = tables.store(spark, data_dir, "target")
+        report = attempt_audit(spark, catalog, target, fk_schema, output_dir)
         return {audit_report_name(fk_schema): report}
 
     reports, audits = in_parallel(spark, lambda step: step(), [run_manifest, run_audit])
@@ -126,7 +133,34 @@ def reconcile_with_fk_reports(
         stored = read_report(spark, output_dir, name, (reports | audits)[name].schema)
         shaped = stored.selectExpr(f"{literal(name)} AS report", *columns)
         rows = rows.unionByName(shaped, allowMissingColumns=True)
-    return rows
+    return rows.where("subject IS NOT NULL")
+
+
+def reconcile_from_settings(
+    spark: SparkSession,
+    data_dir: str,
+    manifest: str = tables.MANIFEST,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run a manifest under ``cutover.toml``, and list every chunk of each entry's two sides.
+
+    A side without chunks, as of an entry that is missing or failed, has one row without figures.
+    """
+    settings = Settings.parse(
+        files(__package__).joinpath("cutover.toml").read_text(encoding="utf-8"),
+        data_dir=data_dir,
+        output_dir=output_dir or new_folder(spark, "reports"),
+    )
+    result, _ = run_with_settings(spark, settings, _manifest_lines(spark, data_dir, manifest))
+    sides = result.pairs.selectExpr(
+        "line_no",
+        """stack(2,
+            'source', source_schema, source_table, status, rows_source,
+            'target', target_schema, target_table, status, rows_target
+        ) AS (side, schema_name, table_name, status, rows_exact)""",
+    )
+    chunks = result.reports["recon_chunks"].drop("pair", "schema_name", "table_name")
+    return sides.join(chunks, ["line_no", "side"], "left")
 
 
 def reconcile_size_gated(
@@ -194,7 +228,8 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both row counts of every pair with a verdict. Writes them as ``recon_summary``."""
-    summary = spark.createDataFrame(row_counts(spark, data_dir).toArrow()).coalesce(1)
+    found = {(pair, side): count for pair, side, count in row_counts(spark, data_dir).collect()}
+    summary = count_summary(spark, _PAIRS, found)
     write_report(summary, output_dir or new_folder(spark, "reports"), "recon_summary")
     return counts.compare_counts(summary)
 

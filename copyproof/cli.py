@@ -6,10 +6,9 @@ The exit status is 0 if every table matches and every audited foreign key holds,
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
-from copyproof.operators.mapping import empty_as_null
-from copyproof.plans.audit import audit_foreign_keys
-from copyproof.plans.reconcile import Reconciler
+from copyproof.plans.configured_run import run_with_settings
 from copyproof.session import build_session
 from copyproof.settings import Settings
 from copyproof.sources.manifest import read_manifest_lines
@@ -27,40 +26,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
 
     spark = build_session()
-    reconciler = Reconciler(
-        spark,
-        settings.source.store(spark),
-        settings.target.store(spark),
-        max_rows=settings.max_rows,
-        state_dir=arguments.state_dir,
-        concurrency=settings.concurrency,
-        prepare=empty_as_null if settings.empty_as_null else None,
-    )
-    if arguments.manifest:
-        lines = read_manifest_lines(spark, arguments.manifest)
-        result = reconciler.run_manifest(
-            lines, settings.output_dir, settings.default_chunks, arguments.strict
-        )
-    else:
-        result = reconciler.run_schema(
-            settings.catalog(spark, "source"),
-            settings.source.schema,
-            settings.target.schema,
-            settings.output_dir,
-            settings.default_chunks,
-        )
-    accepted = result.accepted
-
-    if arguments.fk_schema:
-        audit = audit_foreign_keys(
-            settings.catalog(spark, "target"),
-            reconciler.target,
-            arguments.fk_schema,
-            settings.output_dir,
-            settings.nulls_are_orphans,
-            settings.concurrency,
-        )
-        accepted &= audit.where("orphan_rows IS DISTINCT FROM 0").isEmpty()
+    lines = read_manifest_lines(spark, arguments.manifest) if arguments.manifest else None
+    settings = replace(settings, fk_schema=arguments.fk_schema or settings.fk_schema)
+    _, accepted = run_with_settings(spark, settings, lines, arguments.state_dir, arguments.strict)
     verdict = "accepted" if accepted else "not accepted"
     log.info("%s; reports are in %s", verdict, settings.output_dir)
     return 0 if accepted else 1

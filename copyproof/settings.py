@@ -1,5 +1,6 @@
 """The settings file of a command-line run. ``examples/settings.toml`` shows every entry."""
 
+import json
 import os
 import tomllib
 from dataclasses import dataclass, field
@@ -29,6 +30,7 @@ class SideSettings:
     folder: str | None = None
     layout: str = "{schema}/{table}"
     storage: str = "parquet"
+    only_schema: str | None = None
     spark_catalog: str | None = None
 
     def store(self, spark: SparkSession) -> TableStore:
@@ -39,7 +41,9 @@ class SideSettings:
                 options["password"] = os.environ[self.password_variable]
             return JdbcStore(spark, Connection(self.url, options), fold_case, self.connections)
         if self.folder:
-            return FolderStore(spark, self.folder, self.layout, self.storage, fold_case)
+            return FolderStore(
+                spark, self.folder, self.layout, self.storage, fold_case, self.only_schema
+            )
         return CatalogStore(spark, self.spark_catalog)
 
 
@@ -52,14 +56,29 @@ class Settings:
     max_rows: int | None = None
     concurrency: int = DEFAULT_CONCURRENCY
     empty_as_null: bool = False
+    key_order: str = "value"
+    fk_schema: str | None = None
     nulls_are_orphans: bool = True
     catalog_columns: str | None = None
     catalog_constraints: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.key_order not in ("value", "text"):
+            raise ValueError(f"key_order must be value or text, not {self.key_order!r}")
+
     @classmethod
     def load(cls, path: str) -> "Settings":
-        """Read a TOML file. An unknown entry is an error, so that a typo cannot pass unseen."""
-        entries = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return cls.parse(Path(path).read_text(encoding="utf-8"))
+
+    @classmethod
+    def parse(cls, text: str, **places: str) -> "Settings":
+        """Read TOML. An unknown entry is an error, so that a typo cannot pass unseen.
+
+        Within quotes, ``${name}`` stands for one of the ``places``.
+        """
+        for name, place in places.items():
+            text = text.replace(f"${{{name}}}", json.dumps(place, ensure_ascii=False)[1:-1])
+        entries = tomllib.loads(text)
         source, target = (SideSettings(**entries.pop(side)) for side in ("source", "target"))
         return cls(source, target, **entries)
 

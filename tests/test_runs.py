@@ -8,7 +8,7 @@ from copyproof import Catalog, ForeignKey
 from copyproof.cli import main
 from copyproof.frames import local_frame
 from copyproof.operators.integrity import count_orphans
-from copyproof.plans.audit import audit_foreign_keys
+from copyproof.plans.audit import audit_foreign_keys, foreign_keys_hold
 from copyproof.plans.outcomes import PairSpec
 from copyproof.plans.reconcile import InvalidManifest, Reconciler, RunStopped
 from copyproof.settings import Settings
@@ -185,8 +185,21 @@ def test_the_command_line(spark, data_dir, tmp_path, monkeypatch):
     assert main(arguments) == 0
     (result,) = report_rows(tmp_path / "out" / "pair_results")
     assert (result["pair"], result["status"]) == ("tables.txt:2", "MATCH")
-    assert main([*arguments, "--fk-schema", "billing"]) == 1
-    assert len(report_rows(tmp_path / "out" / "fk_orphans_billing")) == 5
+
+    # The source's only orphans are null keys. They are reported, but fail nothing.
+    assert main([*arguments, "--fk-schema", "billing"]) == 0
+    audit = report_rows(tmp_path / "out" / "fk_orphans_billing")
+    assert len(audit) == 5 and any(row["orphan_rows"] != "0" for row in audit)
+
+
+@pytest.mark.parametrize(
+    ("counts", "nulls_are_orphans", "holds"),
+    [((2, 2), True, True), ((3, 2), True, False)]
+    + [((2, 2), False, False), ((None, None), True, False)],
+)
+def test_only_real_orphans_and_failed_checks_break_a_key(spark, counts, nulls_are_orphans, holds):
+    report = local_frame(spark, [(0, 0), counts], "orphan_rows long, null_key_rows long")
+    assert foreign_keys_hold(report, nulls_are_orphans) == holds
 
 
 def test_the_example_settings_load_and_keep_the_password_out_of_sight(spark, monkeypatch):
