@@ -23,14 +23,21 @@ def hierarchy_compare(pair: TablePair, parent_column: str) -> DataFrame:
     )
 
 
-def family_readiness(owners: Table, parent_column: str, bundles: DataFrame) -> DataFrame:
+def family_readiness(owners: TablePair, parent_column: str, bundles: DataFrame) -> DataFrame:
     """Roll the result of ``bundle_compare`` up to the top owner, the ``root``, of each hierarchy.
 
     A family is ``ready`` only if all its members are, because they refer to each other and must be
-    switched over together. Owners whose parents lead to no root form one family with a null root.
+    switched over together. An owner that only the target has belongs to the family of its parent
+    there, and so blocks it. Owners whose parents lead to no root form one family with a null root.
     """
     (key,) = owners.keys
-    members = _places([owners], key, parent_column).selectExpr(f"id AS {quoted(key)}", "root")
+    source, target = (
+        table.rows.selectExpr(table.column(key), table.column(parent_column)).toDF("id", "above")
+        for table in owners.tables
+    )
+    strays = target.distinct().join(source.select("id").distinct(), "id", "left_anti")
+    everyone = owners.side("source").with_rows(source.union(strays))
+    members = _places([everyone], "id", "above").selectExpr(f"id AS {quoted(key)}", "root")
     totals = exprs(
         "count(1) AS members",
         "count_if(NOT ready) AS blocked_members",
