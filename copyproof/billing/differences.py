@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from copyproof.billing import tables
 from copyproof.frames import local_frame
-from copyproof.model import TablePair
-from copyproof.operators import cells, patterns, rows, sampling
+from copyproof.model import Table, TablePair
+from copyproof.operators import cells, column_search, hotspots, patterns, rows, sampling
 from copyproof.operators.mapping import align_columns
 from copyproof.scratch import new_folder
 from copyproof.sources.reports import write_report
@@ -109,3 +109,26 @@ def compare_reshaped_invoices(
     write_report(unpaired, output_dir or new_folder(spark, "reports"), "unpaired_columns")
     differing = rows.row_diff([aligned.pair])
     return differing.selectExpr("try_cast(row_key AS BIGINT) AS invoice_id", "status")
+
+
+def damage_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, codes and dates, alone or combined, whose invoices are damaged unusually often."""
+    invoices = tables.pair(spark, data_dir, "invoices")
+    source = invoices.side("source")
+    traits = {
+        "account_text": source.text("account_id"),
+        "status_text": source.text("status"),
+        "currency_text": source.text("currency"),
+        "issue_month": f"trunc({source.day('issued_at')}, 'MONTH')",
+        "update_day": source.day("updated_at"),
+    }
+    return hotspots.damage_hotspots(invoices, traits)
+
+
+def infer_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which column of the meters became which, in a copy that renamed and reordered them."""
+    source, target = tables.read_all(spark, data_dir, "src_meters", "tgt_meters")
+    return column_search.infer_column_mapping(
+        Table("meters", "source", source, ("meter_id",)),
+        Table("meters", "target", target, ("device_id",)),
+    )

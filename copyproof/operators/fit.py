@@ -12,20 +12,34 @@ from copyproof.model import SIDES, Catalog, Table, TablePair
 from copyproof.operators.matching import Cell, cells_of
 
 
-def length_fit_check(catalog: Catalog, target_schema: str, sources: Sequence[Table]) -> DataFrame:
-    """Count source texts that exceed the lengths declared by the target table of the pair's name.
-
-    The limits are fetched first, one per text column, so that unlimited columns are never read.
-    """
-    texts = {t.pair: [f.name for f in t.fields if kind_of(f.dataType) == "string"] for t in sources}
+def declared_lengths(
+    catalog: Catalog, target_schema: str, sources: Sequence[Table]
+) -> dict[tuple[str, str], int]:
+    """By pair and text column, the length that the target table of the pair's name allows."""
+    texts = [(t.pair, f.name) for t in sources for f in t.fields if kind_of(f.dataType) == "string"]
     declared = catalog.columns_on("target").where(
         (F.col("schema_name") == target_schema)
-        & F.col("table_name").isin(list(texts))
-        & F.col("column_name").isin([name for names in texts.values() for name in names])
+        & F.col("table_name").isin([table.pair for table in sources])
+        & F.col("max_length").isNotNull()
     )
     shortest = declared.groupBy("table_name", "column_name").min("max_length").collect()
-    limits = {(table, column): limit for table, column, limit in shortest if limit is not None}
+    return {(table, column): limit for table, column, limit in shortest if (table, column) in texts}
+
+
+def is_too_long(column: str, limit: int) -> str:
+    """Padding doesn't count, since the target drops it."""
+    return f"length(rtrim({quoted(column)})) > {limit:d}"
 
+
+def is_altered(cell: Cell) -> str:
+    """Whether a source value overflows the target's type or has another canonical text in it."""
+    value, old, new = quoted(cell.name), cell.source.dataType, cell.target.dataType
+    return f"{cell_text(value, old)} != {cell_text(converted(value, old, new, 'try_cast'), new)}"
+
+
+def length_fit_check(catalog: Catalog, target_schema: str, sources: Sequence[Table]) -> DataFrame:
+    """Count source texts that exceed their ``declared_lengths``. Unlimited columns aren't read."""
+    limits = declared_lengths(catalog, target_schema, sources)
     schema = "pair string, column_name string, max_length int, longest int, rows_too_long bigint"
     results = [local_frame(catalog.columns.sparkSession, [], schema)]
     for table in sources:
@@ -34,10 +48,10 @@ def length_fit_check(catalog: Catalog, target_schema: str, sources: Sequence[Tab
                 "column_name": literal(name),
                 "max_length": str(limit),
                 "longest": f"max(length(rtrim({quoted(name)})))",
-                "rows_too_long": f"count_if(length(rtrim({quoted(name)})) > {limit})",
+                "rows_too_long": f"count_if({is_too_long(name, limit)})",
             }
-            for name in texts[table.pair]
-            if (limit := limits.get((table.pair, name))) is not None
+            for (pair, name), limit in limits.items()
+            if pair == table.pair
         ]
         if checks:
             results.append(table.rows.selectExpr(literal(table.pair), one_row_each(checks)))
@@ -52,12 +66,10 @@ def type_fit_check(pairs: Sequence[TablePair]) -> DataFrame:
     """
 
     def check(cell: Cell) -> dict[str, str]:
-        value, old, new = quoted(cell.name), cell.source.dataType, cell.target.dataType
-        loaded = cell_text(converted(value, old, new, cast="try_cast"), new)
         return {
             "column_name": literal(cell.name),
             **{f"{s}_type": literal(cell.field(s).dataType.simpleString()) for s in SIDES},
-            "rows_altered": f"count_if({cell_text(value, old)} != {loaded})",
+            "rows_altered": f"count_if({is_altered(cell)})",
         }
 
     schema = (
