@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from copyproof.operators import key_buckets
 from copyproof.session import build_session
 from tests.rough_tables import write_rough_tables
+from tests.tiny_billing import write_tiny_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +52,14 @@ def rough_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A billing database of a few rows."""
+    folder = tmp_path_factory.mktemp("tiny")
+    write_tiny_tables(data_dir, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting for the length of one test."""

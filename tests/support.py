@@ -4,6 +4,7 @@ import csv
 import hashlib
 import math
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -50,6 +51,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows, "an empty result proves nothing"
     assert result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))
 
@@ -62,6 +64,29 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def stage_totals(spark: SparkSession, work: Callable[[], object]) -> Counter:
+    """The ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of the jobs of ``work``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return max(map(int, jobs.head().stageIds().mkString(",").split(","))) + 1
+
+    spark.range(1).count()
+    first = next_stage()
+    work()
+    spark.range(0, 1, 1, 1).where("id < 0").collect()
+    totals = Counter()
+    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage() - 1)):
+        totals.update(
+            rows_read=stage.inputRecords(),
+            rows_shuffled=stage.shuffleWriteRecords(),
+            bytes_shuffled=stage.shuffleWriteBytes(),
+        )
+    return totals
+
+
 def report_rows(folder: Path) -> list[dict[str, str]]:
     """A report as a plain CSV reader sees it. It must have files, each with a header."""
     files = sorted(folder.glob("*.csv"))
