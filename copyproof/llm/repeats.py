@@ -164,7 +164,10 @@ class _Block:
         yield self._message(*self._with_texts(segments.take(np.isin(segments.keys, keys[~hot]))))
 
         crowd, texts, is_copy = self._with_texts(segments.take(np.isin(segments.keys, keys[hot])))
-        yield self._message(crowd.take(is_copy), texts.filter(is_copy), is_copy[is_copy])
+        # Any bucket can send a copy's span back, so each block turns to a different one.
+        own_key = self._keys(np.full(np.count_nonzero(is_copy), self._number, np.uint64))
+        copies = crowd.take(is_copy)._replace(keys=own_key)
+        yield self._message(copies, texts.filter(is_copy), is_copy[is_copy])
         originals = crowd.take(~is_copy)
         for first, last in stretches(offsets_of(originals.n_windows), _WINDOWS_AT_ONCE // 4):
             yield self._message(*self._with_texts(self._singly(originals.take(slice(first, last)))))
