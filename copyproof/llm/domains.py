@@ -1,4 +1,4 @@
-"""A naive Bayes classifier on pairs of bytes, which tells what shares of a text lie in which domain."""
+"""A naive Bayes classifier on pairs of bytes, for the shares of a text in each domain."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass

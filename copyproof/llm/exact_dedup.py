@@ -54,7 +54,7 @@ def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """One row of each text, with all its columns. Copies of frequent texts go before the shuffle."""
+    """One row of each text, with all its columns. Frequent copies go before the shuffle."""
     digest, winner, place = (unused_name(docs, name) for name in ("digest", "winner", "place"))
     digests = _digests(docs)
     winners = heavy_hitters(digests, counters).select("digest", "winner").toDF(digest, winner)

@@ -169,7 +169,8 @@ def _sum_over(profiles: DataFrame, measure) -> np.ndarray:
             sums = measure(batch["n_tokens"].to_numpy(), _matrix(batch["posteriors"]))
             yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
-    parts = profiles.select("n_tokens", "posteriors").mapInArrow(per_batch, "place long, value double")
+    needed = profiles.select("n_tokens", "posteriors")
+    parts = needed.mapInArrow(per_batch, "place long, value double")
     return np.array([value for _, value in sorted(parts.groupBy("place").sum("value").collect())])
 
 

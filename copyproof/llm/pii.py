@@ -107,16 +107,18 @@ def redact_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
 def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
     """The lowest score, from even odds up, above which enough held-out candidates are right."""
-    borders = [0.5, *np.unique(scores[scores > 0.5]).tolist()]
-    precise = (b for b in borders if (above := labels[scores >= b]).size and above.mean() >= precision)
-    return next(precise, _NEVER)
+    for border in [0.5, *np.unique(scores[scores > 0.5]).tolist()]:
+        above = labels[scores >= border]
+        if above.size and above.mean() >= precision:
+            return border
+    return _NEVER
 
 
 def _spans(detector: Detector) -> str:
-    """Sorting puts each span after any that holds it, so a running maximum shows the nested ones."""
+    """Sorting puts each span after any that holds it, so a running maximum shows nested ones."""
 
     def sortable(doubt: str) -> str:
-        return record({"start": "c.start", "minus_end": "-c.stop", "doubt": doubt, "kind": "c.kind"})
+        return f"struct(c.start AS start, -c.stop AS minus_end, {doubt} AS doubt, c.kind AS kind)"
 
     thresholds = f"array({', '.join(f'{border!r}D' for border in detector.thresholds)})"
     doubt = let(f"1 - {detector.trees.probability_sql('features')}", features="c.features")
@@ -127,12 +129,11 @@ def _spans(detector: Detector) -> str:
     listed = record(
         {"start": "s.start", "kind": "s.kind", "end": "-s.minus_end", "certain": "s.doubt < 0"}
     )
-    named = record(
-        {"kind": f"{_KIND_NAMES}[s.kind]", "start": "s.start", "end": "s.end", "certain": "s.certain"}
-    )
+    unchanged = {name: f"s.{name}" for name in ("start", "end", "certain")}
+    named = record({"kind": f"{_KIND_NAMES}[s.kind]", **unchanged})
     return let(
         f"transform(sort_array(transform(outermost, s -> {listed})), s -> {named})",
         ordered=f"sort_array(concat({certain}, {accepted}))",
-        farthest=running("ordered.minus_end", "least({}, {})"),
-        outermost="filter(ordered, (s, i) -> s.doubt < 0 OR i = 0 OR s.minus_end < farthest[i - 1])",
+        reach=running("ordered.minus_end", "least({}, {})"),
+        outermost="filter(ordered, (s, i) -> s.doubt < 0 OR i = 0 OR s.minus_end < reach[i - 1])",
     )

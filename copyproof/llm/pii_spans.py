@@ -17,7 +17,8 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 _CONTEXT_CHARS = 32
 _DIGITS = "regexp_replace(m.value, '[^0-9]', '')"
 _OCTETS_FIT = """forall(
-    regexp_extract_all(m.value, '[0-9]+', 0), part -> coalesce(try_cast(part AS INT) <= 255, false))"""
+    regexp_extract_all(m.value, '[0-9]+', 0),
+    part -> coalesce(try_cast(part AS INT) <= 255, false))"""
 _PASSES_LUHN = f"""aggregate(
     transform(regexp_extract_all(reverse({_DIGITS}), '.', 0),
         (digit, i) -> (ascii(digit) - ascii('0')) * (1 + i % 2)),
@@ -79,7 +80,7 @@ CUES = {
 }
 COUNTER_CUES = (
     "order|invoice|isbn|version|build|commit|checksum|sha|md5|serial|tracking|part no|sku|total|"
-    "timestamp|doi|page|revision|bestell|rechnung|commande|facture|pedido"
+    "timestamp|doi|page|revision|bestellung|rechnung|commande|facture|pedido"
 )
 
 
@@ -91,10 +92,11 @@ def _has(part: str, regex: str) -> str:
     return f"c.{part} RLIKE {literal(regex)}"
 
 
-_OWN_CUE = " ".join(
-    f"WHEN {KINDS.index(kind)} THEN {_has('before', rf'(?iu)(?<!\p{{L}})(?:{cues})')}"
-    for kind, cues in CUES.items()
-)
+def _follows(words: str) -> str:
+    return _has("before", rf"(?iu)(?<!\p{{L}})(?:{words})")
+
+
+_OWN_CUE = " ".join(f"WHEN {KINDS.index(kind)} THEN {_follows(CUES[kind])}" for kind in CUES)
 
 # What the trees know about a candidate ``c``.
 FEATURES = {
@@ -115,7 +117,7 @@ FEATURES = {
     "octets_fit": let(_OCTETS_FIT, m="c"),
     "passes_luhn": let(f"length(m.value) < 40 AND {_PASSES_LUHN}", m="c"),
     "cue_before": f"CASE c.kind {_OWN_CUE} END",
-    "counter_cue_before": _has("before", rf"(?iu)(?<!\p{{L}})(?:{COUNTER_CUES})(?:ung)?(?!\p{{L}})"),
+    "counter_cue_before": _follows(rf"(?:{COUNTER_CUES})(?!\p{{L}})"),
     "assigned": _has("before", r"""[=:] ?["']?$"""),
     "joined_before": _has("before", r"[\w$€£#/.-]$"),
     "joined_after": _has("after", r"^(?:\w|[.,/-]\d)"),
@@ -140,7 +142,8 @@ def candidate_spans() -> str:
     described = record(
         {"kind": "c.kind", "start": "c.start", "stop": "c.stop", "features": f"array({features})"}
     )
-    return f"transform({_search(GENERATORS, lambda kind: {'kind': kind} | parts)}, c -> {described})"
+    candidates = _search(GENERATORS, lambda kind: {"kind": kind} | parts)
+    return f"transform({candidates}, c -> {described})"
 
 
 def _search(patterns: tuple[Pattern, ...], fields: Callable[[str], dict[str, str]]) -> str:

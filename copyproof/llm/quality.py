@@ -135,7 +135,8 @@ def _verdict(rules: Sequence[Rule], stop_words: Iterable[str]) -> str:
         words=f"regexp_extract_all(body, {_WORD}, 0)",
         lines=f"filter(split(body, '\\n'), line -> line RLIKE {_WORD})",
         **{name: f"CAST({count} AS BIGINT)" for name, count in (base | further).items()},
-        base_failed=f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words",
+        base_failed=f"""n_words < {MIN_WORDS}
+            OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words""",
         failed_rules=f"concat_ws(','{broken})",
     )
 

@@ -85,7 +85,7 @@ class WindowMatcher(ABC):
 
     @abstractmethod
     def classes(self, windows: np.ndarray, tags: np.ndarray) -> np.ndarray:
-        """Numbers from zero that exactly the equal windows share. Those have one of the sorted tags."""
+        """Numbers from zero that exactly the equal windows share. Windows come in tag order."""
 
 
 def remove_repeats(

@@ -38,7 +38,8 @@ class ShingleSets:
 
         self._width, self._vocabulary = width, encoded.dictionary
         self._words = np.insert(encoded.indices.to_numpy(), gaps, no_word)
-        self._starts = Ragged(ranges(offsets_of(n_words + lacking)[:-1], counts), offsets_of(counts))
+        first_words = offsets_of(n_words + lacking)[:-1]
+        self._starts = Ragged(ranges(first_words, counts), offsets_of(counts))
         shingles = number_windows(self._words, self._starts.values, width)
         entries = np.sort(owners(counts) << 32 | shingles)
         entries = entries[opens_run(entries)]

@@ -117,7 +117,7 @@ class _BlindTries:
         return np.delete(strings, chosen)
 
     def _descend(self, strings: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The link on each string's way to a leaf, or to a node whose bit is not below its limit."""
+        """The link on each string's way to a leaf, or to a node whose bit reaches its limit."""
         links, moving = self._root_of[strings], np.arange(len(strings))
         while len(moving):
             nodes = self._links[links[moving]]

@@ -85,8 +85,9 @@ class _Encoder:
 
     def _learn(self, words: pa.Array) -> None:
         strings = _decoded(words)
+        ask = self._tokenizer.encode_batch_fast
         calls = (
-            self._tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)
+            ask([part], is_pretokenized=True, add_special_tokens=False)
             for part in batched(strings, _WORDS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in calls), np.int32)

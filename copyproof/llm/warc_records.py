@@ -44,7 +44,7 @@ def compress_record(headers: Mapping[str, object], block: bytes, level: int) ->
         "WARC-Block-Digest": digest_label(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
     }
-    fields = (f"{name}: {value}" for name, value in (headers | framing).items() if value is not None)
+    fields = (f"{name}: {text}" for name, text in (headers | framing).items() if text is not None)
     head = "\r\n".join(["WARC/1.1", *fields]).encode()
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
 

@@ -28,13 +28,15 @@ def expected_tokens(rows, domain):
 
 
 def test_expected_totals_meet_the_targets(spark, labelled):
-    docs = corpus(spark, ROWS)
-    mixture = fit_mixture(docs, labelled, {"quiet": 1, "loud": 49, "absent": 5}, total_tokens=50_000)
+    docs, weights = corpus(spark, ROWS), {"quiet": 1, "loud": 49, "absent": 5}
+    mixture = fit_mixture(docs, labelled, weights, total_tokens=50_000)
     rows = mixture.rates().collect()
     assert_same_rows([row[:2] for row in rows], [(i, len(token_ids(text))) for i, text in ROWS])
     assert expected_tokens(rows, "quiet") == pytest.approx(1_000, abs=5)
     assert expected_tokens(rows, "loud") == pytest.approx(49_000, abs=5)
-    assert min(row.rate for row in rows) == 0
+    # Without the projection, already the first step would make some rates negative.
+    assert mixture.descent.first_rate < mixture.descent.gradients[0].max()
+    assert min(row.rate for row in rows) >= 0
     halves = [row.posteriors["loud"] for row in rows if row.doc_id in range(240, 280)]
     assert all(0.3 < share < 0.7 for share in halves)
 

@@ -71,7 +71,7 @@ def test_certain_spans_equal_plain_regular_expressions(spark, detector):
 
 def test_context_decides_what_is_redacted(spark, detector):
     cases = {
-        "𝔘 Write to jo [at] example [dot] org, or jo@example.org.": "𝔘 Write to [EMAIL], or [EMAIL].",
+        "𝔘 Mail jo [at] example [dot] org, or jo@example.org.": "𝔘 Mail [EMAIL], or [EMAIL].",
         "Please call (212) 555-0147 today": "Please call [PHONE] today",
         "it was 4111111111111112 then": "it was [CARD] then",
         "Your order 4111111111111112 has left": None,
@@ -122,8 +122,8 @@ def test_empty_tables_have_no_spans_and_train_nothing(spark, detector):
 
 
 def test_the_plan_has_no_shuffle_and_no_python(spark, data_dir, detector):
-    plan = plan_of(find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), detector))
-    assert not re.search("Exchange|Python|Arrow", plan)
+    spans = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), detector)
+    assert not re.search("Exchange|Python|Arrow", plan_of(spans))
 
 
 def test_the_query_reports_the_certain_spans(spark, data_dir):

@@ -22,8 +22,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         (None, prose(300, 20_000).translate(swapped)[:900]),
         *ODD_ROWS,
     ]
-    labels = [(i, 1) for i in range(0, 110, 2)] + [(4, 1), (None, 1), (5, None)]
-    local_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = [(i, 1) for i in range(0, 110, 2)] + [(4, 1), (None, 1), (5, None)]
+    labels = local_frame(spark, verdicts, "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     docs = corpus(spark, rows).withColumn("lang", F.expr("if(doc_id < 100, 'en', 'de')"))
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -84,7 +84,7 @@ def test_repeated_bytes_equal_brute_force(spark, layout):
     expected = brute_force(ROWS, str.encode)
     assert_same_rows(
         [(*row[:3], as_pairs(row[3]), row[4]) for row in found],
-        [(doc_id, len(gone), sum(gone), runs(gone), bytes(kept)) for doc_id, kept, gone in expected],
+        [(i, len(gone), sum(gone), runs(gone), bytes(kept)) for i, kept, gone in expected],
     )
 
 
@@ -119,7 +119,7 @@ def test_recompression_gives_few_anchors():
 @given(st.integers(0, 10**6), st.integers(17, 70), st.sampled_from([0.01, 0.05, 0.5]))
 def test_deep_shallow_sorting_equals_plain_sorting(seed, depth, noise):
     chance = random.Random(seed)
-    data = bytes(chance.choice(b"\x00\x7f\xff") if chance.random() < noise else 97 for _ in range(600))
+    data = bytes(chance.choices(b"a\x00\x7f\xff", [3 - 3 * noise, noise, noise, noise], k=600))
     suffixes = np.arange(len(data) - depth + 1)
     order, differs = sort_suffixes(np.frombuffer(data, np.uint8), suffixes, suffixes // 250, depth)
     found = [(start // 250, data[start : start + depth]) for start in order.tolist()]
