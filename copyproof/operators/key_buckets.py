@@ -20,6 +20,8 @@ MAX_BUCKETS = 65_536
 MIN_BUCKET_ROWS = 128
 MAX_BUCKET_ROWS = 1_000_000
 _SAMPLES_PER_BUCKET = 2
+# Any text can be a border, so long keys are cut short to bound the size of the sample.
+_BORDER_CHARS = 256
 _BUCKETS_PER_TASK = 32
 
 
@@ -71,6 +73,6 @@ def _sampled_borders(tables: Sequence[Table], wanted: int, row_count: int | None
         .rows.sample(fraction=fraction, seed=MAX_BUCKETS * place)
         .selectExpr(f"explode(array({', '.join(table.sort_key for table in same)})) AS key")
         for place, same in enumerate(uses.values())
-    )
+    ).selectExpr(f"left(key, {_BORDER_CHARS}) AS key")
     keys = sorted(sampled.toArrow()["key"].to_pylist())
     return [keys[len(keys) * border // buckets] for border in range(1, buckets)] if keys else []
