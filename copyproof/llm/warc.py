@@ -72,6 +72,7 @@ def write_warc(
     empty url is written as ``about:blank``; its spaces and control characters are percent-encoded.
     """
     spark = pages.sparkSession
+    folder = Location(spark, folder).qualified
     if Location(spark, folder).exists():
         raise FileExistsError(folder)
     make_importable(spark)
@@ -105,6 +106,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     A wrong digest, length or record count fails the job and names the file.
     """
     make_importable(spark)
+    folder = Location(spark, folder).qualified
     if Location(spark, f"{folder}/manifest").exists():
         listed = spark.read.parquet(f"{folder}/manifest")
         archives = listed.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "n_records")
@@ -248,6 +250,4 @@ def _integer(text: str | None) -> int | None:
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a path as Spark writes it, which has no percent-encoding."""
-    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
-        return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
-    return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))

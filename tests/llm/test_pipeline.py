@@ -32,7 +32,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert docs.columns == columns
         kept[name] = Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id")))
 
-    assert kept["quality_rules"] == Counter([*range(110), 3, 200, 201, None])
+    # Of the odd rows, only 1004 has ten words.
+    assert kept["quality_rules"] == Counter([*range(110), 3, 200, 201, 1004, None])
     assert kept["quality_rules"] - kept["exact_dedup"] == Counter([1, 3])
     assert kept["exact_dedup"] - kept["near_dedup"] == Counter([201])
     assert kept["mixing"] < kept["near_dedup"]

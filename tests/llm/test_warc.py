@@ -58,7 +58,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path, configure, broadcast):
 def test_each_offset_opens_its_own_gzip_member(spark, tmp_path):
     write_warc(pages(spark).coalesce(1), f"{tmp_path}/warc")
     for record in read_warc(spark, f"{tmp_path}/warc").collect():
-        with open(record.archive, "rb") as archive:
+        with open(record.archive.removeprefix("file:"), "rb") as archive:
             archive.seek(record.offset)
             assert next(read_records(archive)).headers["warc-target-uri"] == record.url
 
