@@ -9,10 +9,12 @@ from copyproof.functions.digests import hash_chunk
 from copyproof.functions.sql import exprs, quoted
 from copyproof.model import ChangeFeed, Table, find_field
 from copyproof.operators import changes as feeds
+from copyproof.scratch import discarding_scratch
 from copyproof.sources.reports import write_table
 from copyproof.sources.versioned import VersionedTable
 
 
+@discarding_scratch()
 def apply_changes(
     table: DataFrame, changes: DataFrame, feed: ChangeFeed, output_dir: str
 ) -> DataFrame:

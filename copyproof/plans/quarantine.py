@@ -9,6 +9,7 @@ from copyproof.frames import in_parallel
 from copyproof.functions.sql import exprs
 from copyproof.model import ForeignKey, Table, stack
 from copyproof.operators.cascade import OrphanCascade
+from copyproof.scratch import discarding_scratch
 from copyproof.sources.reports import write_table
 
 
@@ -20,6 +21,7 @@ class Quarantined(NamedTuple):
     removals: DataFrame
 
 
+@discarding_scratch()
 def quarantine_orphans(
     tables: Sequence[Table], foreign_keys: Sequence[ForeignKey], output_dir: str
 ) -> Quarantined:

@@ -13,7 +13,7 @@ from copyproof.operators.integrity import as_key_parts, key_parts, newly_broken_
 from copyproof.operators.joins import lookup
 from copyproof.operators.rows import row_diff
 from copyproof.plans.outcomes import describe_error
-from copyproof.scratch import Saved
+from copyproof.scratch import Saved, discarding_scratch
 from copyproof.sources.reports import write_report, write_reports
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,7 @@ class _Check(NamedTuple):
         return self.error is None and not any(found.count for found in self.evidence.values())
 
 
+@discarding_scratch()
 def sign_off(
     pairs: Sequence[TablePair], foreign_keys: Sequence[ForeignKey], output_dir: str
 ) -> DataFrame:
@@ -84,8 +85,6 @@ def sign_off(
     reports["signoff"] = local_frame(spark, rows, _SIGNOFF_SCHEMA).coalesce(1)
     write_reports(spark, reports, output_dir)
     decide("no-go" if verdicts else "go")
-    for found in (found for evidence in gathered for found in evidence.values()):
-        found.discard()
     return reports["signoff"]
 
 
@@ -95,8 +94,8 @@ def _new_orphans(
     """The copy's rows that hold a newly broken reference, with the names of those keys."""
     copy = pair.side("target")
     rows = copy.rows.selectExpr("*", "CAST(NULL AS STRING) AS _broken")
-    broken = [Saved(newly_broken_values(pair, pairs[fk.parent], fk)) for fk in foreign_keys]
-    for fk, values in zip(foreign_keys, broken):
+    for fk in foreign_keys:
+        values = Saved(newly_broken_values(pair, pairs[fk.parent], fk))
         rows = lookup(
             rows.selectExpr("*", *as_key_parts(copy.rows, fk.child_columns)),
             values.rows.selectExpr("*", f"{literal(fk.name)} AS _name"),
@@ -108,11 +107,8 @@ def _new_orphans(
             *map(copy.column, copy.rows.columns),
             "nullif(concat_ws(',', _broken, _name), '') AS _broken",
         )
-    orphans = Saved(
+    return Saved(
         rows.where("_broken IS NOT NULL").selectExpr(
             f"{literal(pair.name)} AS pair", f"{copy.row_key} AS row_key", "_broken AS broken_keys"
         )
     )
-    for values in broken:
-        values.discard()
-    return orphans

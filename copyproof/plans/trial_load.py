@@ -10,6 +10,7 @@ from copyproof.model import ForeignKey, Table, TablePair
 from copyproof.operators.cascade import OrphanCascade
 from copyproof.operators.fit import is_altered, is_too_long
 from copyproof.operators.matching import as_target_columns, cells_of
+from copyproof.scratch import discarding_scratch
 from copyproof.sources.reports import write_table
 
 _OUTCOME_SCHEMA = "pair string, outcome string, row_count bigint, checksum bigint"
@@ -19,6 +20,7 @@ class UnbalancedLoad(RuntimeError):
     """The loaded and the rejected rows, as read back, don't add up to the source's."""
 
 
+@discarding_scratch()
 def trial_load(
     pairs: Sequence[TablePair],
     lengths: Mapping[tuple[str, str], int],

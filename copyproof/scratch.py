@@ -8,6 +8,9 @@ size is known before a join strategy is chosen.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
@@ -18,6 +21,8 @@ from copyproof.sources.filesystem import Location
 
 MAX_BROADCAST_ROWS = 2_000_000
 
+_to_discard: ContextVar[list["Saved"]] = ContextVar("to_discard")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -55,6 +60,7 @@ class Saved:
     def __init__(self, rows: DataFrame, *measures: str, compression: str | None = None) -> None:
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "scratch")
+        _to_discard.get([]).append(self)
         self.measures = write_measured(
             rows, self._folder, "count(1) AS saved_rows", *measures, compression=compression
         )
@@ -73,6 +79,21 @@ class Saved:
         Location(self._spark, self._folder).delete()
 
 
+@contextmanager
+def discarding_scratch() -> Iterator[list[Saved]]:
+    """Discard all tables that the block saves when it ends, or fails. Also works as a decorator.
+
+    It is for jobs whose results are stored elsewhere. To keep a table, take it out of the list.
+    """
+    token = _to_discard.set(made := [])
+    try:
+        yield made
+    finally:
+        _to_discard.reset(token)
+        for table in made:
+            table.discard()
+
+
 def _byte_count(setting: str) -> int:
     """A Spark size such as ``10MB``, ``10485760b`` or ``-1``, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from copyproof.frames import local_frame
+from copyproof.frames import in_parallel, local_frame
 from copyproof.plans.file_copies import export_files, export_table, verify_copies
-from copyproof.scratch import shared_folder
-from copyproof.sources.filesystem import result_path
+from copyproof.scratch import Saved, discarding_scratch, shared_folder
+from copyproof.sources.filesystem import Location, result_path
 from copyproof.sources.formats import read_files
 from copyproof.sources.reports import write_table
 from copyproof.sources.stores import CatalogStore, FolderStore, TableNotFound
@@ -92,6 +92,15 @@ def test_versions_count_once_and_survive_compaction(spark, tmp_path):
     assert reopened().read_unmerged().count() == 2
 
 
+def test_a_job_discards_its_own_scratch_tables_and_no_others(spark):
+    earlier = Saved(spark.range(1))
+    with discarding_scratch() as made:
+        used, result = in_parallel(spark, Saved, [spark.range(1), spark.range(1)])
+        made.remove(result)
+        files = [table.rows.inputFiles()[0] for table in (earlier, used, result)]
+    assert [Location(spark, path).exists() for path in files] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
