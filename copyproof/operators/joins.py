@@ -56,11 +56,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     cluster. A row travels once for each tile that it takes part in.
     """
     on = list(on)
-
-    def tile_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*on).agg(F.expr(f"count(1) DIV {TILE_ROWS} + 1 AS {name}"))
-
-    grid = tile_counts(left, "_x_tiles").join(tile_counts(right, "_y_tiles"), on)
+    keys = left.select(*on, F.lit("_x").alias("_axis")).union(right.select(*on, F.lit("_y")))
+    tile_counts = (
+        F.expr(f"ceil(count_if(_axis = '{axis}') / {TILE_ROWS}) AS {axis}_tiles")
+        for axis in ("_x", "_y")
+    )
+    grid = keys.groupBy(*on).agg(*tile_counts).where("_x_tiles > 0 AND _y_tiles > 0")
 
     def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
         placed = rows.join(grid, on).selectExpr(
