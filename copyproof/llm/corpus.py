@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from copyproof.sources.filesystem import Location
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(CAST(text AS STRING), '')"
 
+_lock = Lock()
+_changed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table. A few small files, which would leave cores idle, are dealt out first."""
@@ -56,10 +60,20 @@ def stored(rows: DataFrame, *measures: str) -> Saved:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for one write, where Spark has no writer option for it."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting for one write, where Spark has no writer option for it.
+
+    If writes in several threads overlap, the last to end restores it.
+    """
+    key = spark, name
+    with _lock:
+        before, users = _changed.get(key) or (spark.conf.get(name), 0)
+        _changed[key] = before, users + 1
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _lock:
+            if users := _changed.pop(key)[1] - 1:
+                _changed[key] = before, users
+            else:
+                spark.conf.set(name, before)

@@ -14,6 +14,7 @@ from copyproof.llm.near_dedup import drop_near_duplicates
 from copyproof.llm.packing import pack_documents
 from copyproof.llm.quality import drop_low_quality
 from copyproof.llm.queries import LANGUAGE_WEIGHTS, labelled_domains, piece_report
+from copyproof.scratch import discarding_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        result = stored(stage(spark, docs, sf_dir))
+        with discarding_scratch() as steps:
+            result = stored(stage(spark, docs, sf_dir))
+            steps.remove(result)
         if earlier:
             earlier.discard()
         docs, earlier = result.rows, result
