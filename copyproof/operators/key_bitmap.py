@@ -1,8 +1,8 @@
-"""An exact summary of a table's keys, where the first key column holds integers.
+"""An exact summary of a table's keys, where a key column holds integers that lie close together.
 
-Sixty-four neighbouring values share a row, with one bit each. Tables are mostly stored in the
-order of such a key, so both the table and whatever is screened against it shrink within each task,
-before anything is shuffled. For other keys there is ``key_filter``.
+Sixty-four neighbouring values of that column share a row, with one bit each. In a table that is
+stored roughly in key order, the rows thus shrink within each task, before anything is shuffled,
+and so do those that are screened against it. For other keys there is ``key_filter``.
 """
 
 from pyspark.sql import DataFrame
@@ -12,27 +12,46 @@ from copyproof.functions.sql import any_null, exprs
 from copyproof.model import Table
 
 
-def build_key_bitmap(table: Table) -> DataFrame:
-    """A ``_mask`` for each ``_block`` and value of the other key columns, without null keys."""
-    if not isinstance(table.key_fields[0].dataType, IntegralType):
-        raise TypeError(f"the key of {table.pair} does not start with an integer")
-    first, *others = map(table.column, table.keys)
+def build_key_bitmap(table: Table, dense_key: str | None = None) -> DataFrame:
+    """A ``_mask`` for each ``_block`` of the dense key column and value of the others.
+
+    By default the column is the one that gives the fewest rows. Keys with a null are left out.
+    """
+    dense_key = dense_key or _densest_key(table)
+    bit = f"shiftleft(1L, CAST({table.column(dense_key)} & 63 AS INT))"
+    block, *others = _place(table, dense_key)
     return (
         table.rows.where(f"NOT {any_null(field.name for field in table.key_fields)}")
-        .groupBy(*exprs(f"shiftright(CAST({first} AS BIGINT), 6) AS _block", *others))
-        .agg(*exprs(f"bit_or(shiftleft(1L, CAST({first} & 63 AS INT))) AS _mask"))
+        .groupBy(*exprs(f"{block} AS _block", *others))
+        .agg(*exprs(f"bit_or({bit}) AS _mask"))
     )
 
 
 def keys_not_in_bitmap(table: Table, bitmap: DataFrame) -> DataFrame:
     """Exactly those of the table's keys without nulls that the bitmap lacks, each once."""
-    first, *others = map(table.column, table.keys)
-    own = build_key_bitmap(table)
-    place = own.columns[:-1]
+    place = bitmap.columns[:-1]
+    (dense_key,) = (key for key in table.keys if key.lower() not in map(str.lower, place))
     return (
-        own.join(bitmap.toDF(*place, "_present"), place, "left")
-        .selectExpr("_block", *others, "_mask & ~coalesce(_present, 0L) AS _lost")
+        build_key_bitmap(table, dense_key)
+        .join(bitmap.toDF(*place, "_present"), place, "left")
+        .selectExpr("*", "_mask & ~coalesce(_present, 0L) AS _lost")
         .where("_lost != 0")
         .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(_lost, bit) = 1)) AS _bit")
-        .selectExpr(f"shiftleft(_block, 6) + _bit AS {first}", *others)
+        .selectExpr("*", f"shiftleft(_block, 6) + _bit AS {table.column(dense_key)}")
+        .selectExpr(*map(table.column, table.keys))
     )
+
+
+def _densest_key(table: Table) -> str:
+    keys = [key for key in table.keys if isinstance(table.field(key).dataType, IntegralType)]
+    if not keys:
+        raise TypeError(f"the key of {table.pair} has no integer column")
+    if len(keys) == 1:
+        return keys[0]
+    sizes = (f"approx_count_distinct(xxhash64({', '.join(_place(table, key))}))" for key in keys)
+    return min(zip(table.rows.selectExpr(*sizes).first(), keys))[1]
+
+
+def _place(table: Table, dense_key: str) -> list[str]:
+    block = f"shiftright(CAST({table.column(dense_key)} AS BIGINT), 6)"
+    return [block, *(table.column(key) for key in table.keys if key != dense_key)]

@@ -1,11 +1,12 @@
 """What jobs read and shuffle, as Spark counts it."""
 
+import os
 from dataclasses import replace
 
 import pytest
 
 from copyproof import ChangeFeed, ForeignKey, Table, TablePair
-from copyproof.billing import integrity
+from copyproof.billing import estimates, integrity, tables
 from copyproof.operators import cells, chunking, drill_down, key_bitmap, key_ranges, rows
 from copyproof.plans import audit
 from copyproof.plans.catch_up import ChecksumLedger
@@ -55,6 +56,15 @@ def test_shortcuts_shuffle_less_than_the_exact_answer(spark, nearly_right, confi
     assert_same_rows(screen, rows_of(anti_join))
 
 
+def test_screening_the_billing_charges_shuffles_less_than_an_anti_join(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    charges = tables.pair(spark, data_dir, "charges")
+    lost = charges.source.select(*charges.keys).join(charges.target, [*charges.keys], "left_anti")
+    screened = stage_totals(spark, lambda: estimates.approx_missing_screen(spark, data_dir).count())
+    assert screened["bytes_shuffled"] < stage_totals(spark, lost.collect)["bytes_shuffled"]
+
+
 def test_two_key_orders_share_one_count_and_one_sample(spark, nearly_right):
     by_value = nearly_right.side("source")
     by_text = replace(by_value, pair="text", text_order=True)
