@@ -28,6 +28,7 @@ LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 # A raw corpus keeps a little junk, and no document is repeated more than four times.
 RAW_CORPUS_WEIGHTS = {"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.18, "junk": 0.02}
 MAX_EPOCHS = 4
+MAX_LABELS = 500_000
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +115,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_report(pack_documents(_documents(spark, data_dir)))
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``domain`` of labelled documents: the language of good ones, or junk."""
-    verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+def labelled_domains(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """The ``text`` and ``domain`` of labelled documents: the language of good ones, or junk.
+
+    Beyond ``max_labels``, a sample of that size trains the classifier. The labels can then always
+    be broadcast, and no text is shuffled.
+    """
+    known = labels.where("quality IS NOT NULL")
+    verdicts = (
+        known.sample(fraction=min(1.0, max_labels / max(known.count(), 1)), seed=1)
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"))
+        .limit(max_labels)
+    )
     return (
         docs.select("doc_id", "text", "lang")
-        .join(verdicts.where("quality IS NOT NULL"), "doc_id")
+        .join(F.broadcast(verdicts), "doc_id")
         .selectExpr("text", "if(quality = 0, 'junk', lang) AS domain")
     )
 
