@@ -12,7 +12,7 @@ def sort_key(fields: Iterable[T.StructField], as_text: bool = False) -> str:
     """One string that sorts like the columns: by value, text by code point, nulls last in each.
 
     With it, tables whose keys differ in type and width share one plan, and a key on one side can
-    be placed among bounds from the other. ``as_text`` orders by spelling, so 10 precedes 9.
+    be placed among bounds from the other. ``as_text`` orders by canonical text, so 10 precedes 9.
     """
     parts = []
     for field in fields:
@@ -24,12 +24,12 @@ def sort_key(fields: Iterable[T.StructField], as_text: bool = False) -> str:
 def _part(value: str, data_type: T.DataType, as_text: bool) -> str:
     """A value's text and an end mark that sorts below anything the text could go on with."""
     kind = canonical.kind_of(data_type)
-    if kind == "time":
+    if kind == "time" and not as_text:
         return f"CAST({canonical.as_clock_time(value, data_type)} AS STRING), ' '"
     if kind == "number":
         spell = canonical.value_text if as_text else _sortable_number
         return f"{spell(value, data_type)}, ' '"
-    text = value if kind == "string" else canonical.value_text(value, data_type)
+    text = value if kind == "string" and not as_text else canonical.value_text(value, data_type)
     return rf"replace({text}, '\u0000', '\u0000\u0001'), '\u0000\u0000'"
 
 
