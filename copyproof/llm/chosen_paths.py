@@ -2,14 +2,15 @@
 
 Each node of a tree selects one of the minwise tokens, and sets go on to the child named by their
 value of it. Two sets take a step together with the probability of their similarity. Branching ends
-where a node is small; there all sketches are compared. Nodes that are still crowded at the full
-depth hold sets that are much alike, and all their members become candidates.
+where a node is small; there all sketches are compared. In nodes that are still crowded at the full
+depth, all sets that consist mostly of frequent tokens become candidates.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, count
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,31 +31,43 @@ DEPTHS = (2, 4, 6)
 _PAIRS_AT_ONCE = 2**16
 
 
-def plan_search(threshold: float, recall: float) -> tuple[int, int]:
-    """How many trees to grow, and how many tokens two sketches must share, to reach ``recall``.
+class Search(NamedTuple):
+    """Alike sketches share ``min_shared`` tokens. A crowd's members have ``min_frequent`` ones."""
 
-    It holds for the hardest pair: exactly at the threshold, and in crowded nodes all the way down.
-    """
-    shares = [same / N_TOKENS for same in range(N_TOKENS + 1)]
+    trees: int
+    min_shared: int
+    min_frequent: int
+
+
+def plan_search(threshold: float, recall: float) -> Search:
+    """The cheapest search that finds even a pair exactly at the threshold with this ``recall``."""
+    shares = np.arange(N_TOKENS + 1) / N_TOKENS
     chances = [
         comb(N_TOKENS, same) * threshold**same * (1 - threshold) ** (N_TOKENS - same)
         for same in range(N_TOKENS + 1)
     ]
     min_shared = sum(below <= (1 - recall) / 1000 for below in accumulate(chances))
 
-    def missed(trees: int) -> float:
-        return sum(p * (1 - share ** DEPTHS[-1]) ** trees for p, share in zip(chances, shares))
+    def suffices(trees: int, chance_in_one: np.ndarray) -> bool:
+        return np.dot(chances, (1 - chance_in_one) ** trees) <= 0.999 * (1 - recall)
 
-    return next(trees for trees in count(1) if missed(trees) <= 0.999 * (1 - recall)), min_shared
+    def off_the_crowd(frequent: float) -> np.ndarray:
+        """The chance to select a shared rare token before any token that isn't shared."""
+        still_crowded = sum(frequent**depth for depth in (0, *DEPTHS[:-1]))
+        return np.maximum(shares ** DEPTHS[0] - frequent ** DEPTHS[0], 0) * still_crowded
 
+    trees = next(trees for trees in count(1) if suffices(trees, shares ** DEPTHS[-1]))
+    return Search(trees, min_shared, int(sum(suffices(trees, off_the_crowd(s)) for s in shares)))
 
-def candidate_meetings(sets: DataFrame, trees: int, min_shared: int, leaf_size: int) -> Saved:
+
+def candidate_meetings(sets: DataFrame, search: Search, leaf_size: int) -> Saved:
     """For rows of ``set_id``, ``tokens`` and ``sketch``: how many ``meetings`` each had by ``hub``.
 
-    A meeting is a group of sets in one node that seem alike, and its hub is the least of them.
+    A meeting is a crowded node, or the alike sets of a small one. Its hub is its least set.
     """
+    trees, min_shared, min_frequent = search
     paths = _paths(sets, trees)
-    in_leaves, steps = [], []
+    in_leaves, in_crowds, steps = [], [], []
     for depth in DEPTHS:
         paths = paths.drop("hub", "node").withColumnRenamed(f"node_{depth}", "node")
         crowded = stored(
@@ -67,9 +80,17 @@ def candidate_meetings(sets: DataFrame, trees: int, min_shared: int, leaf_size:
         in_leaves.append(join("left_anti").select("node", "set_id"))
         going_on = stored(join("inner"))
         paths = going_on.rows
+        in_crowds.append(sets.join(paths.select("set_id").distinct(), "set_id", "left_semi"))
         steps += [crowded, going_on]
         if not going_on.count:
             break
+    else:
+        frequent = stored(
+            _tokens(in_crowds[0]).groupBy("token").count().where(F.col("count") > leaf_size)
+        )
+        steps.append(frequent)
+        commonplace = _commonplace(in_crowds[-1], frequent, min_frequent)
+        paths = paths.join(commonplace, "set_id", "left_semi")
 
     leaves = (
         union_all(in_leaves)
@@ -104,6 +125,23 @@ def _paths(sets: DataFrame, trees: int) -> DataFrame:
     return paths.select("set_id", *(f"node_{depth}" for depth in DEPTHS))
 
 
+def _tokens(sets: DataFrame) -> DataFrame:
+    places = sets.selectExpr("set_id", "tokens", f"explode(sequence(1, {4 * N_TOKENS}, 4)) AS at")
+    return places.selectExpr("set_id", "xxhash64(at, substring(tokens, at, 4)) AS token")
+
+
+def _commonplace(sets: DataFrame, frequent: Saved, min_frequent: int) -> DataFrame:
+    """The sets that could match another by frequent tokens alone.
+
+    Any other set shares rare tokens with each of its partners, and a path that selects one leads
+    to a small node. So a passage in millions of otherwise different texts makes no candidates.
+    """
+    held = lookup(
+        _tokens(sets), frequent.rows, ["token"], "left_semi", fits_broadcast=frequent.fits_broadcast
+    )
+    return held.groupBy("set_id").count().where(F.col("count") >= min_frequent)
+
+
 def _compare_sketches(
     batches: Iterator[pa.RecordBatch], min_shared: int
 ) -> Iterator[pa.RecordBatch]:

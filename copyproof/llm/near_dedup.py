@@ -100,7 +100,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> tuple[Saved, DataFra
         .selectExpr("first.*", "monotonically_increasing_id() AS set_id")
     )
     search = plan_search(similarity.threshold, similarity.recall)
-    meetings = candidate_meetings(sets.rows, *search, similarity.leaf_size)
+    meetings = candidate_meetings(sets.rows, search, similarity.leaf_size)
     weight = f"greatest(n_shingles, {_MIN_WEIGHT}) AS weight"
     members = stored(
         _merge_hubs(meetings)
@@ -119,11 +119,14 @@ def _components(docs: DataFrame, similarity: Similarity) -> tuple[Saved, DataFra
 
 
 def _merge_hubs(meetings: Saved) -> DataFrame:
-    """Move each group to its hub's own least hub, so that a cluster's texts travel about once."""
+    """Move each group to its hub's own least hub, so that a cluster's texts travel about once.
+
+    A crowd whose hub is itself no candidate stays where it is.
+    """
     moves = meetings.rows.groupBy("set_id").agg(F.min("hub")).toDF("hub", "least_hub")
     return (
-        lookup(meetings.rows, moves, ["hub"], "inner", fits_broadcast=meetings.fits_broadcast)
-        .groupBy(F.col("least_hub").alias("hub"), "set_id")
+        lookup(meetings.rows, moves, ["hub"], "left", fits_broadcast=meetings.fits_broadcast)
+        .groupBy(F.coalesce("least_hub", "hub").alias("hub"), "set_id")
         .agg(F.sum("meetings").alias("meetings"))
     )
 

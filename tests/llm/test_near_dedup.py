@@ -4,9 +4,11 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from copyproof.llm import queries
+from copyproof.frames import local_frame
+from copyproof.llm import near_dedup, queries
 from copyproof.llm.chosen_paths import plan_search
 from copyproof.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from copyproof.scratch import Saved
 from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -82,9 +84,28 @@ def test_the_filter_keeps_one_whole_row_of_each_component(spark, configure):
     )
 
 
+def test_a_common_passage_neither_makes_candidates_nor_hides_copies(spark, monkeypatch):
+    rows = [(i, f"{prose(0, 70)} {prose(1 + i, 100)}") for i in range(1500)]
+    rows += [(2000 + i, edited(rows[i][1], i, 4)) for i in range(50)]
+    compared, confirm = [], near_dedup._confirm_links
+    monkeypatch.setattr(
+        near_dedup, "_confirm_links", lambda *a: compared.append(a[0].count()) or confirm(*a)
+    )
+    found = find_near_duplicates(corpus(spark, rows), Similarity(leaf_size=4))
+    copies = found.where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(copies, [(2000 + i, i) for i in range(50)])
+    assert 100 <= compared[0] < 110
+
+
+def test_a_crowd_outlives_a_hub_that_is_no_candidate(spark):
+    rows = [(1, 2, 3), (1, 3, 3), (2, 2, 1), (2, 4, 1)]
+    meetings = Saved(local_frame(spark, rows, "hub long, set_id long, meetings long"))
+    assert_same_rows(near_dedup._merge_hubs(meetings), [(1, 2, 4), (1, 3, 3), (1, 4, 1)])
+
+
 def test_more_recall_takes_more_trees():
     assert plan_search(0.75, 0.9)[0] < plan_search(0.75, 0.999)[0] < plan_search(0.6, 0.999)[0]
-    assert plan_search(1, 0.999) == (1, 128)
+    assert plan_search(1, 0.999)[:2] == (1, 128)
 
 
 def test_an_empty_table_has_no_components(spark):
