@@ -80,17 +80,16 @@ def candidate_meetings(sets: DataFrame, search: Search, leaf_size: int) -> Saved
         in_leaves.append(join("left_anti").select("node", "set_id"))
         going_on = stored(join("inner"))
         paths = going_on.rows
-        in_crowds.append(sets.join(paths.select("set_id").distinct(), "set_id", "left_semi"))
+        in_crowds.append(paths.select("set_id"))
         steps += [crowded, going_on]
         if not going_on.count:
             break
     else:
-        frequent = stored(
-            _tokens(in_crowds[0]).groupBy("token").count().where(F.col("count") > leaf_size)
-        )
-        steps.append(frequent)
-        commonplace = _commonplace(in_crowds[-1], frequent, min_frequent)
-        paths = paths.join(commonplace, "set_id", "left_semi")
+        ever_crowded = stored(in_crowds[0].distinct())
+        tokens = _tokens(sets, ever_crowded)
+        frequent = stored(tokens.groupBy("token").count().where(F.col("count") > leaf_size))
+        steps += [ever_crowded, frequent]
+        paths = paths.join(_commonplace(tokens, frequent, min_frequent), "set_id", "left_semi")
 
     leaves = (
         union_all(in_leaves)
@@ -125,19 +124,20 @@ def _paths(sets: DataFrame, trees: int) -> DataFrame:
     return paths.select("set_id", *(f"node_{depth}" for depth in DEPTHS))
 
 
-def _tokens(sets: DataFrame) -> DataFrame:
+def _tokens(sets: DataFrame, chosen: Saved) -> DataFrame:
+    sets = lookup(sets, chosen.rows, ["set_id"], "left_semi", fits_broadcast=chosen.fits_broadcast)
     places = sets.selectExpr("set_id", "tokens", f"explode(sequence(1, {4 * N_TOKENS}, 4)) AS at")
     return places.selectExpr("set_id", "xxhash64(at, substring(tokens, at, 4)) AS token")
 
 
-def _commonplace(sets: DataFrame, frequent: Saved, min_frequent: int) -> DataFrame:
+def _commonplace(tokens: DataFrame, frequent: Saved, min_frequent: int) -> DataFrame:
     """The sets that could match another by frequent tokens alone.
 
     Any other set shares rare tokens with each of its partners, and a path that selects one leads
     to a small node. So a passage in millions of otherwise different texts makes no candidates.
     """
     held = lookup(
-        _tokens(sets), frequent.rows, ["token"], "left_semi", fits_broadcast=frequent.fits_broadcast
+        tokens, frequent.rows, ["token"], "left_semi", fits_broadcast=frequent.fits_broadcast
     )
     return held.groupBy("set_id").count().where(F.col("count") >= min_frequent)
 
