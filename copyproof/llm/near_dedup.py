@@ -6,7 +6,8 @@ what they found, never all pairs.
 
 A group too large for one task is cut into tiles, each of which also gets the group's most central
 set. Whatever connects to that set needs no further comparison, so a crowd of near copies costs
-linear work. Only the strays that don't are compared with every tile, which loses no link.
+linear work. Only the strays that don't are compared with every tile, which loses no link. Where
+they fill several tiles, those that merely share a template with the group are ruled out first.
 
 A text without words, such as a null or empty one, is linked with nothing. Rows that share an id
 are separate documents. A null id is the ``component_id`` only of a component that has no other.
@@ -27,12 +28,12 @@ from copyproof.functions.sql import exprs, literal
 from copyproof.llm.arrays import Ragged, text_slices
 from copyproof.llm.chosen_paths import candidate_meetings, plan_search
 from copyproof.llm.corpus import DOC_ID, TEXT, ids_and_texts, stored, unused_name
-from copyproof.llm.shingles import N_TOKENS, ShingleSets, least_linked
+from copyproof.llm.shingles import N_TOKENS, SLICE_BYTES, ShingleSets, least_linked
+from copyproof.llm.templates import linkable_members
 from copyproof.operators.graphs import connected_components
 from copyproof.operators.joins import lookup
 from copyproof.scratch import Saved
 
-_SLICE_BYTES = 2**19
 # A tile's work grows with its number of sets too, so a small set counts as this many shingles.
 _MIN_WEIGHT = 256
 # Names a document, and sorts by its id with nulls last.
@@ -41,6 +42,8 @@ _KEY = f"""named_struct(
 _KEY_TYPE = "struct<no_id: boolean, doc_id: long, digest: binary>"
 _SKETCHES = f"key {_KEY_TYPE}, n_shingles long, tokens binary, sketch binary"
 _LINKS = f"hub long, node {_KEY_TYPE}, parent {_KEY_TYPE}, is_stray boolean"
+_OWN_TILE = "pmod(xxhash64(set_id), coalesce(tiles, 1)) AS tile"
+_EVERY_TILE = "explode(sequence(0, tiles - 1)) AS tile"
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,10 @@ class Similarity:
         if not (self.shingle_words > 0 and 0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("needs a word or more, a threshold in (0, 1] and a recall in (0, 1)")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -139,16 +146,10 @@ def _confirm_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(*exprs(f"{n_tiles} AS tiles", "max_by(set_id, meetings) AS centre"))
         .where("tiles > 1")
     )
-    tiled = lookup(members, large.rows, ["hub"], "left", fits_broadcast=large.fits_broadcast)
-    own_tile = "pmod(xxhash64(set_id), coalesce(tiles, 1)) AS tile"
-    every_tile = "explode(sequence(0, tiles - 1)) AS tile"
-
-    def dealt(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.selectExpr("hub", "key", "text", *columns)
-
+    tiled = _by_hub(members, large, "left")
     within_tiles = stored(
-        dealt(tiled.where("NOT set_id <=> centre"), own_tile, "false AS is_centre")
-        .union(dealt(tiled.where("set_id = centre"), every_tile, "true"))
+        _dealt(tiled.where("NOT set_id <=> centre"), _OWN_TILE, "false AS is_centre")
+        .union(_dealt(tiled.where("set_id = centre"), _EVERY_TILE, "true"))
         .groupBy("hub", "tile")
         .applyInArrow(lambda tile: _link_tile(tile, similarity), _LINKS),
         "count_if(is_stray) AS strays",
@@ -156,23 +157,61 @@ def _confirm_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     links = within_tiles.rows
     if within_tiles.measures["strays"]:
         lost = links.where("is_stray").selectExpr("hub", "node AS key")
-        strays = stored(tiled.join(lost, ["hub", "key"], "left_semi")).rows
-        batches = stored(strays.groupBy("hub").agg(*exprs(f"{n_tiles} AS batches")))
-        strays, partners = (
-            lookup(rows, batches.rows, ["hub"], "inner", fits_broadcast=batches.fits_broadcast)
-            for rows in (strays, tiled)
-        )
-        links = links.union(
-            dealt(strays, every_tile, "pmod(hash(set_id), batches) AS batch", "true AS is_stray")
-            .union(dealt(partners, own_tile, "explode(sequence(0, batches - 1))", "false"))
-            .groupBy("hub", "tile", "batch")
-            .applyInArrow(lambda tile: _link_strays(tile, similarity), _LINKS)
-        )
+        strays = stored(members.join(lost, ["hub", "key"], "left_semi")).rows
+        strays, partners = _without_templates(strays, members, similarity)
+        links = links.union(_across_tiles(strays, partners, similarity))
     return links.select("node", "parent")
 
 
+def _without_templates(
+    strays: DataFrame, members: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The strays and members that may have a link. Groups with one tile of strays stay whole."""
+    weights = strays.groupBy("hub").agg(F.sum("weight").alias("total"))
+    many = stored(weights.where(F.col("total") > similarity.tile_shingles))
+    if not many.count:
+        return strays, members
+    linkable = linkable_members(
+        _by_hub(members, many, "left_semi"),
+        similarity.shingle_words,
+        similarity.exact_threshold,
+        similarity.leaf_size,
+    )
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        kept = _by_hub(rows, many, "left_semi").join(linkable.rows, ["hub", "set_id"], "left_semi")
+        return _by_hub(rows, many, "left_anti").unionByName(kept)
+
+    return thinned(strays), thinned(members)
+
+
+def _across_tiles(strays: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links found where each batch of a group's strays meets each tile of its partners."""
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        n_parts = F.ceil(F.sum("weight") / similarity.tile_shingles)
+        return rows.groupBy("hub").agg(n_parts.alias(name))
+
+    grid = stored(parts(strays, "batches").join(parts(partners, "tiles"), "hub"))
+    strays, partners = (_by_hub(rows, grid, "inner") for rows in (strays, partners))
+    return (
+        _dealt(strays, _EVERY_TILE, "pmod(hash(set_id), batches) AS batch", "true AS is_stray")
+        .union(_dealt(partners, _OWN_TILE, "explode(sequence(0, batches - 1))", "false"))
+        .groupBy("hub", "tile", "batch")
+        .applyInArrow(lambda tile: _link_strays(tile, similarity), _LINKS)
+    )
+
+
+def _by_hub(rows: DataFrame, facts: Saved, how: str) -> DataFrame:
+    return lookup(rows, facts.rows, ["hub"], how, fits_broadcast=facts.fits_broadcast)
+
+
+def _dealt(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.selectExpr("hub", "key", "text", *columns)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, SLICE_BYTES):
         sets = ShingleSets(batch["text"], similarity.shingle_words)
         tokens = sets.minwise_tokens(similarity.seed).reshape(-1)
         borders = N_TOKENS * np.arange(len(batch) + 1)
@@ -201,8 +240,7 @@ def _link_strays(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _least_linked(tile: pa.Table, n_first: int, similarity: Similarity) -> np.ndarray:
     sets = ShingleSets(tile["text"], similarity.shingle_words)
-    threshold = Fraction(similarity.threshold).limit_denominator()
-    return least_linked(len(tile), *sets.links(n_first, threshold))
+    return least_linked(len(tile), *sets.links(n_first, similarity.exact_threshold))
 
 
 def _link_rows(tile: pa.Table, least: np.ndarray, is_stray: np.ndarray) -> pa.Table:

@@ -19,6 +19,7 @@ from copyproof.llm.arrays import (
 from copyproof.llm.words import Words
 
 N_TOKENS = 128
+SLICE_BYTES = 2**19
 
 _MATRIX_CELLS = 2**22
 
@@ -46,14 +47,18 @@ class ShingleSets:
         self._texts, self._shingles = entries >> 32, entries & 0xFFFFFFFF
         self.sizes = np.bincount(self._texts, minlength=len(texts))
 
-    def minwise_tokens(self, seed: int) -> np.ndarray:
-        """For each set, its least 32-bit hash under each of ``N_TOKENS`` permutations."""
+    def hashes(self) -> Ragged:
+        """A 64-bit hash of each text's shingles, repeats included. It is the same in every task."""
         data, borders = Ragged.of_bytes(self._vocabulary)
         names = np.append(hash_ranges(data, borders[:-1], borders[1:]), np.uint64(0))[self._words]
         hashes = np.zeros(len(self._starts.values), np.uint64)
         for step in range(self._width):
             hashes = mix(hashes + names[self._starts.values + step])
-        hashes = hashes.astype(np.uint32) | 1
+        return Ragged(hashes.view(np.int64), self._starts.offsets)
+
+    def minwise_tokens(self, seed: int) -> np.ndarray:
+        """For each set, its least 32-bit hash under each of ``N_TOKENS`` permutations."""
+        hashes = self.hashes().values.astype(np.uint32) | 1
         firsts = self._starts.offsets[:-1][self.sizes > 0]
         factors = np.random.default_rng(seed).integers(2**32, size=N_TOKENS, dtype=np.uint32) | 1
         tokens = np.zeros((len(self.sizes), N_TOKENS), "<u4")

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -7,7 +8,9 @@ import pytest
 from copyproof.frames import local_frame
 from copyproof.llm import near_dedup, queries
 from copyproof.llm.chosen_paths import plan_search
+from copyproof.llm.corpus import make_importable
 from copyproof.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from copyproof.llm.templates import linkable_members
 from copyproof.scratch import Saved
 from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, prose, words_of
 from tests.support import assert_same_rows, rows_of
@@ -97,6 +100,35 @@ def test_a_common_passage_neither_makes_candidates_nor_hides_copies(spark, monke
     assert 100 <= compared[0] < 110
 
 
+def test_pages_of_one_template_are_not_compared_each_with_each(spark, monkeypatch):
+    rows = [(i, f"{prose(0, 160)} {numbered(f'own{i}x', 0, 40)}") for i in range(400)]
+    rows += [(1000 + i, edited(rows[i][1], i, 2)) for i in range(10)]
+    compared, across = [], near_dedup._across_tiles
+    monkeypatch.setattr(
+        near_dedup, "_across_tiles", lambda *a: compared.append(a[1].count()) or across(*a)
+    )
+    found = find_near_duplicates(corpus(spark, rows), Similarity(leaf_size=8, tile_shingles=8000))
+    assert_same_rows(found, expected_report(rows))
+    assert 20 <= compared[0] <= 40
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_the_template_bound_spares_every_set_with_a_link(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    make_importable(spark)
+    # With 60 common shingles, two pages are linked if they add at most 20 between them.
+    rows = [
+        (hub, n, f"{numbered('all', 0, 64)} {numbered(f'own{n}x', 0, n)}")
+        for hub, fewest in [(1, 0), (2, 5), (3, 11)]
+        for n in range(fewest, 30)
+    ]
+    members = local_frame(spark, rows, "hub long, set_id long, text string")
+    assert_same_rows(
+        linkable_members(members, 5, Fraction(3, 4), max_rare=4).rows,
+        [*((1, n) for n in range(21)), *((2, n) for n in range(5, 16))],
+    )
+
+
 def test_a_crowd_outlives_a_hub_that_is_no_candidate(spark):
     rows = [(1, 2, 3), (1, 3, 3), (2, 2, 1), (2, 4, 1)]
     meetings = Saved(local_frame(spark, rows, "hub long, set_id long, meetings long"))
