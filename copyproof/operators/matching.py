@@ -12,8 +12,12 @@ from copyproof.functions.digests import FINGERPRINT, fingerprint
 from copyproof.functions.sql import exprs, quoted
 from copyproof.model import SIDES, Table, TablePair, stack
 from copyproof.operators.joins import lookup
+from copyproof.operators.slice_marks import hashed_slice, in_marked_slices, mark_slices
 from copyproof.scratch import Saved
 
+# About one intact row in so many slips through the bitmap of the changed keys.
+_SLICES_PER_KEY = 64
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -93,8 +97,9 @@ class Changed(NamedTuple):
 def only_changed(pair: TablePair, cells: Sequence[Cell]) -> Changed:
     """Keep the keys with one row on each side whose cells differ in their canonical text.
 
-    The keys are found from fingerprints, so intact rows are never sorted or compared cell by cell.
-    While the keys fit a broadcast, those rows don't leave their tasks either.
+    The keys are found from fingerprints, so intact rows are never compared cell by cell. While the
+    keys fit a broadcast, those rows don't leave their tasks either. Beyond that, a bitmap of the
+    keys' hashes holds most of them back from the join, until tens of millions of keys fill it up.
     """
 
     def texts(table: Table) -> list[str]:
@@ -115,9 +120,13 @@ def only_changed(pair: TablePair, cells: Sequence[Cell]) -> Changed:
         .where("matched AND differs")
         .select("_row_key")
     )
+    key_slice = hashed_slice("_row_key", _SLICES_PER_KEY * keys.count)
+    marks = None if keys.fits_broadcast else mark_slices(keys.rows.selectExpr(key_slice))
 
     def fetched(table: Table) -> DataFrame:
         rows = table.rows.selectExpr("*", f"{table.row_key} AS _row_key")
+        if marks:
+            rows = in_marked_slices(rows, key_slice, marks)
         return lookup(
             rows, keys.rows, ["_row_key"], "left_semi", fits_broadcast=keys.fits_broadcast
         ).drop("_row_key")

@@ -7,7 +7,6 @@ a key that repeats a billion times shrinks to one row per task on the way.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from copyproof.frames import in_parallel
@@ -15,11 +14,9 @@ from copyproof.functions.digests import FINGERPRINT, fingerprint, row_hash
 from copyproof.functions.sql import exprs, literal, quoted
 from copyproof.model import Table, TablePair, both_sides, per_side, stack
 from copyproof.operators.normalize import canonical_rows
-from copyproof.scratch import MAX_BROADCAST_ROWS, Saved
+from copyproof.operators.slice_marks import hashed_slice, in_marked_slices, mark_slices
 
 ROWS_PER_SLICE = 16
-# With a bit for each slice, 64 to a row, all suspects together stay within a broadcast.
-MAX_SLICES = 64 * MAX_BROADCAST_ROWS
 
 
 def key_statuses(tables: Iterable[Table]) -> DataFrame:
@@ -103,32 +100,21 @@ def bundle_compare(pairs: Sequence[TablePair], owner: str) -> DataFrame:
 
 def _suspects(pair: TablePair) -> list[Table]:
     """Both sides, cut down to the slices whose fingerprints don't add up alike."""
-    slices = min(pair.source.count() // ROWS_PER_SLICE + 1, MAX_SLICES)
+    slices = pair.source.count() // ROWS_PER_SLICE + 1
     by_number = all(isinstance(t.key_fields[0].dataType, IntegralType) for t in pair.tables)
 
     def in_slices(table: Table) -> str:
         near = f"{table.column(table.keys[0])} DIV {ROWS_PER_SLICE}" if by_number else table.row_key
-        return f"pmod(xxhash64({near}), {slices}L) AS _slice"
+        return hashed_slice(near, slices)
 
-    word, bit = "shiftright(_slice, 6)", "shiftleft(1L, CAST(_slice & 63 AS INT))"
-    marks = Saved(
+    marks = mark_slices(
         stack(pair.tables, lambda table: [in_slices(table), f"{table.row_text} AS row_text"])
         .selectExpr("side", "_slice", *fingerprint("row_text"))
         .groupBy("_slice")
         .agg(*exprs(f"{_same_bag()} AS balanced"))
         .where("NOT balanced")
-        .groupBy(*exprs(f"{word} AS _word"))
-        .agg(*exprs(f"bit_or({bit}) AS _marks"))
     )
-    is_marked = F.expr(f"{word} = _word AND (_marks & {bit}) != 0")
-    return [
-        table.with_rows(
-            table.rows.selectExpr("*", in_slices(table))
-            .join(F.broadcast(marks.rows), is_marked, "left_semi")
-            .drop("_slice")
-        )
-        for table in pair.tables
-    ]
+    return [t.with_rows(in_marked_slices(t.rows, in_slices(t), marks)) for t in pair.tables]
 
 
 def _findings(tables: Iterable[Table]) -> DataFrame:

@@ -33,7 +33,9 @@ def changes(spark, first: int, last: int):
     )
 
 
-def test_intact_rows_are_never_shuffled_whole(spark, nearly_right):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_intact_rows_are_not_shuffled_whole(spark, nearly_right, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     found = []
     spent = stage_totals(spark, lambda: found.extend(cells.cell_diff([nearly_right]).collect()))
     assert len(found) == 20 and spent["bytes_shuffled"] < 2 * SIZE * 40
