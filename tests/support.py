@@ -78,7 +78,9 @@ def stage_totals(spark: SparkSession, work: Callable[[], object]) -> Counter:
     work()
     spark.range(0, 1, 1, 1).where("id < 0").collect()
     totals = Counter()
-    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage() - 1)):
+    # A long session forgets its skipped stages first, even new ones. They did no work.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage() - 1))
+    for stage in map(context.statusStore().lastStageAttempt, known):
         totals.update(
             rows_read=stage.inputRecords(),
             rows_shuffled=stage.shuffleWriteRecords(),
