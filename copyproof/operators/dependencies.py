@@ -1,11 +1,14 @@
-"""How foreign keys tie the source's tables together, across all schemas."""
+"""How foreign keys tie the source's tables together, across all schemas.
+
+Results with a row per table grow with the catalog, so they are merged rather than broadcast.
+"""
 
 from pyspark.sql import DataFrame
 
 from copyproof.functions.sql import exprs
 from copyproof.model import Catalog
 from copyproof.operators.graphs import connected_components, longest_paths
-from copyproof.operators.joins import lookup
+from copyproof.operators.joins import repeated_lookup
 from copyproof.scratch import Saved
 
 
@@ -17,8 +20,8 @@ def fk_load_order(catalog: Catalog) -> DataFrame:
     tables, links = _table_graph(catalog)
     parents = links.groupBy("node").count()
     return (
-        tables.join(parents, "node", "left")
-        .join(longest_paths(links), "node", "left")
+        tables.join(parents.hint("merge"), "node", "left")
+        .join(longest_paths(links).hint("merge"), "node", "left")
         .selectExpr(
             "node.*", "coalesce(count, 0) AS parents", "if(count IS NULL, 0, height) AS wave"
         )
@@ -29,12 +32,12 @@ def migration_groups(catalog: Catalog) -> DataFrame:
     """Each table's group of linked tables, named after its least member, and the group's size."""
     tables, links = _table_graph(catalog)
     members = Saved(
-        tables.join(connected_components(links), "node", "left").selectExpr(
+        tables.join(connected_components(links).hint("merge"), "node", "left").selectExpr(
             "node", "coalesce(leader, node) AS leader"
         )
     )
     sizes = members.rows.groupBy("leader").agg(*exprs("count(1) AS group_size"))
-    sized = lookup(members.rows, sizes, ["leader"], "inner", fits_broadcast=members.fits_broadcast)
+    sized = repeated_lookup(members.rows, sizes, ["leader"], "inner", at_most=members)
     return sized.selectExpr(
         "node.*",
         "leader.schema_name AS group_schema",
@@ -47,10 +50,10 @@ def _table_graph(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     """All source tables, and the distinct links between two different ones of them."""
     node = "struct(schema_name, table_name) AS node"
     tables = Saved(catalog.columns_on("source").selectExpr(node).distinct())
-    links = catalog.constraints_on("source", "foreign").selectExpr(
+    links = declared = catalog.constraints_on("source", "foreign").selectExpr(
         node, "struct(ref_schema AS schema_name, ref_table AS table_name) AS parent"
     )
     for end in ("node", "parent"):
         known = tables.rows.toDF(end)
-        links = lookup(links, known, [end], "left_semi", fits_broadcast=tables.fits_broadcast)
+        links = repeated_lookup(links, known, [end], "left_semi", at_most=tables, probe=declared)
     return tables.rows, links.where("node != parent").distinct()

@@ -2,13 +2,13 @@
 
 Links are rows of ``node`` and ``parent``, of any type that can be ordered. Each pass makes links
 skip ahead, so a chain of a million steps takes about twenty passes. Every pass is written to the
-shared folder, which cuts the lineage, and joins through ``lookup``, which spreads out hubs.
+shared folder, which cuts the lineage, and joins by ``repeated_lookup``, which spreads out hubs.
 """
 
 from pyspark.sql import DataFrame
 
 from copyproof.functions.sql import exprs
-from copyproof.operators.joins import lookup
+from copyproof.operators.joins import repeated_lookup
 from copyproof.scratch import Saved
 
 # Steps around a cycle double with each pass and would overflow at last.
@@ -36,9 +36,7 @@ def walk_to_roots(links: DataFrame) -> DataFrame:
         ended_before = walks.measures["ended"]
         onward = walks.rows.selectExpr("node AS reached", "struct(reached, steps, state) AS next")
         going = walks.rows.where("state IS NULL")
-        extended = lookup(
-            going, onward, ["reached"], "left", fits_broadcast=walks.fits_broadcast
-        ).selectExpr(
+        extended = repeated_lookup(going, onward, ["reached"], "left", at_most=walks).selectExpr(
             "node",
             "next.reached",
             "steps + next.steps AS steps",
@@ -79,9 +77,7 @@ def longest_paths(links: DataFrame) -> DataFrame:
             .withColumnRenamed("node", "parent")
         )
         going = paths.rows.where("parent IS NOT NULL")
-        extended = lookup(
-            going, onward, ["parent"], "left", fits_broadcast=paths.fits_broadcast
-        ).selectExpr(
+        extended = repeated_lookup(going, onward, ["parent"], "left", at_most=paths).selectExpr(
             "node",
             "if(forks, parent, next_parent) AS parent",
             f"if(forks, steps, least(steps + coalesce(next_steps, 0), {_ENDLESS})) AS steps",
@@ -105,11 +101,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         "count(1) AS moved_edges",
     )
     while edges.measures["moved_edges"]:
-        small = edges.fits_broadcast
-        large_star = _with_least_neighbour(edges.rows, "low", small).selectExpr(
+        large_star = _with_least_neighbour(edges.rows, "low", edges).selectExpr(
             "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
         )
-        small_star = _with_least_neighbour(large_star, "high", small).selectExpr(
+        small_star = _with_least_neighbour(large_star, "high", edges).selectExpr(
             "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
         )
         merged = small_star.groupBy("high", "low").agg(*exprs("bool_or(moved) AS moved"))
@@ -117,10 +112,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.rows.selectExpr("high AS node", "low AS leader")
 
 
-def _with_least_neighbour(edges: DataFrame, end: str, fits_broadcast: bool) -> DataFrame:
-    """Add the ``least`` of the lower neighbours of each edge's given end, if it has any."""
+def _with_least_neighbour(edges: DataFrame, end: str, stored: Saved) -> DataFrame:
+    """Add the ``least`` of the lower neighbours of each edge's given end, if it has any.
+
+    The edges have the same values at that end as the ``stored`` ones.
+    """
     least = edges.groupBy("high").agg(*exprs("min(low) AS least")).withColumnRenamed("high", end)
-    return lookup(edges, least, [end], "left", fits_broadcast=fits_broadcast)
+    return repeated_lookup(edges, least, [end], "left", at_most=stored, probe=stored.rows)
 
 
 def _next_pass(previous: Saved, rows: DataFrame, measure: str) -> Saved:

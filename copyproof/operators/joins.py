@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copyproof.frames import task_count
+from copyproof.scratch import Saved
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
+MAX_REPEATED_BROADCAST_ROWS = 20_000
 TILE_ROWS = 500
 _PROBE_FRACTION = 0.01
 
@@ -21,6 +23,7 @@ def lookup(
     *,
     fits_broadcast: bool,
     probe: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti join to facts that have one row per key.
 
@@ -28,15 +31,21 @@ def lookup(
     the rows of the most frequent keys are salted over many tasks and their facts are repeated for
     each salt. Which keys count as hot affects only the balance of the work, never the result.
     They are sampled from ``rows``, or from ``probe`` if that has the same keys at less cost.
+    Without a join ``hint``, Spark may still broadcast a side that it estimates to be small.
     """
+
+    def hinted(frame: DataFrame) -> DataFrame:
+        return frame.hint(hint) if hint else frame
+
     on = list(on)
     if fits_broadcast:
         return rows.join(F.broadcast(facts), on, how)
     hot_keys = _hot_keys(rows if probe is None else probe, on)
     if hot_keys is None:
-        return rows.join(facts, on, how)
+        return rows.join(hinted(facts), on, how)
 
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    fields = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(name).try_cast(fields[name].dataType) for name in on))
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         marked = frame.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
@@ -46,7 +55,25 @@ def lookup(
     salts = task_count(rows.sparkSession)
     spread = salted(rows, f"if(_hot_key IS NULL, 0, pmod(spark_partition_id(), {salts}))")
     repeated = salted(facts, f"explode(sequence(0, if(_hot_key IS NULL, 0, {salts - 1})))")
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return spread.join(hinted(repeated), [*on, "_salt"], how).drop("_salt")
+
+
+def repeated_lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    at_most: Saved,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` for jobs that make many, as in a loop. Facts are no more than ``at_most`` has.
+
+    Every broadcast passes through the job's own process, and over many passes that adds up to a
+    multiple of the input. So only a few facts are broadcast, and more stay among the executors.
+    """
+    few = at_most.count <= MAX_REPEATED_BROADCAST_ROWS and at_most.fits_broadcast
+    return lookup(rows, facts, on, how, fits_broadcast=few, probe=probe, hint="merge")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

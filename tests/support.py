@@ -65,7 +65,7 @@ def plan_of(result: DataFrame) -> str:
 
 
 def stage_totals(spark: SparkSession, work: Callable[[], object]) -> Counter:
-    """The ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of the jobs of ``work``."""
+    """``rows_read``, ``rows_shuffled``, ``bytes_shuffled`` and ``bytes_returned`` of ``work``."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -85,6 +85,7 @@ def stage_totals(spark: SparkSession, work: Callable[[], object]) -> Counter:
             rows_read=stage.inputRecords(),
             rows_shuffled=stage.shuffleWriteRecords(),
             bytes_shuffled=stage.shuffleWriteBytes(),
+            bytes_returned=stage.resultSize(),
         )
     return totals
 

@@ -7,9 +7,10 @@ import pytest
 from copyproof import ForeignKey, Table
 from copyproof.billing import integrity, tables
 from copyproof.frames import local_frame
-from copyproof.operators import graphs
+from copyproof.model import Catalog
+from copyproof.operators import dependencies, graphs
 from copyproof.plans.quarantine import quarantine_orphans
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stage_totals
 
 LINKS = "node int, parent int"
 
@@ -64,6 +65,30 @@ def test_connected_components(spark):
     assert_same_rows(graphs.connected_components(local_frame(spark, links, LINKS)), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (dependencies.migration_groups, "group_size", [(20_000, 20_000), (2, 20_000)]),
+        (dependencies.fk_load_order, "wave", [(0, 10_001), (1, 29_999)]),
+    ],
+    ids=["groups", "order"],
+)
+def test_a_large_catalog_stays_among_the_executors(spark, job, column, expected):
+    # Half of the tables refer to one hub, and the others come in pairs.
+    listed = spark.range(40_000).selectExpr(
+        "'source' AS side",
+        "'S' AS schema_name",
+        "sha2(hex(id), 256) AS table_name",
+        "'R' AS constraint_type",
+        "'S' AS ref_schema",
+        "sha2(hex(if(id < 20000, 0, id - id % 2)), 256) AS ref_table",
+    )
+    catalog, found = Catalog(listed, listed), []
+    spent = stage_totals(spark, lambda: found.extend(rows_of(job(catalog).groupBy(column).count())))
+    assert_same_rows(found, expected)
+    assert spent["bytes_returned"] < 40_000 * 64
+
+
 def remove_orphans(data: dict[str, list[dict]], foreign_keys) -> list[tuple[str, dict, int]]:
     """Empty ``data`` of orphans step by step, and return table, row and step of each removal."""
 
