@@ -11,8 +11,8 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.sql import DataFrame
 
 from copyproof.frames import in_parallel
-from copyproof.functions.sql import any_null, exprs, literal
-from copyproof.model import ForeignKey
+from copyproof.functions.sql import any_null, exprs, literal, quoted
+from copyproof.model import ForeignKey, find_field
 from copyproof.operators.graphs import longest_paths
 from copyproof.operators.integrity import as_key_parts, key_parts
 from copyproof.operators.joins import lookup
@@ -59,7 +59,7 @@ class OrphanCascade:
                 probe=self._tables[table].selectExpr(*key),
             ).drop(*parts)
             causes.append(cause)
-        earliest = f"array_min(array({', '.join(causes)}))"
+        earliest = f"least({', '.join(causes)})" if len(causes) > 1 else causes[0]
         return rows.selectExpr(
             "*",
             f"{earliest}.removal_round AS removal_round",
@@ -115,12 +115,17 @@ class OrphanCascade:
         if not self._is_hierarchy(fk):
             key = as_key_parts(parent, fk.parent_columns)
             return self.marked(fk.parent).selectExpr(*key, "removal_round")
+        # Spark groups and sorts plain values faster than structs, so a single column stays plain.
+        composite = len(fk.parent_columns) > 1
         own, above = (
             f"struct({', '.join(as_key_parts(parent, columns))})"
+            if composite
+            else quoted(find_field(parent, columns[0]).name)
             for columns in (fk.parent_columns, fk.child_columns)
         )
         # A row at the top stays for good, like one in a cycle, so it is linked to itself.
         links = parent.where(f"NOT {any_null(fk.parent_columns)}").selectExpr(
             f"{own} AS node", f"if({any_null(fk.child_columns)}, {own}, {above}) AS parent"
         )
-        return longest_paths(links.distinct()).selectExpr("node.*", "height")
+        heights = longest_paths(links.distinct())
+        return heights.selectExpr("node.*" if composite else "node", "height")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from copyproof.frames import local_frame, union_all
 from copyproof.functions.canonical import cell_text, converted, kind_of
@@ -11,6 +12,8 @@ from copyproof.functions.sql import literal, one_row_each, quoted
 from copyproof.model import SIDES, Catalog, Table, TablePair
 from copyproof.operators.matching import Cell, cells_of
 
+_INTEGERS_BY_WIDTH = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())
+
 
 def declared_lengths(
     catalog: Catalog, target_schema: str, sources: Sequence[Table]
@@ -31,10 +34,32 @@ def is_too_long(column: str, limit: int) -> str:
     return f"length(rtrim({quoted(column)})) > {limit:d}"
 
 
+def retyped_cells(pair: TablePair) -> list[Cell]:
+    return [cell for cell in cells_of(pair) if cell.source.dataType != cell.target.dataType]
+
+
+def with_conversions(pair: TablePair) -> DataFrame:
+    """The source with its retyped values also in the target's types, null where they overflow.
+
+    Canonical text refers to its value many times, and would otherwise convert it as often.
+    """
+
+    def conversion(cell: Cell) -> str:
+        value = converted(quoted(cell.name), cell.source.dataType, cell.target.dataType, "try_cast")
+        return f"{value} AS {_converted_column(cell)}"
+
+    return pair.source.selectExpr("*", *map(conversion, retyped_cells(pair)))
+
+
 def is_altered(cell: Cell) -> str:
-    """Whether a source value overflows the target's type or has another canonical text in it."""
-    value, old, new = quoted(cell.name), cell.source.dataType, cell.target.dataType
-    return f"{cell_text(value, old)} != {cell_text(converted(value, old, new, 'try_cast'), new)}"
+    """Whether a source value overflows the target's type or has another canonical text in it.
+
+    The expression is over the rows of ``with_conversions``.
+    """
+    old, new = cell.source.dataType, cell.target.dataType
+    if _only_widens(old, new):
+        return "false"
+    return f"{cell_text(quoted(cell.name), old)} != {cell_text(_converted_column(cell), new)}"
 
 
 def length_fit_check(catalog: Catalog, target_schema: str, sources: Sequence[Table]) -> DataFrame:
@@ -77,7 +102,18 @@ def type_fit_check(pairs: Sequence[TablePair]) -> DataFrame:
     )
     results = [local_frame(pairs[0].source.sparkSession, [], schema)]
     for pair in pairs:
-        if retyped := [c for c in cells_of(pair) if c.source.dataType != c.target.dataType]:
+        if retyped := retyped_cells(pair):
             checks = one_row_each(map(check, retyped))
-            results.append(pair.source.selectExpr(literal(pair.name), checks))
+            results.append(with_conversions(pair).selectExpr(literal(pair.name), checks))
     return union_all(results)
+
+
+def _converted_column(cell: Cell) -> str:
+    return quoted(f"_converted_{cell.name}")
+
+
+def _only_widens(old: T.DataType, new: T.DataType) -> bool:
+    """Whether both are exact number types, and the new one holds every value of the old."""
+    if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
+        return 0 <= new.scale - old.scale <= new.precision - old.precision
+    return old in _INTEGERS_BY_WIDTH and new in _INTEGERS_BY_WIDTH[_INTEGERS_BY_WIDTH.index(old) :]

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from copyproof.frames import in_parallel, local_frame
-from copyproof.functions.sql import exprs
+from copyproof.functions.sql import exprs, quoted
 from copyproof.model import ForeignKey, Table, TablePair
 from copyproof.operators.cascade import OrphanCascade
-from copyproof.operators.fit import is_altered, is_too_long
-from copyproof.operators.matching import as_target_columns, cells_of
-from copyproof.scratch import discarding_scratch
+from copyproof.operators.fit import is_altered, is_too_long, retyped_cells, with_conversions
+from copyproof.operators.matching import as_target_columns
+from copyproof.scratch import Saved, discarding_scratch
 from copyproof.sources.reports import write_table
 
 _OUTCOME_SCHEMA = "pair string, outcome string, row_count bigint, checksum bigint"
@@ -32,17 +32,20 @@ def trial_load(
     A row's ``reason`` for rejection is the first of too_long, altered and orphan that applies. A
     rejection passes on to the row's children at any depth. The target's own rows are never read.
     """
+    spark = pairs[0].source.sparkSession
 
     def with_reason(pair: TablePair) -> DataFrame:
         too_long = [is_too_long(c, n) for (table, c), n in lengths.items() if table == pair.name]
-        altered = [is_altered(c) for c in cells_of(pair) if c.source.dataType != c.target.dataType]
-        return pair.source.selectExpr(
-            "*",
+        altered = [is_altered(cell) for cell in retyped_cells(pair)]
+        return with_conversions(pair).selectExpr(
+            *map(quoted, pair.source.columns),
             f"""CASE WHEN {" OR ".join(too_long) or "false"} THEN 'too_long'
                 WHEN {" OR ".join(altered) or "false"} THEN 'altered' END AS reason""",
         )
 
-    judged = {pair.name: with_reason(pair) for pair in pairs}
+    # Saved, so that a row is judged once and not again for each foreign key and each output.
+    saved = in_parallel(spark, lambda pair: Saved(with_reason(pair)), pairs)
+    judged = {pair.name: table.rows for pair, table in zip(pairs, saved)}
     sound = {name: rows.where("reason IS NULL").drop("reason") for name, rows in judged.items()}
     cascade = OrphanCascade(sound, foreign_keys)
 
@@ -55,13 +58,20 @@ def trial_load(
         loaded = write_table(accepted, f"{output_dir}/loaded", pair.name)
         rejected = write_table(refused, f"{output_dir}/rejected", pair.name)
 
-        outcomes = _totals(loaded, target, "'loaded'") + _totals(rejected, source, "reason")
-        expected = _totals(source.rows, source, "'source'")
+        kept, left_out, expected = in_parallel(
+            spark,
+            lambda part: _totals(*part),
+            [
+                (loaded, target, "'loaded'"),
+                (rejected, source, "reason"),
+                (source.rows, source, "'source'"),
+            ],
+        )
+        outcomes = kept + left_out
         if any(sum(o[at] for o in outcomes) != sum(e[at] for e in expected) for at in (1, 2)):
             raise UnbalancedLoad(f"{pair.name}: stored {outcomes}, but the source has {expected}")
         return [(pair.name, *outcome) for outcome in outcomes]
 
-    spark = pairs[0].source.sparkSession
     results = [row for rows in in_parallel(spark, load, pairs) for row in rows]
     return local_frame(spark, results, _OUTCOME_SCHEMA)
 

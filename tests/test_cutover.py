@@ -2,12 +2,16 @@
 
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from copyproof import ForeignKey, Table, TablePair
 from copyproof.billing import differences, runs, tables
 from copyproof.frames import local_frame
 from copyproof.operators.column_search import infer_column_mapping
+from copyproof.operators.fit import type_fit_check
 from copyproof.operators.hotspots import damage_hotspots
 from copyproof.operators.sequences import restart_values
 from copyproof.plans.signoff import sign_off
@@ -59,6 +63,35 @@ def test_a_trial_load_rejects_no_more_than_it_must(spark, tmp_path):
         )
 
 
+def test_a_trial_load_reads_a_value_once_to_judge_and_once_to_balance(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: reads.add(1) or str(number), "string")
+    source = spark.range(20).select("id", F.lit(0).alias("parent"), counted("id").alias("code"))
+    pair = TablePair("t", source, source)
+    totals = trial_load([pair], {("t", "code"): 1}, [refers("t", "t")], str(tmp_path))
+    assert_same_rows(totals.select("outcome", "row_count"), [("loaded", 10), ("too_long", 10)])
+    assert reads.value == 2 * 20
+
+
+def test_a_rejection_passes_down_a_hierarchy_with_a_composite_key(spark, tmp_path):
+    rows = [(1, None, "a", "long"), (2, 1, "a", ""), (1, None, "b", ""), (2, 1, "b", "")]
+    pair = make_pair(spark, f"{LINKED}, zone string, code string", [*rows, (3, 2, "a", "")], [])
+    key = ForeignKey("fk", "t", ("zone", "parent"), "t", ("zone", "id"))
+    totals = trial_load([pair], {("t", "code"): 2}, [key], str(tmp_path))
+    assert_same_rows(
+        totals.select("outcome", "row_count"), [("loaded", 2), ("too_long", 1), ("orphan", 2)]
+    )
+
+
+def test_a_number_type_alters_values_unless_it_is_wider_at_both_ends(spark):
+    old = "a int, b int, c decimal(5,2), d decimal(5,2), e decimal(5,2), f float"
+    new = "a long, b byte, c decimal(18,10), d decimal(6,4), e decimal(9,1), f double"
+    source = local_frame(spark, [(300, 300, *[Decimal("999.99")] * 3, 0.1), (None,) * 6], old)
+    found = type_fit_check([TablePair("t", source, local_frame(spark, [], new))])
+    altered = dict(rows_of(found.select("column_name", "rows_altered")))
+    assert altered == {"a": 0, "b": 1, "c": 0, "d": 1, "e": 1, "f": 0}
+
+
 def test_sequences_start_at_one_and_may_be_used_up(spark):
     contents = {"empty": [], "negative": [(-7,)], "full": [(2**63 - 1,)]}
     pairs = [replace(make_pair(spark, "id long", [], r), name=n) for n, r in contents.items()]
