Skip segments that cannot be hot in damage_hotspots

Symptom: damage_hotspots held millions of groups in each task and spilled to disk on large invoice tables.
Evidence: On 498,000 invoices the cube made 7,309,142 partial groups from 464,190 cells to keep 2,954; that stage wrote 193 of the 243 MB shuffled and took 201 MB in one task.
Fix: Values with too few damaged rows to be in any hot segment are taken together before counting, and only the remaining segments are formed, in tasks whose number follows the number of cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 612 -> 372 s, shuffle 2.28 -> 0.47 GB, spill 1.48 -> 0.00 GB, read 0.55 -> 0.62 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 604 -> 84 MB; at 6 GB of input CPU 2233 -> 868 s, shuffle 13.14 -> 2.72 GB, spill 9.15 -> 0.00 GB, read 3.30 -> 3.72 GB, longest task 126 -> 16 s, peak JVM execution memory of a task 2986 -> 340 MB; with hot keys, at 1 GB of input CPU 484 -> 363 s, shuffle 2.32 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.63 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 805 -> 122 MB.

@@ -1,15 +1,21 @@
 """The simplest descriptions of rows that migrated badly far more often than the rest."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from copyproof.frames import in_parallel
 from copyproof.functions.sql import exprs, quoted, record
 from copyproof.model import TablePair
 from copyproof.operators.joins import lookup
 from copyproof.operators.rows import row_diff
 from copyproof.scratch import Saved
 
+# One task adds up at most about so many segments, however large the table is.
+SEGMENTS_PER_TASK = 500_000
+
+_SUMS = ("sum(row_count) AS row_count", "sum(damaged_rows) AS damaged_rows")
+
 
 def damage_hotspots(
     pair: TablePair, traits: Mapping[str, str], min_damaged: int = 5, min_lift: int = 3
@@ -18,38 +24,38 @@ def damage_hotspots(
 
     ``traits`` names expressions over a source row, and a segment fixes the values of some of them;
     the others are null. It is hot with ``min_damaged`` damaged rows and a damaged share of at least
-    ``min_lift`` times the table's. Rows are counted by all traits before the cube multiplies them.
+    ``min_lift`` times the table's. A value with fewer damaged rows in the whole table is rare:
+    no segment that fixes it can be hot, so those segments are never formed.
     """
     source, names = pair.side("source"), list(map(quoted, traits))
     described = source.rows.selectExpr(
         f"{source.row_key} AS row_key", *(f"{traits[t]} AS {quoted(t)}" for t in traits)
     )
-    findings = row_diff([pair]).selectExpr("row_key", "true AS _damaged")
-    cells = Saved(
-        described.join(findings, "row_key", "left")
-        .groupBy(*names)
-        .agg(*exprs("count(1) AS row_count", "count(_damaged) AS damaged_rows")),
-        "coalesce(sum(row_count), 0) AS total",
-        "coalesce(sum(damaged_rows), 0) AS damaged",
-    )
+    cells = _count_cells(described, row_diff([pair]), names, min_damaged)
     total, damaged = (f"{cells.measures[name]}BD" for name in ("total", "damaged"))
-    sums = exprs(
-        "sum(row_count) AS row_count", "sum(damaged_rows) AS damaged_rows", "grouping_id() AS _free"
-    )
+
+    def fixed_values(free: str) -> dict[str, str]:
+        """The traits, with null for those whose bit is set, the last trait's being the lowest."""
+        bits = enumerate(reversed(names))
+        return {name: f"if(getbit({free}, {bit}) = 0, {name}, NULL)" for bit, name in bits}
+
+    def segment(free: str) -> str:
+        return record({"_free": free, **fixed_values(free)})
+
+    tasks = cells.count * 2 ** len(names) // SEGMENTS_PER_TASK + 1
+    fixed = exprs(*(f"{value} AS {name}" for name, value in fixed_values("_free").items()))
+    # Neighbouring cells share most of their segments, which then merge before the shuffle.
     hot = Saved(
-        cells.rows.cube(*names)
-        .agg(*sums)
-        .where(f"_free < {2 ** len(names) - 1} AND damaged_rows >= {min_damaged:d}")
+        cells.rows.repartitionByRange(tasks, "_rare", *names)
+        .selectExpr("*", f"explode(sequence(0L, {2 ** len(names) - 1})) AS _free")
+        .where(f"_free < {2 ** len(names) - 1} AND (_free & _rare) = _rare")
+        .groupBy("_free", *fixed)
+        .agg(*exprs(*_SUMS))
+        .where(f"damaged_rows >= {min_damaged:d}")
         .where(f"damaged_rows * {total} >= {min_lift:d} * {damaged} * row_count")
     )
     cells.discard()
 
-    def segment(free: str) -> str:
-        """The segment without the traits whose bit is set, the last trait's being the lowest."""
-        bits = enumerate(reversed(names))
-        values = {name: f"if(getbit({free}, {bit}) = 0, {name}, NULL)" for bit, name in bits}
-        return record({"_free": free, **values})
-
     simpler = (
         hot.rows.selectExpr("*", f"explode(sequence(1L, {2 ** len(names) - 1})) AS _freer")
         .where("_freer != _free AND (_freer & _free) = _free")
@@ -63,3 +69,49 @@ def damage_hotspots(
         .join(covered, "_own", "left_anti")
         .selectExpr(*names, "row_count", "damaged_rows", lift)
     )
+
+
+def _count_cells(
+    described: DataFrame, findings: DataFrame, names: Sequence[str], min_damaged: int
+) -> Saved:
+    """``row_count`` and ``damaged_rows`` by all traits, with a trait's rare values taken together.
+
+    A rare value becomes null and sets its trait's bit in ``_rare``, which a stored null doesn't.
+    """
+    damaged = Saved(described.join(findings, "row_key", "left_semi").select(*names))
+
+    def with_hash(rows: DataFrame, name: str) -> DataFrame:
+        # Null has a hash too, and values that share one merely keep each other from being rare.
+        # Texts that a collation equates would hash differently, so all of them get the same hash.
+        collated = " collate " in described.select(name).schema.simpleString()
+        return rows.selectExpr("*", f"xxhash64({'NULL' if collated else name}) AS _hash")
+
+    def frequent_values(name: str) -> Saved:
+        counts = with_hash(damaged.rows, name).groupBy("_hash").count()
+        return Saved(counts.where(f"count >= {min_damaged:d}").toDF("_hash", "_damaged"))
+
+    frequent = in_parallel(described.sparkSession, frequent_values, reversed(names))
+    rows = described.selectExpr(*names, "1 AS row_count", "0 AS damaged_rows")
+    rows = rows.union(damaged.rows.selectExpr(*names, "0", "1")).selectExpr("*", "0L AS _rare")
+    is_rare = f"coalesce(_damaged, 0) < {min_damaged:d}"
+    for bit, (name, values) in enumerate(zip(reversed(names), frequent)):
+        rows = lookup(
+            with_hash(rows, name),
+            values.rows,
+            ["_hash"],
+            "left",
+            fits_broadcast=values.fits_broadcast,
+            probe=with_hash(described, name),
+        ).selectExpr(
+            f"* EXCEPT ({name}, _rare, _hash, _damaged)",
+            f"if({is_rare}, NULL, {name}) AS {name}",
+            f"_rare + if({is_rare}, {2**bit}, 0) AS _rare",
+        )
+    cells = Saved(
+        rows.groupBy("_rare", *names).agg(*exprs(*_SUMS)),
+        "coalesce(sum(row_count), 0) AS total",
+        "coalesce(sum(damaged_rows), 0) AS damaged",
+    )
+    for table in (damaged, *frequent):
+        table.discard()
+    return cells
