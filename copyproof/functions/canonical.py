Shuffle only values that normalising alters in masked_differences

Symptom: masked_differences shuffled 285 MB to compare 82 MB of tables.
Evidence: All 5.2 million rows of both sides were sorted and shuffled with every column, 179 MB for the charges alone, although a cell can be masked only if normalising trims, rounds or cuts it on one side.
Fix: A first scan finds those values. Columns without any are left out, and columns with few travel only for the keys that pass a bitmap of at most 262,144 rows; a key keeps all of its rows or none.
Effect: at 1 GB of input CPU 463 -> 445 s, shuffle 3.03 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1741 -> 1141 s, shuffle 18.05 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 6.03 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 492 -> 442 s, shuffle 2.84 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.02 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -63,6 +63,24 @@ def value_text(value: str, data_type: T.DataType) -> str:
     return _escaped(f"rtrim(CAST({value} AS STRING))", [ESCAPE, SEPARATOR, NULL_TOKEN])
 
 
+def may_lose_detail(value: str, data_type: T.DataType) -> str | None:
+    """Whether the canonical text of a number, time or string may leave out a part of it.
+
+    There is no expression for a type whose values are always spelled in full.
+    """
+    if isinstance(data_type, T.DecimalType) and data_type.scale > DECIMALS:
+        return f"{exact_number_text(value, data_type)} != {value_text(value, data_type)}"
+    if isinstance(data_type, FLOATING):
+        number, large = as_double(value, data_type), f"abs({value}) >= {_whole_from(data_type)}"
+        return f"(round({number}, {DECIMALS}) != {number} OR {large})"
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        seconds = f"extract(SECOND FROM {value})"
+        return f"round({seconds}, 3) != {seconds}"
+    if kind_of(data_type) == "string":
+        return f"rtrim({value}) != {value}"
+    return None
+
+
 def exact_number_text(value: str, data_type: T.DataType) -> str:
     """A number in plain digits, without any rounding."""
     if isinstance(data_type, FLOATING):

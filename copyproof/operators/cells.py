@@ -8,14 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copyproof.frames import in_parallel, union_all
+from copyproof.frames import in_parallel, local_frame, union_all
 from copyproof.functions.canonical import DECIMALS, NULL_TOKEN
 from copyproof.functions.json_values import changed_members
 from copyproof.functions.sql import exprs, literal, one_row_each, quoted, record
 from copyproof.model import SIDES, TablePair
 from copyproof.operators.joins import lookup
 from copyproof.operators.mapping import empty_as_null
-from copyproof.operators.matching import Cell, cells_of, matched_rows, only_changed
+from copyproof.operators.matching import Cell, cells_of, matched_rows, only_changed, only_lossy
 from copyproof.scratch import Saved
 
 
@@ -96,15 +96,19 @@ def column_mismatch_rates(pairs: Sequence[TablePair]) -> DataFrame:
 def masked_differences(pairs: Sequence[TablePair]) -> DataFrame:
     """Count the cells that differ as stored but not as canonical text, which no checksum sees."""
 
-    def of_pair(pair: TablePair) -> DataFrame:
-        cells = cells_of(pair)
+    def of_pair(pair: TablePair, cells: Sequence[Cell]) -> DataFrame:
         masked = [
             f"NOT {cell.stored_equal} AND {cell.text('source')} = {cell.text('target')}"
             for cell in cells
         ]
-        return _count_per_column(pair, cells, masked, "masked_cells")
-
-    return union_all(map(of_pair, pairs)).where("masked_cells > 0").drop("compared")
+        return _count_per_column(pair, cells, masked, "masked_cells").drop("compared")
+
+    spark = pairs[0].source.sparkSession
+    narrowed = in_parallel(spark, lambda pair: only_lossy(pair, cells_of(pair)), pairs)
+    counts = [of_pair(pair, cells) for pair, cells in narrowed if cells]
+    if not counts:
+        return local_frame(spark, [], "pair string, column_name string, masked_cells bigint")
+    return union_all(counts).where("masked_cells > 0")
 
 
 def value_recodings(

@@ -12,11 +12,18 @@ from copyproof.functions.digests import FINGERPRINT, fingerprint
 from copyproof.functions.sql import exprs, quoted
 from copyproof.model import SIDES, Table, TablePair, stack
 from copyproof.operators.joins import lookup
-from copyproof.operators.slice_marks import hashed_slice, in_marked_slices, mark_slices
+from copyproof.operators.slice_marks import (
+    hashed_slice,
+    in_marked_slices,
+    mark_slices,
+    null_unless_marked,
+)
 from copyproof.scratch import Saved
 
 # About one intact row in so many slips through the bitmap of the changed keys.
 _SLICES_PER_KEY = 64
+# The bitmap of the keys with lossy values has at most 262,144 rows, however large the tables are.
+_LOSSY_SLICES = 2**24
 
 
 @dataclass(frozen=True)
@@ -135,6 +142,67 @@ def only_changed(pair: TablePair, cells: Sequence[Cell]) -> Changed:
     return Changed(replace(pair, source=source, target=target), tally.get["compared"])
 
 
+def only_lossy(pair: TablePair, cells: Sequence[Cell]) -> tuple[TablePair, list[Cell]]:
+    """Keep the rows and cells in which equal canonical texts can stand for different stored values.
+
+    That takes a lossy value on at least one side: one that normalising trims, rounds or cuts. A
+    scan without a shuffle finds them. A column with none is left out, and one with many stays
+    whole. One with few keeps its values only for the keys that pass a bitmap. A key keeps all of
+    its rows or none, so a repeated key is still seen to repeat.
+    """
+
+    def lossy(cell: Cell, side: str) -> str | None:
+        field = cell.field(side)
+        return canonical.may_lose_detail(quoted(field.name), field.dataType)
+
+    flags = {
+        f"_lossy_{at}": cell
+        for at, cell in enumerate(cells)
+        if cell.kind != "other" and any(lossy(cell, side) for side in SIDES)
+    }
+    if not flags:
+        return pair, []
+    by_number = all(isinstance(k.dataType, IntegralType) for t in pair.tables for k in t.key_fields)
+
+    def key_slice(table: Table) -> str:
+        # Integer keys hash alike on both sides without the cost of spelling them.
+        numbers = [f"CAST({table.column(key)} AS BIGINT)" for key in table.keys if by_number]
+        return hashed_slice(", ".join(numbers) or table.row_key, _LOSSY_SLICES)
+
+    def flagged(table: Table) -> list[str]:
+        tests = (f"{lossy(cell, table.side) or 'false'} AS {flag}" for flag, cell in flags.items())
+        return [key_slice(table), *tests]
+
+    tally = Observation()
+    found = Saved(
+        stack(pair.tables, flagged)
+        .select("_slice", *flags)
+        .observe(tally, *exprs("count(1) AS scanned"))
+        .where(" OR ".join(flags))
+    )
+    values = found.rows.unpivot("_slice", list(flags), "flag", "lossy").where("lossy")
+    keys = dict(values.groupBy("flag").agg(*exprs("approx_count_distinct(_slice)")).collect())
+    kept = [flag for flag in flags if flag in keys]
+    # Together, the columns with few must leave most of the bitmap clear and most of the keys out.
+    # The estimate of their keys affects only the cost, never the result.
+    room = min(tally.get["scanned"] // len(SIDES), _LOSSY_SLICES) // 4
+    few = [flag for flag in kept if keys[flag] * len(kept) <= room]
+    marks = mark_slices(found.rows.where(" OR ".join(few))) if few else None
+    found.discard()
+
+    def thinned(table: Table) -> DataFrame:
+        if not marks:
+            return table.rows
+        if few == kept:
+            return in_marked_slices(table.rows, key_slice(table), marks)
+        fields = (flags[flag].field(table.side) for flag in few)
+        names = [field.name for field in fields if field not in table.key_fields]
+        return null_unless_marked(table.rows, names, key_slice(table), marks)
+
+    source, target = map(thinned, pair.tables)
+    return replace(pair, source=source, target=target), [flags[flag] for flag in kept]
+
+
 def matched_rows(pair: TablePair, cells: Sequence[Cell], *columns: str) -> DataFrame:
     """``row_key`` and expressions over the cells, for the keys with one row on each side.
 

@@ -4,16 +4,19 @@ A slice is a number below ``MAX_SLICES`` that follows from a row, such as a hash
 bit for each slice, 64 to a row, the bitmap fits a broadcast however many rows were marked.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copyproof.functions.sql import exprs
+from copyproof.functions.sql import exprs, quoted
 from copyproof.scratch import MAX_BROADCAST_ROWS, Saved
 
 MAX_SLICES = 64 * MAX_BROADCAST_ROWS
 
 _WORD = "shiftright(_slice, 6)"
 _BIT = "shiftleft(1L, CAST(_slice & 63 AS INT))"
+_IS_MARKED = f"{_WORD} = _word AND (_marks & {_BIT}) != 0"
 
 
 def hashed_slice(value: str, slices: int) -> str:
@@ -29,6 +32,15 @@ def mark_slices(rows: DataFrame) -> Saved:
 
 def in_marked_slices(rows: DataFrame, slice_column: str, marks: Saved) -> DataFrame:
     """The rows whose slice is marked. Nothing is shuffled."""
-    is_marked = F.expr(f"{_WORD} = _word AND (_marks & {_BIT}) != 0")
     sliced = rows.selectExpr("*", slice_column)
-    return sliced.join(F.broadcast(marks.rows), is_marked, "left_semi").drop("_slice")
+    return sliced.join(F.broadcast(marks.rows), F.expr(_IS_MARKED), "left_semi").drop("_slice")
+
+
+def null_unless_marked(
+    rows: DataFrame, names: Collection[str], slice_column: str, marks: Saved
+) -> DataFrame:
+    """All rows, with null in the named columns unless the slice is marked. Nothing is shuffled."""
+    sliced = rows.selectExpr("*", slice_column)
+    joined = sliced.join(F.broadcast(marks.rows), F.expr(_IS_MARKED), "left")
+    values = {name: F.expr(f"if(_word IS NULL, NULL, {quoted(name)})") for name in names}
+    return joined.withColumns(values).drop("_slice", "_word", "_marks")
